@@ -26,7 +26,7 @@ affects the other, so no single partitioning covers both.
   DUPLICATE flags, recompute the flags from the accepted rows (an order is a
   duplicate iff an accepted row with its id has a smaller seq), and repeat
   until the flags stop changing.  Only keys whose flags changed are folded
-  again, and each round is checkpointed to cut lineage.  The earliest wrong
+  again, and each round is written out to cut lineage.  The earliest wrong
   flag is always fixed by the next round, so the loop ends with the exact
   serial answer; it is never cut short.
 * Invalid rows, ledger duplicates and rows without a usable stock record are
@@ -35,6 +35,8 @@ affects the other, so no single partitioning covers both.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -43,14 +45,18 @@ from pyspark.sql import types as T
 
 from stockflow.functions import status as S
 from stockflow.functions.validation import validation_messages
+from stockflow.operators.inventory import inventory_id
 from stockflow.operators.orders import order_total
 from stockflow.schemas import STOCK_KEY
+from stockflow.session import new_work_dir
 
 # Safety bound on settling rounds.  Each round fixes at least the earliest
 # wrong duplicate flag, so the exact bound is the number of repeated-id rows;
 # reaching this limit raises instead of returning an unsettled answer.
 MAX_ROUNDS = 100_000
 
+log = logging.getLogger(__name__)
+
 _FOLD_OUT = [
     T.StructField("accepted", T.BooleanType()),
     T.StructField("available_before", T.LongType()),
@@ -168,30 +174,45 @@ def _duplicate_flags(candidates: DataFrame, folded: DataFrame) -> DataFrame:
             .select("seq", *STOCK_KEY))
 
 
-def _settle(eligible: DataFrame, max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once and read it back: cuts lineage with one computation
+    (a reliable ``checkpoint()`` would compute its input twice)."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
+            max_rounds: int) -> tuple[DataFrame, DataFrame]:
     """Fold and re-flag until the duplicate flags are stable.
 
     Returns (folded rows, flagged rows); together they are the eligible rows.
+    Each round writes the fold result and the flags below ``work_dir``.
     """
-    contested = eligible.filter(F.col("_contested")).select("seq", "order_id", *STOCK_KEY)
-    contested = contested.checkpoint(eager=True)
-    folded = fold_stock(eligible).checkpoint(eager=True)
-    flags = contested.limit(0).select("seq", *STOCK_KEY)
-    for _ in range(max_rounds):
-        new_flags = _duplicate_flags(contested, folded).checkpoint(eager=True)
+    # First guess: every repeated id ships on its first eligible row, so all
+    # its later rows are duplicates.  Only ids whose first try is refused
+    # make the next round refold their keys.  Any guess settles to the same
+    # answer; a good one saves rounds.
+    flags = contested.select("seq", *STOCK_KEY)
+    folded = _materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti")),
+                          f"{work_dir}/folded-0")
+    for round_no in range(1, max_rounds + 1):
+        new_flags = _materialize(_duplicate_flags(contested, folded), f"{work_dir}/flags-{round_no}")
         changed = (new_flags.withColumn("_n", F.lit(True))
                    .join(flags.withColumn("_o", F.lit(True)), ["seq", *STOCK_KEY], "full_outer")
-                   .filter(F.col("_n").isNull() | F.col("_o").isNull())
-                   .select(*STOCK_KEY).distinct())
-        dirty = changed.checkpoint(eager=True)
+                   .filter(F.col("_n").isNull() | F.col("_o").isNull()))
+        # Keys whose flags changed: small, with a short lineage over written
+        # tables, so a cache is enough here.
+        dirty = changed.select(*STOCK_KEY).distinct().cache()
         if dirty.isEmpty():
+            dirty.unpersist()
+            log.info("allocation settled after %d fold rounds", round_no)
             flagged = eligible.join(new_flags.select("seq"), "seq", "left_semi")
             return folded, flagged
         refold = (eligible.join(dirty, STOCK_KEY, "left_semi")
                   .join(new_flags.select("seq"), "seq", "left_anti"))
-        folded = (folded.join(dirty, STOCK_KEY, "left_anti")
-                  .unionByName(fold_stock(refold))
-                  .checkpoint(eager=True))
+        folded = _materialize(folded.join(dirty, STOCK_KEY, "left_anti").unionByName(fold_stock(refold)),
+                              f"{work_dir}/folded-{round_no}")
+        dirty.unpersist()
         flags = new_flags
     raise RuntimeError(f"allocation did not settle within {max_rounds} rounds")
 
@@ -203,7 +224,7 @@ def _null_stock_column() -> F.Column:
 
 
 def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None = None,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                   work_dir: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Fulfil one batch of raw orders against opening stock and a ledger.
 
     ``feed`` has the raw order columns and a unique ``seq``; ``inventory``
@@ -213,13 +234,17 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     ``available_before``, ``remaining_stock``, ``reorder_threshold`` and the
     opening ``quantity_available`` / ``quantity_reserved`` of its stock key.
 
-    The iteration runs Spark jobs (a count and checkpoints per round) and
-    needs ``spark.checkpoint.dir``.
+    The iteration runs Spark jobs (a write and an emptiness check per round)
+    and keeps its round tables in ``work_dir``, by default a fresh folder
+    below ``spark.checkpoint.dir``; the returned DataFrame reads from there.
     """
     feed_cols = feed.columns
-    rows = _annotate(feed, inventory, ledger_ids)
+    spark = feed.sparkSession
+    work_dir = work_dir or new_work_dir(spark, "allocation")
+    rows = _materialize(_annotate(feed, inventory, ledger_ids), f"{work_dir}/annotated")
     eligible = rows.filter(F.col("_eligible"))
-    folded, flagged = _settle(eligible, max_rounds)
+    contested = eligible.filter(F.col("_contested")).select("seq", "order_id", *STOCK_KEY)
+    folded, flagged = _settle(eligible, contested, work_dir, max_rounds)
 
     # Final duplicate status of the rows that never entered the fold.
     others = rows.filter(~F.col("_eligible"))
@@ -280,27 +305,39 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     )
 
 
-def closing_inventory(inventory: DataFrame, outcomes: DataFrame) -> DataFrame:
+def closing_inventory(inventory: DataFrame, outcomes: DataFrame,
+                      run_ts: dt.datetime | None = None) -> DataFrame:
     """Stock after a run: available lowered by the units of committed rows,
     reserved cleared to max(0, reserved) on keys that shipped anything.
 
     Units are summed per key before the join, so the join sees one row per
-    key on each side.
+    key on each side.  Keys that shipped get ``last_updated = run_ts`` when a
+    run time is given.
     """
     shipped = (outcomes.filter(F.col("committed"))
                .groupBy(*STOCK_KEY).agg(F.sum(F.col("quantity").cast("long")).alias("units_shipped")))
-    joined = inventory.join(shipped, STOCK_KEY, "left")
+    stock = inventory.select(*STOCK_KEY, "quantity_available", "quantity_reserved", "reorder_threshold",
+                             *[c for c in ("last_updated",) if c in inventory.columns])
+    if "last_updated" not in stock.columns:
+        stock = stock.withColumn("last_updated", F.lit(None).cast("timestamp_ntz"))
+    joined = stock.join(shipped, STOCK_KEY, "left")
     moved = F.col("units_shipped").isNotNull()
-    out = joined.select(
-        *[c for c in inventory.columns if c not in ("quantity_available", "quantity_reserved",
-                                                    "effective_available")],
-        F.when(moved, F.col("quantity_available") - F.col("units_shipped")).otherwise(F.col("quantity_available"))
-        .cast("int").alias("quantity_available"),
-        F.when(moved & F.col("quantity_reserved").isNotNull(), F.greatest(F.lit(0), F.col("quantity_reserved")))
-        .otherwise(F.col("quantity_reserved")).cast("int").alias("quantity_reserved"),
+    available = (F.when(moved, F.col("quantity_available") - F.col("units_shipped"))
+                 .otherwise(F.col("quantity_available")).cast("int"))
+    reserved = (F.when(moved & F.col("quantity_reserved").isNotNull(), F.greatest(F.lit(0), F.col("quantity_reserved")))
+                .otherwise(F.col("quantity_reserved")).cast("int"))
+    stamped = F.col("last_updated") if run_ts is None else F.when(
+        moved, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col("last_updated"))
+    return joined.select(
+        inventory_id(F.col("product_id"), F.col("warehouse_id")).alias("inventory_id"),
+        *STOCK_KEY,
+        available.alias("quantity_available"),
+        reserved.alias("quantity_reserved"),
+        (available - reserved).alias("effective_available"),
+        "reorder_threshold",
+        stamped.alias("last_updated"),
         F.coalesce(F.col("units_shipped"), F.lit(0)).cast("long").alias("units_shipped"),
     )
-    return out.withColumn("effective_available", F.col("quantity_available") - F.col("quantity_reserved"))
 
 
 def reorder_alerts(outcomes: DataFrame) -> DataFrame:
