@@ -37,7 +37,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,57 +64,67 @@ _FOLD_OUT = [
 ]
 
 
-def _fold_stock(batches: Iterator) -> Iterator:
-    """Greedy all-or-nothing allocation over rows sorted by (key, seq).
+def _stock_fold() -> Callable[[Iterator], Iterator]:
+    """Build the fold function.
 
-    Input rows carry the key, ``quantity`` and the key's opening ``_avail0``
-    and ``_res0`` (both non-null).  The state of the current key survives
-    batch boundaries, so memory stays at one Arrow batch per task.
+    It is created inside this factory so that it is shipped to executors by
+    value and needs nothing but pyarrow there.
     """
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    cur_product = cur_warehouse = None
-    avail = res = 0
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        names = batch.schema.names
-        product = batch.column(names.index("product_id"))
-        warehouse = batch.column(names.index("warehouse_id"))
-        quantity = batch.column(names.index("quantity")).to_pylist()
-        avail0 = batch.column(names.index("_avail0")).to_pylist()
-        res0 = batch.column(names.index("_res0")).to_pylist()
-        first_new = (product[0].as_py() != cur_product) or (warehouse[0].as_py() != cur_warehouse)
-        if n > 1:
-            changed = pc.or_(pc.not_equal(product.slice(1), product.slice(0, n - 1)),
-                             pc.not_equal(warehouse.slice(1), warehouse.slice(0, n - 1))).to_pylist()
-        else:
-            changed = []
-        starts = [first_new] + changed
-        accepted = [False] * n
-        before = [0] * n
-        remaining = [None] * n
-        for i in range(n):
-            if starts[i]:
-                avail = avail0[i]
-                res = res0[i]
-            eff = avail - res
-            before[i] = eff
-            q = quantity[i]
-            if eff >= q:
-                avail -= q
-                if res < 0:
-                    res = 0
-                accepted[i] = True
-                remaining[i] = avail - res
-        cur_product = product[n - 1].as_py()
-        cur_warehouse = warehouse[n - 1].as_py()
-        yield pa.RecordBatch.from_arrays(
-            list(batch.columns) + [pa.array(accepted, pa.bool_()), pa.array(before, pa.int64()),
-                                   pa.array(remaining, pa.int64())],
-            names=names + [f.name for f in _FOLD_OUT])
+    out_names = [f.name for f in _FOLD_OUT]
+
+    def _fold_stock(batches: Iterator) -> Iterator:
+        """Greedy all-or-nothing allocation over rows sorted by (key, seq).
+
+        Input rows carry the key, ``quantity`` and the key's opening ``_avail0``
+        and ``_res0`` (both non-null).  The state of the current key survives
+        batch boundaries, so memory stays at one Arrow batch per task.
+        """
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        cur_product = cur_warehouse = None
+        avail = res = 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                continue
+            names = batch.schema.names
+            product = batch.column(names.index("product_id"))
+            warehouse = batch.column(names.index("warehouse_id"))
+            quantity = batch.column(names.index("quantity")).to_pylist()
+            avail0 = batch.column(names.index("_avail0")).to_pylist()
+            res0 = batch.column(names.index("_res0")).to_pylist()
+            first_new = (product[0].as_py() != cur_product) or (warehouse[0].as_py() != cur_warehouse)
+            if n > 1:
+                changed = pc.or_(pc.not_equal(product.slice(1), product.slice(0, n - 1)),
+                                 pc.not_equal(warehouse.slice(1), warehouse.slice(0, n - 1))).to_pylist()
+            else:
+                changed = []
+            starts = [first_new] + changed
+            accepted = [False] * n
+            before = [0] * n
+            remaining = [None] * n
+            for i in range(n):
+                if starts[i]:
+                    avail = avail0[i]
+                    res = res0[i]
+                eff = avail - res
+                before[i] = eff
+                q = quantity[i]
+                if eff >= q:
+                    avail -= q
+                    if res < 0:
+                        res = 0
+                    accepted[i] = True
+                    remaining[i] = avail - res
+            cur_product = product[n - 1].as_py()
+            cur_warehouse = warehouse[n - 1].as_py()
+            yield pa.RecordBatch.from_arrays(
+                list(batch.columns) + [pa.array(accepted, pa.bool_()), pa.array(before, pa.int64()),
+                                       pa.array(remaining, pa.int64())],
+                names=names + out_names)
+
+    return _fold_stock
 
 
 def fold_stock(rows: DataFrame) -> DataFrame:
@@ -122,7 +132,7 @@ def fold_stock(rows: DataFrame) -> DataFrame:
     out_schema = T.StructType(list(rows.schema.fields) + _FOLD_OUT)
     return (rows.repartition(*STOCK_KEY)
             .sortWithinPartitions(*STOCK_KEY, "seq")
-            .mapInArrow(_fold_stock, out_schema))
+            .mapInArrow(_stock_fold(), out_schema))
 
 
 def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None) -> DataFrame:
@@ -188,6 +198,9 @@ def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
     Returns (folded rows, flagged rows); together they are the eligible rows.
     Each round writes the fold result and the flags below ``work_dir``.
     """
+    if contested.isEmpty():
+        # No id repeats among rows that could ship: one fold is exact.
+        return _materialize(fold_stock(eligible), f"{work_dir}/folded-0"), eligible.limit(0)
     # First guess: every repeated id ships on its first eligible row, so all
     # its later rows are duplicates.  Only ids whose first try is refused
     # make the next round refold their keys.  Any guess settles to the same

@@ -28,36 +28,48 @@ TABLES = ("outcomes", "ledger", "closing", "alerts", "errors", "audit")
 
 @dataclass
 class RunTables:
-    """The tables of one fulfilment run, read back from ``folder``."""
+    """The tables of one fulfilment run, read back from ``folder``.
+
+    Tables a run was not asked to write are None.
+    """
 
     folder: str
     outcomes: DataFrame
-    ledger: DataFrame
-    closing: DataFrame
-    alerts: DataFrame
-    errors: DataFrame
-    audit: DataFrame
+    ledger: DataFrame | None = None
+    closing: DataFrame | None = None
+    alerts: DataFrame | None = None
+    errors: DataFrame | None = None
+    audit: DataFrame | None = None
 
 
-def read_run(spark: SparkSession, folder: str) -> RunTables:
+def read_run(spark: SparkSession, folder: str, derived: tuple[str, ...] = TABLES[1:]) -> RunTables:
     """Open the tables a finished run wrote to ``folder``."""
-    return RunTables(folder, *[spark.read.parquet(f"{folder}/{name}") for name in TABLES])
+    found = {name: spark.read.parquet(f"{folder}/{name}") for name in ("outcomes", *derived)}
+    return RunTables(folder, **found)
 
 
 def run_batch(spark: SparkSession, feed: DataFrame, inventory: DataFrame, folder: str, *,
               ledger_ids: DataFrame | None = None, run_id: str, run_ts: dt.datetime,
-              notes: str | None = None) -> RunTables:
+              notes: str | None = None, derived: tuple[str, ...] = TABLES[1:]) -> RunTables:
     """Fulfil ``feed`` against ``inventory`` and the ``ledger_ids`` accepted
     before, and write the run's tables to ``folder`` (overwriting a partial
-    attempt, so a retried run is idempotent)."""
+    attempt, so a retried run is idempotent).  ``derived`` names the tables
+    written besides ``outcomes``."""
     started = time.monotonic()
-    outcomes = allocation.process_orders(feed, inventory, ledger_ids)
+    outcomes = allocation.process_orders(feed, inventory, ledger_ids, work_dir=f"{folder}/_rounds")
     outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
     outcomes = spark.read.parquet(f"{folder}/outcomes")
-    allocation.ledger_of(outcomes).write.mode("overwrite").parquet(f"{folder}/ledger")
-    allocation.closing_inventory(inventory, outcomes, run_ts).write.mode("overwrite").parquet(f"{folder}/closing")
-    allocation.reorder_alerts(outcomes).write.mode("overwrite").parquet(f"{folder}/alerts")
-    audit.error_log(outcomes, run_id, run_ts).write.mode("overwrite").parquet(f"{folder}/errors")
-    duration_ms = int((time.monotonic() - started) * 1000)
-    audit.run_audit(outcomes, run_id, run_ts, duration_ms, notes).write.mode("overwrite").parquet(f"{folder}/audit")
-    return read_run(spark, folder)
+    builders = {
+        "ledger": lambda: allocation.ledger_of(outcomes),
+        "closing": lambda: allocation.closing_inventory(inventory, outcomes, run_ts),
+        "alerts": lambda: allocation.reorder_alerts(outcomes),
+        "errors": lambda: audit.error_log(outcomes, run_id, run_ts),
+    }
+    for name in derived:
+        if name in builders:
+            builders[name]().write.mode("overwrite").parquet(f"{folder}/{name}")
+    if "audit" in derived:
+        duration_ms = int((time.monotonic() - started) * 1000)
+        (audit.run_audit(outcomes, run_id, run_ts, duration_ms, notes)
+         .write.mode("overwrite").parquet(f"{folder}/audit"))
+    return read_run(spark, folder, derived)

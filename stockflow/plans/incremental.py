@@ -29,22 +29,31 @@ class FulfilmentState:
     """Stock and accepted ids carried from one fulfilment step to the next."""
 
     def __init__(self, spark: SparkSession, state_dir: str, opening_inventory: DataFrame,
-                 opening_ledger: DataFrame | None = None):
+                 opening_ledger: DataFrame | None = None,
+                 derived: tuple[str, ...] = ("ledger", "closing", "alerts", "errors", "audit")):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.opening_inventory = opening_inventory
         self.opening_ledger = opening_ledger
+        self.derived = derived
+        self._committed: list[int] | None = None
 
     def step_dir(self, step: int) -> str:
         return f"{self.state_dir}/steps/step={step}"
 
     def committed_steps(self) -> list[int]:
-        """Numbers of the finished steps, ascending (a small list)."""
-        try:
-            markers = self.spark.read.parquet(f"{self.state_dir}/commits")
-        except AnalysisException:
-            return []
-        return sorted(r["step"] for r in markers.select("step").distinct().collect())
+        """Numbers of the finished steps, ascending (a small list).
+
+        Read from the commit markers once; steps committed by this object are
+        added as they finish.
+        """
+        if self._committed is None:
+            try:
+                markers = self.spark.read.parquet(f"{self.state_dir}/commits")
+                self._committed = sorted(r["step"] for r in markers.select("step").distinct().collect())
+            except AnalysisException:
+                self._committed = []
+        return list(self._committed)
 
     def _inputs_before(self, step: int) -> tuple[DataFrame, DataFrame | None]:
         earlier = [s for s in self.committed_steps() if s < step]
@@ -64,13 +73,14 @@ class FulfilmentState:
                  notes: str | None = None) -> RunTables:
         """Fulfil ``feed`` as step ``step``; a committed step is only read."""
         if step in self.committed_steps():
-            return read_run(self.spark, self.step_dir(step))
+            return read_run(self.spark, self.step_dir(step), self.derived)
         stock, ledger = self._inputs_before(step)
         tables = run_batch(self.spark, feed, stock, self.step_dir(step), ledger_ids=ledger,
-                           run_id=run_id, run_ts=run_ts, notes=notes)
+                           run_id=run_id, run_ts=run_ts, notes=notes, derived=self.derived)
         marker = self.spark.range(1).select(F.lit(step).cast("long").alias("step"),
                                             F.lit(run_id).alias("run_id"))
         marker.write.mode("overwrite").parquet(f"{self.state_dir}/commits/step={step}")
+        self._committed = sorted(set(self.committed_steps()) | {step})
         return tables
 
     def table(self, name: str) -> DataFrame:
@@ -98,7 +108,7 @@ def run_incremental(spark: SparkSession, feed: DataFrame, inventory: DataFrame,
     exercise resume).  Returns the state, whose ``table('outcomes')`` holds
     one row per order of every finished batch.
     """
-    state = FulfilmentState(spark, state_dir, inventory, ledger_ids)
+    state = FulfilmentState(spark, state_dir, inventory, ledger_ids, derived=("ledger", "closing", "audit"))
     batch_numbers = sorted(r["batch_no"] for r in feed.select("batch_no").distinct().collect())
     done = set(state.committed_steps())
     ran = 0

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import allocation, audit, inventory, orders, reports
+from stockflow.operators import audit, inventory, moves, orders, publish, reports
 from stockflow.plans.fulfilment import RunTables, run_batch
 from stockflow.plans.incremental import run_incremental
 from stockflow.session import new_work_dir
-from stockflow.sources import tables
+from stockflow.sources import layout, tables
+from stockflow.streaming import moves_stream, order_stream
 
 # The run clock of the jobs: the close of the order period the tables cover.
 RUN_TS = dt.datetime(2026, 7, 1)
@@ -284,3 +285,125 @@ def reconcile_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_warehouse_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
     outcomes, _ = incremental_outcomes(spark, base_dir)
     return audit.batch_warehouse_fulfilment(outcomes)
+
+
+# --------------------------------------------------------------------------
+# Publishing into the stored orders table
+# --------------------------------------------------------------------------
+
+def publish_orders_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the whole-feed run's outcomes; quarantined rows are written
+    beside the published table."""
+    run = feed_run(spark, base_dir)
+    published, quarantined = publish.publish_orders(run.outcomes, RUN_TS)
+    quarantined.write.mode("overwrite").parquet(f"{run.folder}/orders_quarantine")
+    published.write.mode("overwrite").parquet(f"{run.folder}/orders")
+    return spark.read.parquet(f"{run.folder}/orders")
+
+
+def merge_orders_into_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fulfil against the stored orders' ledger, publish, and upsert the
+    published rows into a new version of the stored orders table."""
+    stored = tables.order_master(spark, base_dir)
+    folder = new_work_dir(spark, "merge-run")
+    run = run_batch(spark, tables.order_feed(spark, base_dir), current_inventory(spark, base_dir), folder,
+                    ledger_ids=orders.accepted_ids(stored), run_id=FEED_RUN_ID, run_ts=RUN_TS)
+    published, quarantined = publish.publish_orders(run.outcomes, RUN_TS)
+    quarantined.write.mode("overwrite").parquet(f"{folder}/orders_quarantine")
+    publish.merge_into_orders(stored, published, RUN_TS).write.mode("overwrite").parquet(f"{folder}/order_master")
+    return spark.read.parquet(f"{folder}/order_master")
+
+
+# --------------------------------------------------------------------------
+# Keyed reads from laid-out tables
+# --------------------------------------------------------------------------
+
+LOOKUP_CUSTOMER = "CUST-00-0000001"
+LOOKUP_WAREHOUSE = "WH-N2"
+LOOKUP_PRODUCT = "PRD-00-000007"
+LOOKUP_WINDOW = (dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 1))
+
+
+def _orders_layout(spark: SparkSession, base_dir: str) -> str:
+    path = new_work_dir(spark, "orders-layout")
+    layout.write_orders_layout(tables.order_master(spark, base_dir), path)
+    return path
+
+
+def orders_for_customer(spark: SparkSession, base_dir: str, customer_id: str = LOOKUP_CUSTOMER) -> DataFrame:
+    return layout.orders_for_customer(spark, _orders_layout(spark, base_dir), customer_id)
+
+
+def pending_orders_lookup(spark: SparkSession, base_dir: str, warehouse_id: str = LOOKUP_WAREHOUSE,
+                          window: tuple[dt.datetime, dt.datetime] = LOOKUP_WINDOW) -> DataFrame:
+    return layout.orders_in_window(spark, _orders_layout(spark, base_dir), warehouse_id, "PENDING", *window)
+
+
+def stock_for_product(spark: SparkSession, base_dir: str, product_id: str = LOOKUP_PRODUCT) -> DataFrame:
+    path = new_work_dir(spark, "inventory-layout")
+    layout.write_inventory_layout(current_inventory(spark, base_dir), path)
+    return layout.stock_for_product(spark, path, product_id)
+
+
+# --------------------------------------------------------------------------
+# Stock movements
+# --------------------------------------------------------------------------
+
+def stock_reserve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return moves.stock_reserve(tables.stock_moves(spark, base_dir), current_inventory(spark, base_dir))
+
+
+def apply_stock_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replay all moves and write the closing stock snapshot."""
+    closing = moves.apply_stock_moves(tables.stock_moves(spark, base_dir), current_inventory(spark, base_dir))
+    path = new_work_dir(spark, "moves-closing")
+    closing.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# --------------------------------------------------------------------------
+# Streams (consumed to the end with an available-now trigger)
+# --------------------------------------------------------------------------
+
+def _order_stream_state(spark: SparkSession, base_dir: str):
+    inv = current_inventory(spark, base_dir)
+    work = new_work_dir(spark, "order-stream")
+    stream = order_stream.read_order_stream(spark, base_dir, "order_feed.parquet")
+    query = order_stream.start_fulfilment_stream(spark, stream, inv, work, run_id=FEED_RUN_ID)
+    query.awaitTermination()
+    return order_stream.stream_state(spark, work, inv)
+
+
+def fulfil_order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _order_stream_state(spark, base_dir).table("outcomes").select(*OUTCOME_COLUMNS)
+
+
+def stream_reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _order_stream_state(spark, base_dir).table("alerts")
+
+
+def stream_error_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _order_stream_state(spark, base_dir).table("errors")
+
+
+def stream_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_stream.batch_summaries(_order_stream_state(spark, base_dir))
+
+
+def stream_shipped_revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_stream.shipped_by_day(_order_stream_state(spark, base_dir))
+
+
+def stream_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "quarantine-stream")
+    stream = order_stream.read_order_stream(spark, base_dir, "order_feed.parquet")
+    order_stream.start_quarantine_stream(spark, stream, work).awaitTermination()
+    return spark.read.parquet(f"{work}/quarantine")
+
+
+def stream_stock_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    inv = current_inventory(spark, base_dir)
+    work = new_work_dir(spark, "moves-stream")
+    stream = moves_stream.read_moves_stream(spark, base_dir, "stock_moves.parquet")
+    moves_stream.start_moves_stream(spark, stream, inv, work).awaitTermination()
+    return moves_stream.current_stock(spark, work, inv)
