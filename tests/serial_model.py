@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-_WS = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f         "
-          "      　")
+# Characters for which Java's Character.isWhitespace holds: ASCII controls
+# tab..carriage return and the four separators, plus Unicode space, line and
+# paragraph separators except the no-break spaces U+00A0, U+2007, U+202F.
+_WS = set("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+          "\u2008\u2009\u200a\u2028\u2029\u205f\u3000")
 
 
 def blank(s):
@@ -77,3 +80,43 @@ def process(orders, stock, ledger=()):
         row["result"] = {"SHIPPED": "SUCCESS", "DUPLICATE": "SKIPPED"}.get(row["status"], "FAILED")
         out[o["seq"]] = row
     return out, stock, accepted
+
+
+def replay_moves(moves, stock):
+    """Serial replay of stock moves; returns (closing dict, {move_id: granted})."""
+    stock = {k: dict(v) for k, v in stock.items()}
+    refused = {k: 0 for k in stock}
+    granted = {}
+    for m in sorted(moves, key=lambda r: r["move_id"]):
+        key = (m["product_id"], m["warehouse_id"])
+        q = m["quantity"]
+        kind = m["move_type"]
+        s = stock.get(key)
+        if kind == "RESERVE":
+            granted[m["move_id"]] = None
+        if s is None or q is None or kind not in ("RESTOCK", "RESERVE", "FULFIL"):
+            continue
+        a, r = s["quantity_available"], s["quantity_reserved"]
+        if a is None or r is None:
+            continue
+        if kind == "RESTOCK":
+            s["quantity_available"] = a + q
+        elif kind == "RESERVE":
+            if a - r >= q:
+                s["quantity_reserved"] = r + q
+                granted[m["move_id"]] = True
+            else:
+                granted[m["move_id"]] = False
+                refused[key] += 1
+        else:
+            s["quantity_available"] = a - q
+            s["quantity_reserved"] = max(0, r - q)
+    return stock, refused, granted
+
+
+def current_stock(loads):
+    """Latest load per exact stock key."""
+    stock = {}
+    for r in sorted(loads, key=lambda r: r["load_seq"]):
+        stock[(r["product_id"], r["warehouse_id"])] = dict(r)
+    return stock
