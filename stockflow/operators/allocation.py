@@ -127,15 +127,23 @@ def _stock_fold() -> Callable[[Iterator], Iterator]:
     return _fold_stock
 
 
-def fold_stock(rows: DataFrame) -> DataFrame:
+def _order(order_cols: tuple[str, ...]) -> F.Column:
+    """Processing order: ``seq``, or (*order_cols, seq) compared in turn."""
+    if not order_cols:
+        return F.col("seq")
+    return F.struct(*[F.col(c) for c in order_cols], F.col("seq"))
+
+
+def fold_stock(rows: DataFrame, order_cols: tuple[str, ...] = ()) -> DataFrame:
     """Run the allocation fold over ``rows`` (one partition pass per key)."""
     out_schema = T.StructType(list(rows.schema.fields) + _FOLD_OUT)
     return (rows.repartition(*STOCK_KEY)
-            .sortWithinPartitions(*STOCK_KEY, "seq")
+            .sortWithinPartitions(*STOCK_KEY, *order_cols, "seq")
             .mapInArrow(_stock_fold(), out_schema))
 
 
-def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None) -> DataFrame:
+def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None,
+              order_cols: tuple[str, ...]) -> DataFrame:
     """Validation, ledger membership, stock record and repeated-id markers."""
     stock = inventory.select(
         *STOCK_KEY,
@@ -161,26 +169,26 @@ def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | Non
     # aggregate is partial, so a hot id is reduced before the shuffle.
     id_stats = (rows.filter(F.col("_open"))
                 .groupBy("order_id").agg(
-                    F.min(F.when(F.col("_eligible"), F.col("seq"))).alias("_first_eligible"),
-                    F.max("seq").alias("_last_open"))
+                    F.min(F.when(F.col("_eligible"), _order(order_cols))).alias("_first_eligible"),
+                    F.max(_order(order_cols)).alias("_last_open"))
                 .filter(F.col("_last_open") > F.col("_first_eligible"))
                 .select("order_id", "_first_eligible"))
     rows = rows.join(id_stats, "order_id", "left")
-    return rows.withColumn("_contested", F.col("_open") & F.coalesce(F.col("seq") > F.col("_first_eligible"),
+    return rows.withColumn("_contested", F.col("_open") & F.coalesce(_order(order_cols) > F.col("_first_eligible"),
                                                                      F.lit(False)))
 
 
-def _first_accepted(folded: DataFrame) -> DataFrame:
-    """Smallest accepted seq per repeated id."""
+def _first_accepted(folded: DataFrame, order_cols: tuple[str, ...]) -> DataFrame:
+    """Earliest accepted position per repeated id."""
     return (folded.filter(F.col("accepted") & F.col("_first_eligible").isNotNull())
-            .groupBy("order_id").agg(F.min("seq").alias("_accepted_seq")))
+            .groupBy("order_id").agg(F.min(_order(order_cols)).alias("_accepted_at")))
 
 
-def _duplicate_flags(candidates: DataFrame, folded: DataFrame) -> DataFrame:
+def _duplicate_flags(candidates: DataFrame, folded: DataFrame, order_cols: tuple[str, ...]) -> DataFrame:
     """(seq, key) of the contested eligible rows that are duplicates given the
     accepted rows of ``folded``."""
-    return (candidates.join(_first_accepted(folded), "order_id", "inner")
-            .filter(F.col("_accepted_seq") < F.col("seq"))
+    return (candidates.join(_first_accepted(folded, order_cols), "order_id", "inner")
+            .filter(F.col("_accepted_at") < _order(order_cols))
             .select("seq", *STOCK_KEY))
 
 
@@ -191,31 +199,34 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
-            max_rounds: int) -> tuple[DataFrame, DataFrame]:
+def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str, max_rounds: int,
+            cached: list[DataFrame], order_cols: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
     """Fold and re-flag until the duplicate flags are stable.
 
     Returns (folded rows, flagged rows); together they are the eligible rows.
-    Each round writes the fold result and the flags below ``work_dir``.
+    Each round writes its fold result below ``work_dir``, which cuts the
+    lineage of the loop; the flags of a round depend only on that written
+    fold and on the persisted candidates, so they are persisted (and added
+    to ``cached`` for release by the caller) rather than written.
     """
     if contested.isEmpty():
         # No id repeats among rows that could ship: one fold is exact.
-        return _materialize(fold_stock(eligible), f"{work_dir}/folded-0"), eligible.limit(0)
+        return _materialize(fold_stock(eligible, order_cols), f"{work_dir}/folded-0"), eligible.limit(0)
     # First guess: every repeated id ships on its first eligible row, so all
     # its later rows are duplicates.  Only ids whose first try is refused
     # make the next round refold their keys.  Any guess settles to the same
     # answer; a good one saves rounds.
     flags = contested.select("seq", *STOCK_KEY)
-    folded = _materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti")),
+    folded = _materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti"), order_cols),
                           f"{work_dir}/folded-0")
     for round_no in range(1, max_rounds + 1):
-        new_flags = _materialize(_duplicate_flags(contested, folded), f"{work_dir}/flags-{round_no}")
+        new_flags = _duplicate_flags(contested, folded, order_cols).persist()
+        cached.append(new_flags)
         changed = (new_flags.withColumn("_n", F.lit(True))
                    .join(flags.withColumn("_o", F.lit(True)), ["seq", *STOCK_KEY], "full_outer")
                    .filter(F.col("_n").isNull() | F.col("_o").isNull()))
-        # Keys whose flags changed: small, with a short lineage over written
-        # tables, so a cache is enough here.
-        dirty = changed.select(*STOCK_KEY).distinct().cache()
+        # Keys whose flags changed: small, with a short lineage.
+        dirty = changed.select(*STOCK_KEY).distinct().persist()
         if dirty.isEmpty():
             dirty.unpersist()
             log.info("allocation settled after %d fold rounds", round_no)
@@ -223,7 +234,7 @@ def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
             return folded, flagged
         refold = (eligible.join(dirty, STOCK_KEY, "left_semi")
                   .join(new_flags.select("seq"), "seq", "left_anti"))
-        folded = _materialize(folded.join(dirty, STOCK_KEY, "left_anti").unionByName(fold_stock(refold)),
+        folded = _materialize(folded.join(dirty, STOCK_KEY, "left_anti").unionByName(fold_stock(refold, order_cols)),
                               f"{work_dir}/folded-{round_no}")
         dirty.unpersist()
         flags = new_flags
@@ -237,11 +248,14 @@ def _null_stock_column() -> F.Column:
 
 
 def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None = None,
-                   work_dir: str | None = None, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                   work_dir: str | None = None, output: str | None = None, partition_by: str | None = None,
+                   order_cols: tuple[str, ...] = (), max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Fulfil one batch of raw orders against opening stock and a ledger.
 
     ``feed`` has the raw order columns and a unique ``seq``; ``inventory``
     has one row per stock key; ``ledger_ids`` holds ids accepted earlier.
+    Orders are processed in ``seq`` order, or by ``order_cols`` first (for
+    example ``("batch_no",)`` to run intake batches one after another).
     Returns one row per feed row: the feed columns plus ``total_amount``,
     ``status``, ``result``, ``error_message``, ``messages``, ``committed``,
     ``available_before``, ``remaining_stock``, ``reorder_threshold`` and the
@@ -249,21 +263,27 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
 
     The iteration runs Spark jobs (a write and an emptiness check per round)
     and keeps its round tables in ``work_dir``, by default a fresh folder
-    below ``spark.checkpoint.dir``; the returned DataFrame reads from there.
+    below ``spark.checkpoint.dir``.  The outcomes are written to ``output``
+    (default ``<work_dir>/outcomes``) and returned read back from there;
+    with ``partition_by`` only the partitions present are replaced.
     """
     feed_cols = feed.columns
     spark = feed.sparkSession
     work_dir = work_dir or new_work_dir(spark, "allocation")
-    rows = _materialize(_annotate(feed, inventory, ledger_ids), f"{work_dir}/annotated")
+    output = output or f"{work_dir}/outcomes"
+    # The annotated rows feed the fold, the refolds and the final assembly;
+    # their lineage is one scan and three joins, so they are persisted.
+    rows = _annotate(feed, inventory, ledger_ids, order_cols).persist()
+    cached = [rows]
     eligible = rows.filter(F.col("_eligible"))
-    contested = eligible.filter(F.col("_contested")).select("seq", "order_id", *STOCK_KEY)
-    folded, flagged = _settle(eligible, contested, work_dir, max_rounds)
+    contested = eligible.filter(F.col("_contested")).select("seq", *order_cols, "order_id", *STOCK_KEY)
+    folded, flagged = _settle(eligible, contested, work_dir, max_rounds, cached, order_cols)
 
     # Final duplicate status of the rows that never entered the fold.
     others = rows.filter(~F.col("_eligible"))
-    first_acc = _first_accepted(folded)
+    first_acc = _first_accepted(folded, order_cols)
     others = others.join(first_acc, "order_id", "left")
-    others_dup = F.col("_open") & F.coalesce(F.col("_accepted_seq") < F.col("seq"), F.lit(False))
+    others_dup = F.col("_open") & F.coalesce(F.col("_accepted_at") < _order(order_cols), F.lit(False))
     others = others.select(
         "*",
         F.when(~F.col("_valid"), F.lit(S.INVALID))
@@ -273,7 +293,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
         F.lit(False).alias("committed"),
         F.lit(None).cast("long").alias("available_before"),
         F.lit(None).cast("long").alias("remaining"),
-    ).drop("_accepted_seq")
+    ).drop("_accepted_at")
 
     flagged = flagged.select("*", F.lit(S.DUPLICATE).alias("status"), F.lit(False).alias("committed"),
                              F.lit(None).cast("long").alias("available_before"),
@@ -302,7 +322,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
                 .when(status == S.INSUFFICIENT_STOCK, F.array(F.lit("Insufficient stock")))
                 .when(status == S.ERROR, F.array(error_message))
                 .otherwise(F.array().cast("array<string>")))
-    return combined.select(
+    outcomes = combined.select(
         *feed_cols,
         order_total(F.col("quantity"), F.col("unit_price")).alias("total_amount"),
         status.alias("status"),
@@ -316,6 +336,14 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
         F.col("_avail0").alias("quantity_available"),
         F.col("_res0").alias("quantity_reserved"),
     )
+    if partition_by:
+        (outcomes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(output))
+    else:
+        outcomes.write.mode("overwrite").parquet(output)
+    for frame in cached:
+        frame.unpersist()
+    return spark.read.parquet(output)
 
 
 def closing_inventory(inventory: DataFrame, outcomes: DataFrame,
@@ -353,12 +381,13 @@ def closing_inventory(inventory: DataFrame, outcomes: DataFrame,
     )
 
 
-def reorder_alerts(outcomes: DataFrame) -> DataFrame:
+def reorder_alerts(outcomes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One alert per shipment that leaves effective stock at or below the
-    reorder threshold; alerts repeat on every such shipment."""
+    reorder threshold; alerts repeat on every such shipment.  ``keep`` names
+    extra columns to carry along."""
     return (outcomes.filter((F.col("status") == S.SHIPPED)
                             & (F.col("remaining_stock") <= F.col("reorder_threshold")))
-            .select("seq", *STOCK_KEY, "remaining_stock"))
+            .select("seq", *STOCK_KEY, "remaining_stock", *keep))
 
 
 def ledger_of(outcomes: DataFrame) -> DataFrame:

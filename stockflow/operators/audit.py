@@ -32,7 +32,8 @@ def _money_sum(cond) -> F.Column:
     return F.coalesce(F.sum(F.when(cond, F.col("total_amount"))), F.lit(0)).cast(REVENUE)
 
 
-def error_log(outcomes: DataFrame, run_id: str, occurred_at: dt.datetime | F.Column) -> DataFrame:
+def error_log(outcomes: DataFrame, run_id: str, occurred_at: dt.datetime | F.Column,
+              keep: tuple[str, ...] = ()) -> DataFrame:
     """One error log row per refused, skipped or failed order.
 
     ``error_id`` is the order's seq, a null order id is logged as '' (the
@@ -52,7 +53,8 @@ def error_log(outcomes: DataFrame, run_id: str, occurred_at: dt.datetime | F.Col
                     F.when(F.col("status") == S.DUPLICATE, F.lit(S.MSG_DUPLICATE))
                     .otherwise(F.col("error_message")).alias("error_message"),
                     occurred.alias("occurred_at"),
-                    F.lit(False).alias("resolved")))
+                    F.lit(False).alias("resolved"),
+                    *keep))
 
 
 def batch_summary(outcomes: DataFrame) -> DataFrame:

@@ -56,9 +56,8 @@ def run_batch(spark: SparkSession, feed: DataFrame, inventory: DataFrame, folder
     attempt, so a retried run is idempotent).  ``derived`` names the tables
     written besides ``outcomes``."""
     started = time.monotonic()
-    outcomes = allocation.process_orders(feed, inventory, ledger_ids, work_dir=f"{folder}/_rounds")
-    outcomes.write.mode("overwrite").parquet(f"{folder}/outcomes")
-    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    outcomes = allocation.process_orders(feed, inventory, ledger_ids, work_dir=f"{folder}/_rounds",
+                                         output=f"{folder}/outcomes")
     builders = {
         "ledger": lambda: allocation.ledger_of(outcomes),
         "closing": lambda: allocation.closing_inventory(inventory, outcomes, run_ts),

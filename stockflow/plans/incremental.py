@@ -1,28 +1,49 @@
-"""Stateful fulfilment across batches, with resume after a stop.
-
-State lives in a folder shared by all executors:
-
-    <state>/steps/step=<n>/{outcomes,ledger,closing,alerts,errors,audit}
-    <state>/commits/step=<n>        one marker row per finished step
-
-Step ``n`` opens the closing stock of the last committed step before it (or
-the opening inventory) and the ledgers of all committed steps before it,
-runs one fulfilment batch, writes its folder and only then its commit
-marker.  A finished step is never redone or counted twice; a step that
-stopped half-way is redone from scratch and overwrites its own folder only.
-Steps are intake batch numbers for batch-by-batch runs and micro-batch
-epochs for the order stream.
+"""Stateful fulfilment across intake batches or stream epochs, with resume.
+
+State lives in a folder shared by all executors, one table per kind, each
+partitioned by ``step`` (an intake batch number or a stream epoch):
+
+    <state>/outcomes/step=<n>        one row per order of the step
+    <state>/ledger/step=<n>          ids accepted in the step
+    <state>/stock_changes/step=<n>   stock of the keys the step changed
+    <state>/alerts/step=<n>, <state>/errors/step=<n>
+    <state>/audit/step=<n>           one run audit row per step
+    <state>/closing/step=<n>         full stock snapshot after the last step of a run
+    <state>/commits/step=<n>         marker rows, written last
+
+A run takes every pending step at once.  It opens the closing stock of the
+last committed step (or the opening inventory) and the ledger of all
+committed steps, and fulfils the pending orders in (step, seq) order in a
+single allocation pass: processing the steps one after another, each
+starting from the stock and accepted ids the earlier ones left, is exactly
+this order.  Per-step tables are then written (replacing only the pending
+steps' partitions) and the commit markers last.  After a stop, a rerun
+starts again at the first step without a marker; committed steps are never
+redone or counted twice.  The stock after any step is the last snapshot
+before it overlaid with the later ``stock_changes``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockflow.plans.fulfilment import RunTables, read_run, run_batch
+from stockflow.functions import status as S
+from stockflow.operators import allocation, audit
+from stockflow.schemas import STOCK_KEY
+
+STEP = "step"
+
+
+def _write_steps(df: DataFrame, path: str) -> None:
+    """Replace only the step partitions present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(STEP).parquet(path))
 
 
 class FulfilmentState:
@@ -30,16 +51,16 @@ class FulfilmentState:
 
     def __init__(self, spark: SparkSession, state_dir: str, opening_inventory: DataFrame,
                  opening_ledger: DataFrame | None = None,
-                 derived: tuple[str, ...] = ("ledger", "closing", "alerts", "errors", "audit")):
+                 tables: tuple[str, ...] = ("ledger", "stock_changes", "alerts", "errors", "audit")):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.opening_inventory = opening_inventory
         self.opening_ledger = opening_ledger
-        self.derived = derived
+        self.tables = tables
         self._committed: list[int] | None = None
 
-    def step_dir(self, step: int) -> str:
-        return f"{self.state_dir}/steps/step={step}"
+    def path(self, table: str) -> str:
+        return f"{self.state_dir}/{table}"
 
     def committed_steps(self) -> list[int]:
         """Numbers of the finished steps, ascending (a small list).
@@ -49,75 +70,147 @@ class FulfilmentState:
         """
         if self._committed is None:
             try:
-                markers = self.spark.read.parquet(f"{self.state_dir}/commits")
-                self._committed = sorted(r["step"] for r in markers.select("step").distinct().collect())
+                marks = self.spark.read.parquet(self.path("commits"))
+                self._committed = sorted(r[0] for r in marks.select(STEP).distinct().collect())
             except AnalysisException:
                 self._committed = []
         return list(self._committed)
 
-    def _inputs_before(self, step: int) -> tuple[DataFrame, DataFrame | None]:
-        earlier = [s for s in self.committed_steps() if s < step]
-        if earlier:
-            stock = self.spark.read.parquet(f"{self.step_dir(earlier[-1])}/closing").drop("units_shipped")
-        else:
-            stock = self.opening_inventory
-        ledgers = [self.spark.read.parquet(f"{self.step_dir(s)}/ledger").select("order_id") for s in earlier]
-        if self.opening_ledger is not None:
-            ledgers.insert(0, self.opening_ledger.select("order_id"))
-        ledger = None
-        for part in ledgers:
-            ledger = part if ledger is None else ledger.unionByName(part)
-        return stock, ledger
-
-    def run_step(self, step: int, feed: DataFrame, *, run_id: str, run_ts: dt.datetime,
-                 notes: str | None = None) -> RunTables:
-        """Fulfil ``feed`` as step ``step``; a committed step is only read."""
-        if step in self.committed_steps():
-            return read_run(self.spark, self.step_dir(step), self.derived)
-        stock, ledger = self._inputs_before(step)
-        tables = run_batch(self.spark, feed, stock, self.step_dir(step), ledger_ids=ledger,
-                           run_id=run_id, run_ts=run_ts, notes=notes, derived=self.derived)
-        marker = self.spark.range(1).select(F.lit(step).cast("long").alias("step"),
-                                            F.lit(run_id).alias("run_id"))
-        marker.write.mode("overwrite").parquet(f"{self.state_dir}/commits/step={step}")
-        self._committed = sorted(set(self.committed_steps()) | {step})
-        return tables
-
     def table(self, name: str) -> DataFrame:
-        """One table of all committed steps together (e.g. 'outcomes')."""
+        """Rows of table ``name`` from committed steps only."""
         steps = self.committed_steps()
-        paths = [f"{self.step_dir(s)}/{name}" for s in steps]
-        if not paths:
+        if not steps:
             raise ValueError("no committed steps yet")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(self.path(name)).filter(F.col(STEP).isin(steps))
 
     def latest_stock(self) -> DataFrame:
+        """Stock after the last committed step (opening stock if none)."""
         steps = self.committed_steps()
         if not steps:
             return self.opening_inventory
-        return self.spark.read.parquet(f"{self.step_dir(steps[-1])}/closing")
+        return (self.spark.read.parquet(f"{self.path('closing')}/{STEP}={steps[-1]}")
+                .drop("units_shipped"))
+
+    def stock_after(self, step: int) -> DataFrame:
+        """Stock after committed step ``step``: opening stock overlaid with
+        the latest change of each key up to that step."""
+        changes = self.table("stock_changes").filter(F.col(STEP) <= step)
+        latest = (changes.groupBy(*STOCK_KEY).agg(
+            F.max_by(F.struct("quantity_available", "quantity_reserved", "last_updated"), F.col(STEP)).alias("c")))
+        base = self.opening_inventory
+        joined = base.join(latest, STOCK_KEY, "left")
+        moved = F.col("c").isNotNull()
+        return joined.select(
+            *STOCK_KEY,
+            F.when(moved, F.col("c.quantity_available")).otherwise(F.col("quantity_available")).alias(
+                "quantity_available"),
+            F.when(moved, F.col("c.quantity_reserved")).otherwise(F.col("quantity_reserved")).alias(
+                "quantity_reserved"),
+            "reorder_threshold")
+
+    def _ledger(self) -> DataFrame | None:
+        parts = []
+        if self.opening_ledger is not None:
+            parts.append(self.opening_ledger.select("order_id"))
+        if self.committed_steps():
+            parts.append(self.table("ledger").select("order_id"))
+        ledger = None
+        for part in parts:
+            ledger = part if ledger is None else ledger.unionByName(part)
+        return ledger
+
+    def run(self, orders: DataFrame, step: Column, *, run_id: Column, run_ts: dt.datetime,
+            pending: list[int], error_run_id: str | None = None,
+            before_commit: Callable[[], None] | None = None) -> None:
+        """Fulfil ``orders`` of the ``pending`` steps (given by ``step``) in one
+        pass and commit them.  Steps already committed are filtered out.
+        ``before_commit`` writes extra per-step tables ahead of the markers."""
+        todo = [s for s in pending if s not in set(self.committed_steps())]
+        if not todo:
+            return
+        started = time.monotonic()
+        feed = orders.withColumn(STEP, step.cast("long")).filter(F.col(STEP).isin(todo))
+        opening = self.latest_stock()
+        allocation.process_orders(feed, opening, self._ledger(), work_dir=f"{self.state_dir}/_work/{todo[0]}",
+                                  output=self.path("outcomes"), partition_by=STEP,
+                                  order_cols=(STEP,) if len(todo) > 1 else ())
+        outcomes = self.spark.read.parquet(self.path("outcomes")).filter(F.col(STEP).isin(todo))
+        if "ledger" in self.tables:
+            _write_steps(allocation.ledger_of(outcomes), self.path("ledger"))
+        if "alerts" in self.tables:
+            _write_steps(allocation.reorder_alerts(outcomes, keep=(STEP,)), self.path("alerts"))
+        if "errors" in self.tables:
+            _write_steps(audit.error_log(outcomes, error_run_id or "", run_ts, keep=(STEP,)), self.path("errors"))
+        changes = step_stock_changes(opening, outcomes, run_ts)
+        _write_steps(changes, self.path("stock_changes"))
+        closing = allocation.closing_inventory(opening, outcomes, run_ts).withColumn(STEP, F.lit(todo[-1]).cast("long"))
+        _write_steps(closing, self.path("closing"))
+        if "audit" in self.tables:
+            elapsed_ms = int((time.monotonic() - started) * 1000)
+            _write_steps(step_audit(outcomes, run_id, run_ts, elapsed_ms), self.path("audit"))
+        if before_commit is not None:
+            before_commit()
+        marks = self.spark.createDataFrame([(s,) for s in todo], f"{STEP} long")
+        _write_steps(marks.withColumn("committed_at", F.lit(run_ts).cast("timestamp_ntz")), self.path("commits"))
+        self._committed = sorted(set(self.committed_steps()) | set(todo))
+
+
+def step_stock_changes(opening: DataFrame, outcomes: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """Stock of each key after every step in which it shipped something.
+
+    Units are summed per (key, step) and accumulated over steps per key; the
+    window runs over one row per key and step, not per order.
+    """
+    per_step = (outcomes.filter(F.col("committed"))
+                .groupBy(*STOCK_KEY, STEP).agg(F.sum(F.col("quantity").cast("long")).alias("_units")))
+    upto = Window.partitionBy(*STOCK_KEY).orderBy(STEP).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = per_step.withColumn("_cum", F.sum("_units").over(upto))
+    return (cumulative.join(opening.select(*STOCK_KEY, "quantity_available", "quantity_reserved"), STOCK_KEY)
+            .select(*STOCK_KEY, STEP,
+                    (F.col("quantity_available") - F.col("_cum")).cast("int").alias("quantity_available"),
+                    F.greatest(F.lit(0), F.col("quantity_reserved")).cast("int").alias("quantity_reserved"),
+                    F.lit(run_ts).cast("timestamp_ntz").alias("last_updated")))
+
+
+def step_audit(outcomes: DataFrame, run_id: Column, run_ts: dt.datetime, elapsed_ms: int) -> DataFrame:
+    """One audit row per step.  Steps of one run are processed together, so
+    the run's time is shared among them in proportion to their rows."""
+    result = F.col("result")
+    counts = outcomes.groupBy(STEP).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(result == S.SUCCESS).cast("int").alias("total_success"),
+        F.count_if(result == S.FAILED).cast("int").alias("total_failed"),
+        F.count_if(result == S.SKIPPED).cast("int").alias("total_skipped"))
+    everything = Window.partitionBy()
+    return counts.select(
+        run_id.cast("string").alias("run_id"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("run_timestamp"),
+        F.col("_n").cast("int").alias("total_input"),
+        "total_success", "total_failed", "total_skipped",
+        F.round(F.lit(elapsed_ms) * F.col("_n") / F.sum("_n").over(everything)).cast("int").alias("duration_ms"),
+        S.run_status(F.col("total_success"), F.col("total_failed")).alias("status"),
+        F.lit(None).cast("string").alias("notes"),
+        STEP)
 
 
 def run_incremental(spark: SparkSession, feed: DataFrame, inventory: DataFrame, state_dir: str, *,
                     run_ts: dt.datetime, ledger_ids: DataFrame | None = None,
-                    stop_after: int | None = None) -> FulfilmentState:
-    """Fulfil ``feed`` one intake batch (``batch_no``) at a time, ascending.
+                    batches: list[int] | None = None) -> FulfilmentState:
+    """Fulfil ``feed`` intake batch after intake batch (``batch_no`` order).
 
-    Re-running with the same ``state_dir`` resumes at the first unfinished
-    batch.  ``stop_after`` ends the run after that many new batches (used to
-    exercise resume).  Returns the state, whose ``table('outcomes')`` holds
-    one row per order of every finished batch.
+    Every batch without a commit marker is processed, in one pass, starting
+    from the stock and ids the committed batches left; ``batches`` limits
+    the run to those batch numbers (for runs as batches arrive).  Re-running
+    with the same ``state_dir`` resumes at the first unfinished batch.
     """
-    state = FulfilmentState(spark, state_dir, inventory, ledger_ids, derived=("ledger", "closing", "audit"))
-    batch_numbers = sorted(r["batch_no"] for r in feed.select("batch_no").distinct().collect())
+    state = FulfilmentState(spark, state_dir, inventory, ledger_ids, tables=("ledger", "stock_changes", "audit"))
+    if batches is None:
+        batches = sorted(r[0] for r in feed.select("batch_no").distinct().collect())
     done = set(state.committed_steps())
-    ran = 0
-    for batch_no in batch_numbers:
-        if batch_no in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        state.run_step(batch_no, feed.filter(F.col("batch_no") == batch_no),
-                       run_id=f"batch-{batch_no}", run_ts=run_ts)
-        ran += 1
+    pending = [b for b in sorted(batches) if b not in done]
+    if pending and done and pending[0] < max(done):
+        raise ValueError("batches must be processed in order; an earlier batch arrived late")
+    if pending:
+        state.run(feed, F.col("batch_no"), run_id=F.concat(F.lit("batch-"), F.col(STEP).cast("string")),
+                  run_ts=run_ts, pending=pending)
     return state

@@ -264,7 +264,8 @@ def fulfil_batches_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     _, state = incremental_outcomes(spark, base_dir)
-    return state.table("audit")
+    return state.table("audit").select("run_id", "run_timestamp", "total_input", "total_success", "total_failed",
+                                       "total_skipped", "duration_ms", "status", "notes")
 
 
 def batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,11 +380,11 @@ def fulfil_order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _order_stream_state(spark, base_dir).table("alerts")
+    return _order_stream_state(spark, base_dir).table("alerts").drop("step")
 
 
 def stream_error_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _order_stream_state(spark, base_dir).table("errors")
+    return _order_stream_state(spark, base_dir).table("errors").drop("step")
 
 
 def stream_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:

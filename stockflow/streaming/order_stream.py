@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.numeric import ratio_pct
 from stockflow.operators import audit
-from stockflow.plans.incremental import FulfilmentState
+from stockflow.plans.incremental import STEP, FulfilmentState, _write_steps
 from stockflow.schemas import ORDER_FEED
 
 
@@ -44,19 +44,20 @@ def read_order_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
-def _step_tables(state: FulfilmentState, step: int, run_id: str) -> None:
-    """Extra per-epoch tables: partial summaries that the stream keeps."""
-    spark = state.spark
-    folder = state.step_dir(step)
-    outcomes = spark.read.parquet(f"{folder}/outcomes")
+def _step_summaries(state: FulfilmentState, epoch: int) -> None:
+    """Per-epoch partial summaries the stream keeps: counts per intake batch
+    and shipped revenue per order day.  Summing them over epochs gives the
+    totals however the stream was cut into micro-batches."""
+    outcomes = state.spark.read.parquet(state.path("outcomes")).filter(F.col(STEP) == epoch)
     result = F.col("result")
-    (outcomes.groupBy("batch_no").agg(
+    counts = outcomes.groupBy("batch_no").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(result == "SUCCESS").cast("long").alias("success"),
         F.count_if(result == "FAILED").cast("long").alias("failed"),
         F.count_if(result == "SKIPPED").cast("long").alias("skipped"))
-     .write.mode("overwrite").parquet(f"{folder}/batch_counts"))
-    audit.shipped_revenue_by_day(outcomes).write.mode("overwrite").parquet(f"{folder}/shipped_by_day")
+    _write_steps(counts.withColumn(STEP, F.lit(epoch).cast("long")), state.path("batch_counts"))
+    by_day = audit.shipped_revenue_by_day(outcomes).withColumn(STEP, F.lit(epoch).cast("long"))
+    _write_steps(by_day, state.path("shipped_by_day"))
 
 
 def start_fulfilment_stream(spark: SparkSession, stream: DataFrame, inventory: DataFrame, state_dir: str, *,
@@ -67,14 +68,15 @@ def start_fulfilment_stream(spark: SparkSession, stream: DataFrame, inventory: D
     ``state_dir`` holds both the streaming checkpoint and the fulfilment
     state.  Each epoch's error log rows carry that epoch's processing time.
     """
-    state = FulfilmentState(spark, f"{state_dir}/state", inventory, ledger_ids)
-
     def process(batch: DataFrame, epoch_id: int) -> None:
+        state = FulfilmentState(spark, f"{state_dir}/state", inventory, ledger_ids)
         if epoch_id in state.committed_steps():
             return
         now = dt.datetime.now().replace(microsecond=0)
-        state.run_step(epoch_id, batch, run_id=run_id, run_ts=now)
-        _step_tables(state, epoch_id, run_id)
+        # Summaries are written before the epoch's commit marker, so a
+        # committed epoch always has them.
+        state.run(batch, F.lit(epoch_id), run_id=F.lit(run_id), run_ts=now, pending=[epoch_id],
+                  error_run_id=run_id, before_commit=lambda: _step_summaries(state, epoch_id))
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint")
     if query_name:
@@ -91,7 +93,7 @@ def stream_state(spark: SparkSession, state_dir: str, inventory: DataFrame) -> F
 def batch_summaries(state: FulfilmentState) -> DataFrame:
     """Per intake batch summary plus lifetime counters, from the epochs'
     partial counts; an intake batch cut across micro-batches sums up."""
-    counts = state.table("batch_counts").groupBy("batch_no").agg(
+    counts = state.table("batch_counts").drop(STEP).groupBy("batch_no").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("total", "success", "failed", "skipped")])
     summary = counts.withColumn(
         "success_rate_pct",

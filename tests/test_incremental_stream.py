@@ -29,16 +29,27 @@ def test_batches_with_resume_equal_one_run(spark, small, scratch):
     feed = tables.order_feed(spark, base)
     inv = jobs.current_inventory(spark, base)
     state_dir = f"{scratch}/state"
-    first = run_incremental(spark, feed, inv, state_dir, run_ts=jobs.RUN_TS, stop_after=3)
+    batches = sorted(r[0] for r in feed.select("batch_no").distinct().collect())
+    # Batches 1 and 2 arrive and run one at a time, then batch 3 alone.
+    run_incremental(spark, feed, inv, state_dir, run_ts=jobs.RUN_TS, batches=[1])
+    run_incremental(spark, feed, inv, state_dir, run_ts=jobs.RUN_TS, batches=[2])
+    first = run_incremental(spark, feed, inv, state_dir, run_ts=jobs.RUN_TS, batches=[1, 2, 3])
     assert first.committed_steps() == [1, 2, 3]
     # A new runner over the same folder resumes at batch 4 and redoes nothing.
     state = run_incremental(spark, feed, inv, state_dir, run_ts=jobs.RUN_TS)
-    batches = sorted(r[0] for r in feed.select("batch_no").distinct().collect())
     assert state.committed_steps() == batches
     got = state.table("outcomes")
     assert got.count() == feed.count()
     assert _key(got.select(*COLS).collect()) == _key(run.outcomes.select(*COLS).collect())
     audit_rows = state.table("audit").collect()
+    # The stock kept after batch 2 equals a fresh run of batches 1 and 2 alone.
+    from stockflow.operators import allocation
+    first_two = allocation.process_orders(feed.filter("batch_no <= 2"), inv)
+    direct = _key(allocation.closing_inventory(inv, first_two)
+                  .select("product_id", "warehouse_id", "quantity_available", "quantity_reserved").collect())
+    kept = _key(state.stock_after(2).select("product_id", "warehouse_id", "quantity_available",
+                                            "quantity_reserved").collect())
+    assert kept == direct
     assert sorted(r["run_id"] for r in audit_rows) == sorted(f"batch-{b}" for b in batches)
     summary = {r["batch_no"]: r for r in audit.batch_summary(got).collect()}
     for a in audit_rows:
@@ -95,7 +106,7 @@ def test_stream_with_restart_equals_batch(spark, small, scratch):
     got = state.table("outcomes")
     assert got.count() == feed.count()
     assert _key(got.select(*COLS).collect()) == _key(run.outcomes.select(*COLS).collect())
-    alerts = _key(state.table("alerts").collect())
+    alerts = _key(state.table("alerts").drop("step").collect())
     assert alerts == _key(run.alerts.collect())
     summary = {r["batch_no"]: tuple(r)[1:5] for r in order_stream.batch_summaries(state).collect()}
     batch = {r["batch_no"]: tuple(r)[1:5] for r in audit.batch_summary(run.outcomes).collect()}
