@@ -26,7 +26,8 @@ affects the other, so no single partitioning covers both.
   DUPLICATE flags, recompute the flags from the accepted rows (an order is a
   duplicate iff an accepted row with its id has a smaller seq), and repeat
   until the flags stop changing.  Only keys whose flags changed are folded
-  again, and each round is written out to cut lineage.  The earliest wrong
+  again; each round writes just those keys' rows as a new layer, which also
+  cuts lineage, so a round costs the changed keys, not the whole batch.  The earliest wrong
   flag is always fixed by the next round, so the loop ends with the exact
   serial answer; it is never cut short.
 * Invalid rows, ledger duplicates and rows without a usable stock record are
@@ -37,6 +38,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -44,7 +46,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockflow.functions import status as S
-from stockflow.functions.validation import validation_messages
+from stockflow.functions.validation import is_valid_all_rules, validation_messages
 from stockflow.operators.inventory import inventory_id
 from stockflow.operators.orders import order_total
 from stockflow.schemas import STOCK_KEY
@@ -144,43 +146,44 @@ def fold_stock(rows: DataFrame, order_cols: tuple[str, ...] = ()) -> DataFrame:
 
 def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None,
               order_cols: tuple[str, ...]) -> DataFrame:
-    """Validation, ledger membership, stock record and repeated-id markers."""
+    """Validity, ledger membership, stock record and repeated-id markers."""
     stock = inventory.select(
         *STOCK_KEY,
         F.col("quantity_available").alias("_avail0"),
         F.col("quantity_reserved").alias("_res0"),
         F.col("reorder_threshold").alias("_threshold"),
         F.lit(True).alias("_has_stock"))
-    rows = (feed.withColumn("messages", validation_messages())
-            .withColumn("_valid", F.size("messages") == 0)
+    base = (feed.withColumn("_valid", is_valid_all_rules())
             .join(stock, STOCK_KEY, "left")
             .withColumn("_has_stock", F.coalesce("_has_stock", F.lit(False))))
     if ledger_ids is not None:
         ledger = ledger_ids.select("order_id").distinct().withColumn("_in_ledger", F.lit(True))
-        rows = rows.join(ledger, "order_id", "left")
-        rows = rows.withColumn("_in_ledger", F.coalesce("_in_ledger", F.lit(False)))
+        base = base.join(ledger, "order_id", "left")
+        base = base.withColumn("_in_ledger", F.coalesce("_in_ledger", F.lit(False)))
     else:
-        rows = rows.withColumn("_in_ledger", F.lit(False))
-    rows = rows.withColumn("_open", F.col("_valid") & ~F.col("_in_ledger"))
-    rows = rows.withColumn("_eligible", F.col("_open") & F.col("_has_stock")
+        base = base.withColumn("_in_ledger", F.lit(False))
+    base = base.withColumn("_open", F.col("_valid") & ~F.col("_in_ledger"))
+    base = base.withColumn("_eligible", F.col("_open") & F.col("_has_stock")
                            & F.col("_avail0").isNotNull() & F.col("_res0").isNotNull())
     # A row can only become a duplicate when an eligible row of its id comes
-    # earlier.  Per id: the first eligible seq and the last open seq; the
-    # aggregate is partial, so a hot id is reduced before the shuffle.
-    id_stats = (rows.filter(F.col("_open"))
+    # earlier.  Per id: the first eligible position and the last open one;
+    # the aggregate is partial, so a hot id is reduced before the shuffle.
+    id_stats = (base.filter(F.col("_open"))
                 .groupBy("order_id").agg(
                     F.min(F.when(F.col("_eligible"), _order(order_cols))).alias("_first_eligible"),
                     F.max(_order(order_cols)).alias("_last_open"))
                 .filter(F.col("_last_open") > F.col("_first_eligible"))
                 .select("order_id", "_first_eligible"))
-    rows = rows.join(id_stats, "order_id", "left")
-    return rows.withColumn("_contested", F.col("_open") & F.coalesce(_order(order_cols) > F.col("_first_eligible"),
-                                                                     F.lit(False)))
+    return (base.join(id_stats, "order_id", "left")
+            .withColumn("_repeated", F.col("_first_eligible").isNotNull())
+            .withColumn("_contested", F.col("_open") & F.coalesce(_order(order_cols) > F.col("_first_eligible"),
+                                                                  F.lit(False)))
+            .drop("_first_eligible"))
 
 
 def _first_accepted(folded: DataFrame, order_cols: tuple[str, ...]) -> DataFrame:
     """Earliest accepted position per repeated id."""
-    return (folded.filter(F.col("accepted") & F.col("_first_eligible").isNotNull())
+    return (folded.filter(F.col("accepted") & F.col("_repeated"))
             .groupBy("order_id").agg(F.min(_order(order_cols)).alias("_accepted_at")))
 
 
@@ -199,44 +202,74 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+class _Layers:
+    """Fold results kept as layers: layer 0 folds every key, layer k holds
+    only the keys refolded in round k.  For each key the latest layer that
+    holds it is current, so a round writes only the keys it refolded."""
+
+    def __init__(self, first: DataFrame):
+        self.layers = [first.withColumn("_layer", F.lit(0))]
+        self.overrides: list[DataFrame] = []
+
+    def add(self, round_no: int, keys: DataFrame, rows: DataFrame) -> None:
+        self.overrides.append(keys.withColumn("_layer", F.lit(round_no)))
+        self.layers.append(rows.withColumn("_layer", F.lit(round_no)))
+
+    def current(self, condition: F.Column | None = None) -> DataFrame:
+        """Current rows (optionally only those meeting ``condition``)."""
+        rows = None
+        for layer in self.layers:
+            part = layer if condition is None else layer.filter(condition)
+            rows = part if rows is None else rows.unionByName(part)
+        if not self.overrides:
+            return rows.drop("_layer")
+        keys = None
+        for part in self.overrides:
+            keys = part if keys is None else keys.unionByName(part)
+        latest = keys.groupBy(*STOCK_KEY).agg(F.max("_layer").alias("_latest"))
+        return (rows.join(latest, STOCK_KEY, "left")
+                .filter(F.coalesce(F.col("_latest"), F.lit(0)) == F.col("_layer"))
+                .drop("_layer", "_latest"))
+
+
 def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str, max_rounds: int,
-            cached: list[DataFrame], order_cols: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+            cached: list[DataFrame], order_cols: tuple[str, ...]) -> DataFrame:
     """Fold and re-flag until the duplicate flags are stable.
 
-    Returns (folded rows, flagged rows); together they are the eligible rows.
-    Each round writes its fold result below ``work_dir``, which cuts the
-    lineage of the loop; the flags of a round depend only on that written
-    fold and on the persisted candidates, so they are persisted (and added
-    to ``cached`` for release by the caller) rather than written.
+    Returns the folded rows: the eligible rows not flagged DUPLICATE, with
+    the fold's verdict.  Round k writes only the rows of the keys whose
+    flags changed (see ``_Layers``), which also cuts the loop's lineage; the
+    flags depend only on written layers and the candidates, so they are
+    persisted (and added to ``cached`` for release by the caller).
     """
     if contested.isEmpty():
         # No id repeats among rows that could ship: one fold is exact.
-        return _materialize(fold_stock(eligible, order_cols), f"{work_dir}/folded-0"), eligible.limit(0)
+        return _materialize(fold_stock(eligible, order_cols), f"{work_dir}/folded-0")
     # First guess: every repeated id ships on its first eligible row, so all
     # its later rows are duplicates.  Only ids whose first try is refused
     # make the next round refold their keys.  Any guess settles to the same
     # answer; a good one saves rounds.
     flags = contested.select("seq", *STOCK_KEY)
-    folded = _materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti"), order_cols),
-                          f"{work_dir}/folded-0")
+    started = time.monotonic()
+    layers = _Layers(_materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti"), order_cols),
+                                  f"{work_dir}/folded-0"))
+    log.info("first fold written in %.2f s", time.monotonic() - started)
     for round_no in range(1, max_rounds + 1):
-        new_flags = _duplicate_flags(contested, folded, order_cols).persist()
+        accepted_repeats = layers.current(F.col("accepted") & F.col("_repeated"))
+        new_flags = _duplicate_flags(contested, accepted_repeats, order_cols).persist()
         cached.append(new_flags)
         changed = (new_flags.withColumn("_n", F.lit(True))
                    .join(flags.withColumn("_o", F.lit(True)), ["seq", *STOCK_KEY], "full_outer")
                    .filter(F.col("_n").isNull() | F.col("_o").isNull()))
-        # Keys whose flags changed: small, with a short lineage.
-        dirty = changed.select(*STOCK_KEY).distinct().persist()
+        dirty = _materialize(changed.select(*STOCK_KEY).distinct(), f"{work_dir}/changed-{round_no}")
         if dirty.isEmpty():
-            dirty.unpersist()
+            log.info("round %d: flags stable after %.2f s", round_no, time.monotonic() - started)
             log.info("allocation settled after %d fold rounds", round_no)
-            flagged = eligible.join(new_flags.select("seq"), "seq", "left_semi")
-            return folded, flagged
+            return layers.current()
         refold = (eligible.join(dirty, STOCK_KEY, "left_semi")
                   .join(new_flags.select("seq"), "seq", "left_anti"))
-        folded = _materialize(folded.join(dirty, STOCK_KEY, "left_anti").unionByName(fold_stock(refold, order_cols)),
-                              f"{work_dir}/folded-{round_no}")
-        dirty.unpersist()
+        layers.add(round_no, dirty, _materialize(fold_stock(refold, order_cols), f"{work_dir}/folded-{round_no}"))
+        log.info("round %d: refolded changed keys after %.2f s", round_no, time.monotonic() - started)
         flags = new_flags
     raise RuntimeError(f"allocation did not settle within {max_rounds} rounds")
 
@@ -271,13 +304,19 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     spark = feed.sparkSession
     work_dir = work_dir or new_work_dir(spark, "allocation")
     output = output or f"{work_dir}/outcomes"
-    # The annotated rows feed the fold, the refolds and the final assembly;
-    # their lineage is one scan and three joins, so they are persisted.
-    rows = _annotate(feed, inventory, ledger_ids, order_cols).persist()
-    cached = [rows]
+    # The annotated rows feed the fold, the refolds and the final assembly,
+    # so they are computed once and written.
+    cached: list[DataFrame] = []
+    rows = _materialize(_annotate(feed, inventory, ledger_ids, order_cols), f"{work_dir}/annotated")
     eligible = rows.filter(F.col("_eligible"))
+    # Only the columns the fold needs go through Python; results come back
+    # by seq.
+    narrow = eligible.select(*STOCK_KEY, "seq", *order_cols, "order_id", "quantity", "_avail0", "_res0",
+                             "_repeated")
     contested = eligible.filter(F.col("_contested")).select("seq", *order_cols, "order_id", *STOCK_KEY)
-    folded, flagged = _settle(eligible, contested, work_dir, max_rounds, cached, order_cols)
+    started = time.monotonic()
+    folded = _settle(narrow, contested, work_dir, max_rounds, cached, order_cols)
+    log.info("allocation settled in %.2f s", time.monotonic() - started)
 
     # Final duplicate status of the rows that never entered the fold.
     others = rows.filter(~F.col("_eligible"))
@@ -295,28 +334,29 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
         F.lit(None).cast("long").alias("remaining"),
     ).drop("_accepted_at")
 
-    flagged = flagged.select("*", F.lit(S.DUPLICATE).alias("status"), F.lit(False).alias("committed"),
-                             F.lit(None).cast("long").alias("available_before"),
-                             F.lit(None).cast("long").alias("remaining"))
-    folded = folded.select(
-        *[c for c in folded.columns if c not in ("accepted", "available_before", "remaining")],
-        F.when(F.col("accepted") & F.col("_threshold").isNotNull(), F.lit(S.SHIPPED))
+    # Eligible rows missing from the fold result were flagged DUPLICATE.
+    results = folded.select("seq", "accepted", "available_before", "remaining")
+    judged = eligible.join(results, "seq", "left")
+    judged = judged.select(
+        *[c for c in judged.columns if c not in ("accepted", "available_before", "remaining")],
+        F.when(F.col("accepted").isNull(), F.lit(S.DUPLICATE))
+        .when(F.col("accepted") & F.col("_threshold").isNotNull(), F.lit(S.SHIPPED))
         .when(F.col("accepted"), F.lit(S.ERROR))
         .otherwise(F.lit(S.INSUFFICIENT_STOCK)).alias("status"),
-        F.col("accepted").alias("committed"),
+        F.coalesce(F.col("accepted"), F.lit(False)).alias("committed"),
         "available_before",
         "remaining")
 
-    combined = folded.unionByName(flagged).unionByName(others)
+    combined = judged.unionByName(others)
     status = F.col("status")
     error_message = (
-        F.when(status == S.INVALID, F.array_join("messages", "; "))
+        F.when(status == S.INVALID, F.array_join(validation_messages(), "; "))
         .when(status == S.NO_INVENTORY_RECORD, F.lit(S.MSG_NO_INVENTORY))
         .when(status == S.INSUFFICIENT_STOCK,
               F.concat(F.lit("Available: "), F.col("available_before").cast("string"),
                        F.lit(", Requested: "), F.col("quantity").cast("string")))
         .when(status == S.ERROR, F.concat(F.lit(S.MSG_UNEXPECTED_PREFIX), _null_stock_column(), F.lit(" is null"))))
-    messages = (F.when(status == S.INVALID, F.col("messages"))
+    messages = (F.when(status == S.INVALID, validation_messages())
                 .when(status == S.DUPLICATE, F.array(F.lit(S.MSG_DUPLICATE)))
                 .when(status == S.NO_INVENTORY_RECORD, F.array(F.lit("No inventory record")))
                 .when(status == S.INSUFFICIENT_STOCK, F.array(F.lit("Insufficient stock")))
@@ -341,6 +381,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
          .partitionBy(partition_by).parquet(output))
     else:
         outcomes.write.mode("overwrite").parquet(output)
+    log.info("outcomes written after %.2f s", time.monotonic() - started)
     for frame in cached:
         frame.unpersist()
     return spark.read.parquet(output)

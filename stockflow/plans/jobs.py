@@ -408,3 +408,14 @@ def stream_stock_moves(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = moves_stream.read_moves_stream(spark, base_dir, "stock_moves.parquet")
     moves_stream.start_moves_stream(spark, stream, inv, work).awaitTermination()
     return moves_stream.current_stock(spark, work, inv)
+
+
+def stock_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock of each key after every intake batch in which it shipped, as kept
+    by a batch-by-batch run (the stock after any batch is the opening stock
+    overlaid with the latest change at or before it)."""
+    _, state = incremental_outcomes(spark, base_dir)
+    return (state.table("stock_changes")
+            .select(F.col("step").cast("int").alias("batch_no"), "product_id", "warehouse_id",
+                    "quantity_available", "quantity_reserved", "last_updated")
+            .orderBy("batch_no", "product_id", "warehouse_id"))
