@@ -103,14 +103,27 @@ def _stock_fold() -> Callable[[Iterator], Iterator]:
             else:
                 changed = []
             starts = [first_new] + changed
+            # next_start[i]: first row after i that begins another key.
+            next_start = [n] * (n + 1)
+            for i in range(n - 1, -1, -1):
+                next_start[i] = i + 1 if i + 1 < n and starts[i + 1] else next_start[i + 1]
             accepted = [False] * n
             before = [0] * n
             remaining = [None] * n
-            for i in range(n):
+            i = 0
+            while i < n:
                 if starts[i]:
                     avail = avail0[i]
                     res = res0[i]
                 eff = avail - res
+                if eff <= 0:
+                    # Every order asks for at least one unit, so nothing else
+                    # of this key can ship in this batch: refuse the rest of
+                    # the key's run at once (a sold-out hot key costs O(1)).
+                    end = next_start[i]
+                    before[i:end] = [eff] * (end - i)
+                    i = end
+                    continue
                 before[i] = eff
                 q = quantity[i]
                 if eff >= q:
@@ -119,6 +132,7 @@ def _stock_fold() -> Callable[[Iterator], Iterator]:
                         res = 0
                     accepted[i] = True
                     remaining[i] = avail - res
+                i += 1
             cur_product = product[n - 1].as_py()
             cur_warehouse = warehouse[n - 1].as_py()
             yield pa.RecordBatch.from_arrays(

@@ -167,3 +167,24 @@ def test_random_batches_match_serial_model(spark, orders, levels):
     _compare(got, expected)
     committed = [r["order_id"] for r in got if r["committed"]]
     assert len(committed) == len(set(committed))
+
+
+def test_hot_key_across_many_arrow_batches(spark):
+    """One key spans many tiny Arrow batches; its state must carry over, and
+    rows after it sells out are refused in bulk."""
+    orders = [_o(i, f"O{i % 23}", "H" if i % 4 else "K", 1 + i % 5, ) for i in range(1, 200)]
+    stock = [("H", "W", 60, 3, 5), ("K", "W", 40, -2, 5)]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out, _ = _run(spark, orders, stock)
+        got = out.collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    model_stock = {(p, w): {"quantity_available": a, "quantity_reserved": r, "reorder_threshold": t}
+                   for p, w, a, r, t in stock}
+    model_orders = [dict(zip(["seq", "order_id", "customer_id", "product_id", "quantity", "unit_price",
+                              "warehouse_id"], o)) for o in orders]
+    expected, _, _ = process(model_orders, model_stock)
+    _compare(got, expected)
+    assert sum(r["status"] == "INSUFFICIENT_STOCK" for r in got) > 50
