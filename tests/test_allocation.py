@@ -172,7 +172,8 @@ def test_random_batches_match_serial_model(spark, orders, levels):
 def test_hot_key_across_many_arrow_batches(spark):
     """One key spans many tiny Arrow batches; its state must carry over, and
     rows after it sells out are refused in bulk."""
-    orders = [_o(i, f"O{i % 23}", "H" if i % 4 else "K", 1 + i % 5, ) for i in range(1, 200)]
+    orders = [_o(i, f"O{i - 7}" if i % 10 == 0 else f"O{i}", "H" if i % 4 else "K", 1 + i % 5)
+              for i in range(1, 200)]
     stock = [("H", "W", 60, 3, 5), ("K", "W", 40, -2, 5)]
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
