@@ -208,3 +208,39 @@ def shipped_revenue_by_day(outcomes: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("shipped_orders"),
                  F.sum("total_amount").cast(REVENUE).alias("shipped_revenue"))
             .orderBy("order_date"))
+
+
+REFUSAL_STATUSES = [S.INVALID, S.NO_INVENTORY_RECORD, S.INSUFFICIENT_STOCK, S.ERROR]
+
+
+def refusal_causes_by_day(outcomes: DataFrame) -> DataFrame:
+    """Refused orders per warehouse and order day, by cause, with the units
+    they asked for.  An ERROR row whose stock was taken is not a refusal."""
+    status = F.col("status")
+    refused = outcomes.filter(status.isin(REFUSAL_STATUSES) & ~F.col("committed"))
+    return (refused.groupBy("warehouse_id", F.to_date("order_date").alias("order_day")).agg(
+        F.count(F.lit(1)).alias("refused_orders"),
+        F.count_if(status == S.INVALID).cast("long").alias("invalid"),
+        F.count_if(status == S.NO_INVENTORY_RECORD).cast("long").alias("no_inventory_record"),
+        F.count_if(status == S.INSUFFICIENT_STOCK).cast("long").alias("insufficient_stock"),
+        F.count_if(status == S.ERROR).cast("long").alias("error"),
+        F.coalesce(F.sum(F.when(F.col("quantity") > 0, F.col("quantity").cast("long"))), F.lit(0))
+        .alias("units_refused"))
+        .orderBy("warehouse_id", "order_day"))
+
+
+def unmet_demand_by_key(outcomes: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per stock key with refusals for lack of stock: refused orders, units
+    they asked for, closing effective stock and the shortfall (units asked
+    beyond what is left), to size restocks.  Refusals are summed per key
+    before the join."""
+    short = (outcomes.filter(F.col("status") == S.INSUFFICIENT_STOCK)
+             .groupBy("product_id", "warehouse_id").agg(
+                 F.count(F.lit(1)).alias("refused_orders"),
+                 F.sum(F.col("quantity").cast("long")).alias("units_refused")))
+    return (short.join(closing.select("product_id", "warehouse_id", "effective_available"),
+                       ["product_id", "warehouse_id"], "inner")
+            .select("product_id", "warehouse_id", "refused_orders", "units_refused", "effective_available",
+                    (F.col("units_refused") - F.greatest(F.col("effective_available"), F.lit(0)))
+                    .cast("long").alias("shortfall"))
+            .orderBy(F.desc("shortfall"), "product_id", "warehouse_id"))

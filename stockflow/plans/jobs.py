@@ -419,3 +419,12 @@ def stock_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(F.col("step").cast("int").alias("batch_no"), "product_id", "warehouse_id",
                     "quantity_available", "quantity_reserved", "last_updated")
             .orderBy("batch_no", "product_id", "warehouse_id"))
+
+
+def refusal_causes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit.refusal_causes_by_day(feed_run(spark, base_dir).outcomes)
+
+
+def unmet_demand_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    run = feed_run(spark, base_dir)
+    return audit.unmet_demand_by_key(run.outcomes, run.closing)
