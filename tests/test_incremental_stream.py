@@ -138,3 +138,51 @@ def test_moves_stream_equals_replay(spark, scratch):
             f"{scratch}/ms").awaitTermination()
     got = moves_stream.current_stock(spark, f"{scratch}/ms", inv)
     assert _key(got.collect()) == _key(moves.apply_stock_moves(mv, inv).collect())
+
+
+def test_batches_out_of_seq_order_match_serial_batches(spark, scratch):
+    """Batch numbers that do not follow seq: each batch still starts from the
+    stock and ids the earlier batches left."""
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from serial_model import process
+
+    rows = []
+    for i in range(1, 61):
+        batch = 1 + (i * 7) % 3
+        oid = f"O{i % 17}"
+        rows.append((i, batch, oid, "C", "A" if i % 3 else "B", 1 + i % 4, D("1.50"), "W",
+                     dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1), "api"))
+    schema = ("seq long, batch_no int, order_id string, customer_id string, product_id string, quantity int, "
+              "unit_price decimal(12,2), warehouse_id string, order_date timestamp_ntz, "
+              "received_at timestamp_ntz, source string")
+    feed = spark.createDataFrame(rows, schema)
+    inv = spark.createDataFrame([("A", "W", 30, 0, 5), ("B", "W", 12, 1, 5)],
+                                "product_id string, warehouse_id string, quantity_available int, "
+                                "quantity_reserved int, reorder_threshold int")
+    state = run_incremental(spark, feed, inv, f"{scratch}/s", run_ts=jobs.RUN_TS)
+    got = {r["seq"]: r["status"] for r in state.table("outcomes").collect()}
+    stock = {("A", "W"): {"quantity_available": 30, "quantity_reserved": 0, "reorder_threshold": 5},
+             ("B", "W"): {"quantity_available": 12, "quantity_reserved": 1, "reorder_threshold": 5}}
+    names = ["seq", "batch_no", "order_id", "customer_id", "product_id", "quantity", "unit_price", "warehouse_id"]
+    accepted = set()
+    want = {}
+    for b in (1, 2, 3):
+        batch = [dict(zip(names, r[:8])) for r in rows if r[1] == b]
+        out, stock, accepted = process(batch, stock, accepted)
+        want.update({s: o["status"] for s, o in out.items()})
+    assert got == want
+
+
+def test_resubmitted_feed_matches_serial_model(spark):
+    from serial_model import current_stock, process
+
+    from helpers import rows as table_rows
+
+    base = sf_dir("odd")
+    feed = table_rows(base, "order_feed")
+    first, closing, accepted = process(feed, current_stock(table_rows(base, "stock_loads")))
+    second, _, _ = process(feed, closing, accepted)
+    got = {r["seq"]: (r["status"], r["remaining_stock"]) for r in jobs.fulfil_resubmitted_feed(spark, base).collect()}
+    assert got == {s: (o["status"], o["remaining_stock"]) for s, o in second.items()}
