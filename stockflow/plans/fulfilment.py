@@ -44,7 +44,7 @@ class RunTables:
 
 def read_run(spark: SparkSession, folder: str, derived: tuple[str, ...] = TABLES[1:]) -> RunTables:
     """Open the tables a finished run wrote to ``folder``."""
-    found = {name: spark.read.parquet(f"{folder}/{name}") for name in ("outcomes", *derived)}
+    found = {name: spark.read.parquet(f"{folder}/{name}") for name in ("outcomes", *derived) if name in TABLES}
     return RunTables(folder, **found)
 
 

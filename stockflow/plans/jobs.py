@@ -166,11 +166,12 @@ def stock_fulfil(spark: SparkSession, base_dir: str) -> DataFrame:
 # Fulfilment runs
 # --------------------------------------------------------------------------
 
-def feed_run(spark: SparkSession, base_dir: str) -> RunTables:
-    """Fulfil the whole feed as one batch against current stock and write
-    every table of the run."""
+def feed_run(spark: SparkSession, base_dir: str,
+             derived: tuple[str, ...] = ("ledger", "closing", "alerts", "errors", "audit")) -> RunTables:
+    """Fulfil the whole feed as one batch against current stock and write the
+    run's outcomes and the ``derived`` tables (all of them by default)."""
     return run_batch(spark, tables.order_feed(spark, base_dir), current_inventory(spark, base_dir),
-                     new_work_dir(spark, "feed-run"), run_id=FEED_RUN_ID, run_ts=RUN_TS)
+                     new_work_dir(spark, "feed-run"), run_id=FEED_RUN_ID, run_ts=RUN_TS, derived=derived)
 
 
 def fulfil_order_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def fulfil_against_order_master(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def fulfil_resubmitted_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    first = feed_run(spark, base_dir)
+    first = feed_run(spark, base_dir, ("ledger", "closing"))
     second = run_batch(spark, tables.order_feed(spark, base_dir), first.closing.drop("units_shipped"),
                        new_work_dir(spark, "resubmit-run"), ledger_ids=first.ledger.select("order_id"),
                        run_id=FEED_RUN_ID, run_ts=RUN_TS)
@@ -193,11 +194,11 @@ def fulfil_resubmitted_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_error_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_run(spark, base_dir).errors
+    return feed_run(spark, base_dir, ("errors",)).errors
 
 
 def reconcile_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.reconcile(feed_run(spark, base_dir).outcomes)
+    return audit.reconcile(feed_run(spark, base_dir, ()).outcomes)
 
 
 def reconcile_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,45 +206,45 @@ def reconcile_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def closing_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (feed_run(spark, base_dir).closing
+    return (feed_run(spark, base_dir, ("closing",)).closing
             .select("product_id", "warehouse_id", "quantity_available", "quantity_reserved",
                     "effective_available", "units_shipped"))
 
 
 def reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return feed_run(spark, base_dir).alerts
+    return feed_run(spark, base_dir, ("alerts",)).alerts
 
 
 def stock_health_after_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory.health_by_warehouse(feed_run(spark, base_dir).closing)
+    return inventory.health_by_warehouse(feed_run(spark, base_dir, ("closing",)).closing)
 
 
 def batch_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.batch_route(feed_run(spark, base_dir).outcomes)
+    return audit.batch_route(feed_run(spark, base_dir, ()).outcomes)
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.order_lifecycle(feed_run(spark, base_dir).outcomes)
+    return audit.order_lifecycle(feed_run(spark, base_dir, ()).outcomes)
 
 
 def error_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.error_isolation(feed_run(spark, base_dir).outcomes)
+    return audit.error_isolation(feed_run(spark, base_dir, ()).outcomes)
 
 
 def ledger_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.ledger_status_counts(feed_run(spark, base_dir).ledger)
+    return audit.ledger_status_counts(feed_run(spark, base_dir, ("ledger",)).ledger)
 
 
 def revenue_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.revenue_by_warehouse(feed_run(spark, base_dir).ledger)
+    return audit.revenue_by_warehouse(feed_run(spark, base_dir, ("ledger",)).ledger)
 
 
 def batch_fulfilment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.fulfilment_rate(feed_run(spark, base_dir).outcomes)
+    return reports.fulfilment_rate(feed_run(spark, base_dir, ()).outcomes)
 
 
 def run_error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.error_analysis(feed_run(spark, base_dir).errors)
+    return reports.error_analysis(feed_run(spark, base_dir, ("errors",)).errors)
 
 
 # --------------------------------------------------------------------------
@@ -295,7 +296,7 @@ def batch_warehouse_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
 def publish_orders_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the whole-feed run's outcomes; quarantined rows are written
     beside the published table."""
-    run = feed_run(spark, base_dir)
+    run = feed_run(spark, base_dir, ())
     published, quarantined = publish.publish_orders(run.outcomes, RUN_TS)
     quarantined.write.mode("overwrite").parquet(f"{run.folder}/orders_quarantine")
     published.write.mode("overwrite").parquet(f"{run.folder}/orders")
@@ -422,9 +423,9 @@ def stock_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refusal_causes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.refusal_causes_by_day(feed_run(spark, base_dir).outcomes)
+    return audit.refusal_causes_by_day(feed_run(spark, base_dir, ()).outcomes)
 
 
 def unmet_demand_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = feed_run(spark, base_dir)
+    run = feed_run(spark, base_dir, ("closing",))
     return audit.unmet_demand_by_key(run.outcomes, run.closing)
