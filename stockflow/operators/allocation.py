@@ -39,6 +39,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ from stockflow.functions.validation import is_valid_all_rules, validation_messag
 from stockflow.operators.inventory import inventory_id
 from stockflow.operators.orders import order_total
 from stockflow.schemas import STOCK_KEY
-from stockflow.session import new_work_dir
+from stockflow.session import new_work_dir, remove_own_folder
 
 # Safety bound on settling rounds.  Each round fixes at least the earliest
 # wrong duplicate flag, so the exact bound is the number of repeated-id rows;
@@ -318,10 +319,13 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     spark = feed.sparkSession
     work_dir = work_dir or new_work_dir(spark, "allocation")
     output = output or f"{work_dir}/outcomes"
+    # Round tables go to a subfolder made here and removed once the outcomes
+    # are written.
+    rounds_dir = f"{work_dir}/rounds-{uuid.uuid4().hex[:12]}"
     # The annotated rows feed the fold, the refolds and the final assembly,
     # so they are computed once and written.
     cached: list[DataFrame] = []
-    rows = _materialize(_annotate(feed, inventory, ledger_ids, order_cols), f"{work_dir}/annotated")
+    rows = _materialize(_annotate(feed, inventory, ledger_ids, order_cols), f"{rounds_dir}/annotated")
     eligible = rows.filter(F.col("_eligible"))
     # Only the columns the fold needs go through Python; results come back
     # by seq.
@@ -329,7 +333,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
                              "_repeated")
     contested = eligible.filter(F.col("_contested")).select("seq", *order_cols, "order_id", *STOCK_KEY)
     started = time.monotonic()
-    folded = _settle(narrow, contested, work_dir, max_rounds, cached, order_cols)
+    folded = _settle(narrow, contested, rounds_dir, max_rounds, cached, order_cols)
     log.info("allocation settled in %.2f s", time.monotonic() - started)
 
     # Final duplicate status of the rows that never entered the fold.
@@ -398,6 +402,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     log.info("outcomes written after %.2f s", time.monotonic() - started)
     for frame in cached:
         frame.unpersist()
+    remove_own_folder(spark, rounds_dir)
     return spark.read.parquet(output)
 
 
