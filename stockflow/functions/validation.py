@@ -125,3 +125,31 @@ def row_rule_checks() -> list[tuple[str, Column]]:
 def row_violations() -> Column:
     """Names of the broken orders-table rules, in fixed order."""
     return F.array_compact(F.array(*[F.when(broken, F.lit(name)) for name, broken in row_rule_checks()]))
+
+
+# The same rules in DuckDB SQL, for the SQL statements that state what the
+# order checks return.  RE2 has no Java whitespace class, so the characters
+# for which Character.isWhitespace holds are listed.
+SQL_JAVA_WHITESPACE = r"\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}"
+
+
+def sql_blank(column: str) -> str:
+    return f"({column} IS NULL OR NOT regexp_matches({column}, '[^{SQL_JAVA_WHITESPACE}]'))"
+
+
+def sql_valid(prefix: str = "") -> str:
+    p = prefix
+    return (f"NOT ({sql_blank(p + 'order_id')} OR {sql_blank(p + 'customer_id')} OR {sql_blank(p + 'product_id')}"
+            f" OR {p}quantity IS NULL OR {p}quantity <= 0 OR {p}unit_price IS NULL OR {p}unit_price <= 0"
+            f" OR {sql_blank(p + 'warehouse_id')})")
+
+
+def sql_messages() -> str:
+    return f"""list_filter([
+      CASE WHEN {sql_blank('order_id')} THEN 'Missing orderId' END,
+      CASE WHEN {sql_blank('customer_id')} THEN 'Missing customerId' END,
+      CASE WHEN {sql_blank('product_id')} THEN 'Missing productId' END,
+      CASE WHEN quantity IS NULL OR quantity <= 0
+           THEN 'Quantity must be > 0 (got: ' || coalesce(CAST(quantity AS VARCHAR), 'null') || ')' END,
+      CASE WHEN unit_price IS NULL OR unit_price <= 0 THEN 'Unit price must be > 0' END,
+      CASE WHEN {sql_blank('warehouse_id')} THEN 'Missing warehouseId' END], lambda x: x IS NOT NULL)"""

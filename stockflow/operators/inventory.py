@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import status as S
-from stockflow.functions.validation import is_valid_all_rules
+from stockflow.functions.validation import is_valid_all_rules, sql_valid
 from stockflow.schemas import STOCK_KEY
 
 _RECORD_FIELDS = ["quantity_available", "quantity_reserved", "reorder_threshold"]
@@ -211,3 +211,33 @@ def stock_fulfil(inventory: DataFrame, moves: DataFrame, chunk: int = MOVE_CHUNK
                F.greatest(F.col("quantity_reserved").cast("long"), F.col("_maxp")) - F.col("_total"))
         .otherwise(F.col("quantity_reserved")).cast("int").alias("quantity_reserved"),
     )
+
+
+INVENTORY_LOOKUP_SQL = f"""
+WITH inv AS ({REFRESH_INVENTORY_SQL})
+SELECT f.seq, f.product_id, f.warehouse_id FROM order_feed f
+WHERE {sql_valid('f.')}
+  AND NOT EXISTS (SELECT 1 FROM inv i WHERE i.product_id = f.product_id AND i.warehouse_id = f.warehouse_id)
+"""
+
+STOCK_SUFFICIENT_SQL = f"""
+WITH inv AS ({REFRESH_INVENTORY_SQL})
+SELECT f.seq, i.quantity_available - i.quantity_reserved AS effective_available,
+       i.quantity_available - i.quantity_reserved >= f.quantity AS sufficient
+FROM order_feed f JOIN inv i ON i.product_id = f.product_id AND i.warehouse_id = f.warehouse_id
+WHERE {sql_valid('f.')}
+"""
+
+REORDER_CANDIDATES_SQL = f"""
+WITH inv AS ({REFRESH_INVENTORY_SQL})
+SELECT product_id, warehouse_id, effective_available, reorder_threshold FROM inv
+WHERE effective_available <= reorder_threshold
+"""
+
+KEY_CONSTRAINTS_SQL = f"""
+WITH inv AS ({REFRESH_INVENTORY_SQL})
+SELECT 'order_id' AS key_kind, order_id AS key_value, count(*)::BIGINT AS n_rows
+FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'inventory_id', inventory_id, count(*)::BIGINT FROM inv GROUP BY inventory_id HAVING count(*) >= 2
+"""

@@ -19,6 +19,9 @@ from stockflow.functions.validation import (
     is_valid_five_rules,
     row_violations,
     rule_flags,
+    sql_blank,
+    sql_messages,
+    sql_valid,
     validation_messages,
 )
 from stockflow.operators.inventory import inventory_id
@@ -129,3 +132,73 @@ def accepted_ids(stored_orders: DataFrame) -> DataFrame:
     """Ledger ids from stored orders: statuses PROCESSING, SHIPPED, DELIVERED."""
     return (stored_orders.filter(F.col("status").isin(S.ACCEPTED_STATUSES))
             .select("order_id").distinct())
+
+
+ORDER_VALIDATE_SQL = f"SELECT seq, {sql_messages()} AS messages FROM order_feed"
+
+ORDER_REJECT_SQL = f"""
+SELECT seq, order_id, 'INVALID' AS status, array_to_string(messages, '; ') AS error_message
+FROM (SELECT seq, order_id, {sql_messages()} AS messages FROM order_feed) WHERE len(messages) > 0
+"""
+
+ORDER_IS_VALID_SQL = f"""
+SELECT seq, NOT ({sql_blank('order_id')} OR {sql_blank('customer_id')} OR {sql_blank('product_id')}
+                 OR quantity IS NULL OR quantity <= 0 OR unit_price IS NULL OR unit_price <= 0) AS is_valid
+FROM order_feed
+"""
+
+ORDER_TOTAL_SQL = "SELECT seq, CAST(quantity * unit_price AS DECIMAL(14,2)) AS total_amount FROM order_feed"
+
+LOAD_ORDER_FEED_SQL = """
+SELECT seq, order_id, customer_id, product_id, warehouse_id, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(14,2)) AS total_amount, 'PENDING' AS status,
+       coalesce(order_date, TIMESTAMP '2026-07-01 00:00:00') AS order_date,
+       CAST(NULL AS TIMESTAMP) AS processed_at, CAST(NULL AS VARCHAR) AS error_message
+FROM order_feed
+"""
+
+ROW_CONSTRAINTS_SQL = """
+SELECT seq, v AS violations FROM (
+  SELECT seq, list_filter([
+    CASE WHEN order_id IS NULL THEN 'order_id_null' END,
+    CASE WHEN customer_id IS NULL THEN 'customer_id_null' END,
+    CASE WHEN product_id IS NULL THEN 'product_id_null' END,
+    CASE WHEN warehouse_id IS NULL THEN 'warehouse_id_null' END,
+    CASE WHEN quantity IS NULL THEN 'quantity_null' END,
+    CASE WHEN unit_price IS NULL THEN 'unit_price_null' END,
+    CASE WHEN quantity <= 0 THEN 'quantity_not_positive' END,
+    CASE WHEN unit_price <= 0 THEN 'unit_price_not_positive' END,
+    CASE WHEN length(order_id) > 50 THEN 'order_id_too_long' END,
+    CASE WHEN length(customer_id) > 50 THEN 'customer_id_too_long' END,
+    CASE WHEN length(product_id) > 50 THEN 'product_id_too_long' END,
+    CASE WHEN length(warehouse_id) > 20 THEN 'warehouse_id_too_long' END], lambda x: x IS NOT NULL) AS v
+  FROM order_feed) WHERE len(v) > 0
+"""
+
+FEED_QUALITY_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE {sql_blank('order_id')}) AS r1,
+         count(*) FILTER (WHERE {sql_blank('customer_id')}) AS r2,
+         count(*) FILTER (WHERE {sql_blank('product_id')}) AS r3,
+         count(*) FILTER (WHERE quantity IS NULL OR quantity <= 0) AS r4,
+         count(*) FILTER (WHERE unit_price IS NULL OR unit_price <= 0) AS r5,
+         count(*) FILTER (WHERE {sql_blank('warehouse_id')}) AS r6
+  FROM order_feed
+), u AS (
+  SELECT 'missing_order_id' AS rule, r1 AS k, n FROM c UNION ALL
+  SELECT 'missing_customer_id', r2, n FROM c UNION ALL
+  SELECT 'missing_product_id', r3, n FROM c UNION ALL
+  SELECT 'bad_quantity', r4, n FROM c UNION ALL
+  SELECT 'bad_unit_price', r5, n FROM c UNION ALL
+  SELECT 'missing_warehouse_id', r6, n FROM c
+)
+SELECT rule, k::BIGINT AS n_rows, ((2 * 10000 * k + greatest(n, 1)) // (2 * greatest(n, 1)))::DOUBLE / 100 AS pct_rows
+FROM u
+"""
+
+ORDER_DUPLICATES_SQL = f"""
+SELECT seq, order_id FROM order_feed
+WHERE {sql_valid()}
+  AND order_id IN (SELECT order_id FROM order_master WHERE status IN ('PROCESSING', 'SHIPPED', 'DELIVERED'))
+"""

@@ -326,6 +326,22 @@ LOOKUP_PRODUCT = "PRD-00-000007"
 LOOKUP_WINDOW = (dt.datetime(2026, 3, 1), dt.datetime(2026, 4, 1))
 
 
+# What the lookups return, stated as plain filters over the stored tables.
+ORDERS_FOR_CUSTOMER_SQL = f"""
+SELECT order_id, status, order_date, total_amount FROM order_master WHERE customer_id = '{LOOKUP_CUSTOMER}'
+"""
+PENDING_ORDERS_LOOKUP_SQL = f"""
+SELECT order_id, product_id, quantity, order_date FROM order_master
+WHERE warehouse_id = '{LOOKUP_WAREHOUSE}' AND status = 'PENDING'
+  AND order_date >= TIMESTAMP '{LOOKUP_WINDOW[0]}' AND order_date < TIMESTAMP '{LOOKUP_WINDOW[1]}'
+"""
+STOCK_FOR_PRODUCT_SQL = f"""
+WITH inv AS ({inventory.REFRESH_INVENTORY_SQL})
+SELECT warehouse_id, quantity_available, quantity_reserved, reorder_threshold FROM inv
+WHERE product_id = '{LOOKUP_PRODUCT}'
+"""
+
+
 def _orders_layout(spark: SparkSession, base_dir: str) -> str:
     path = new_work_dir(spark, "orders-layout")
     layout.write_orders_layout(tables.order_master(spark, base_dir), path)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_set, duck, sf_dir
-from stockflow.operators import inventory, reports
+from stockflow.operators import inventory, orders, reports
 from stockflow.plans import jobs
 from stockflow.sources import tables
 
@@ -26,6 +26,21 @@ ORACLE = {
     "pending_demand": inventory.PENDING_DEMAND_SQL,
     "inventory_health": inventory.INVENTORY_HEALTH_SQL,
     "stock_restock": inventory.STOCK_RESTOCK_SQL,
+    "inventory_lookup": inventory.INVENTORY_LOOKUP_SQL,
+    "stock_sufficient": inventory.STOCK_SUFFICIENT_SQL,
+    "reorder_candidates": inventory.REORDER_CANDIDATES_SQL,
+    "key_constraints": inventory.KEY_CONSTRAINTS_SQL,
+    "order_validate": orders.ORDER_VALIDATE_SQL,
+    "order_reject": orders.ORDER_REJECT_SQL,
+    "order_is_valid": orders.ORDER_IS_VALID_SQL,
+    "order_total": orders.ORDER_TOTAL_SQL,
+    "load_order_feed": orders.LOAD_ORDER_FEED_SQL,
+    "row_constraints": orders.ROW_CONSTRAINTS_SQL,
+    "feed_quality_summary": orders.FEED_QUALITY_SUMMARY_SQL,
+    "order_duplicates": orders.ORDER_DUPLICATES_SQL,
+    "orders_for_customer": jobs.ORDERS_FOR_CUSTOMER_SQL,
+    "pending_orders_lookup": jobs.PENDING_ORDERS_LOOKUP_SQL,
+    "stock_for_product": jobs.STOCK_FOR_PRODUCT_SQL,
 }
 
 
