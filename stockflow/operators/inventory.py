@@ -7,7 +7,8 @@ are compared case- and space-sensitively.  ``effective_available`` is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions import status as S
@@ -67,6 +68,31 @@ FROM (SELECT *, row_number() OVER (PARTITION BY product_id, warehouse_id ORDER B
 """
 
 
+def upsert_inventory_table(spark: SparkSession, loads: DataFrame, table_dir: str) -> DataFrame:
+    """Merge stock loads into the inventory table kept under ``table_dir``.
+
+    Parquet has no MERGE, so every merge writes a new version folder
+    ``v=<n>``: loaded keys are replaced whole, other keys are copied.  Readers
+    take the highest version; an unfinished write leaves no marker and is
+    ignored.
+    """
+    versions = _inventory_versions(spark, table_dir)
+    current = spark.read.parquet(f"{table_dir}/v={versions[-1]}") if versions else None
+    merged = refresh_inventory(loads, current)
+    version = (versions[-1] + 1) if versions else 1
+    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    spark.range(1).write.mode("overwrite").parquet(f"{table_dir}/_committed/v={version}")
+    return spark.read.parquet(f"{table_dir}/v={version}")
+
+
+def _inventory_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    try:
+        marks = spark.read.parquet(f"{table_dir}/_committed")
+    except AnalysisException:
+        return []
+    return sorted(r[0] for r in marks.select("v").distinct().collect())
+
+
 def _valid_orders(feed: DataFrame) -> DataFrame:
     return feed.filter(is_valid_all_rules())
 

@@ -28,28 +28,42 @@ FEED_RUN_ID = "RUN-FEED-0001"
 OUTCOME_COLUMNS = ["seq", "order_id", "status", "result", "remaining_stock", "total_amount"]
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str, order: list | None = None) -> DataFrame:
+    """Write a job's result as a table in a fresh folder and return it read
+    back (in ``order`` when the report has one)."""
+    path = new_work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    out = spark.read.parquet(path)
+    return out.orderBy(*order) if order else out
+
+
 # --------------------------------------------------------------------------
 # Reports over stored orders, errors and runs
 # --------------------------------------------------------------------------
 
 def fulfilment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.fulfilment_rate(tables.order_master(spark, base_dir))
+    return _written(spark, reports.fulfilment_rate(tables.order_master(spark, base_dir)), "fulfilment-rate",
+                    [F.desc("fulfilment_rate_pct"), F.asc_nulls_last("warehouse_id")])
 
 
 def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.daily_revenue_trend(tables.order_master(spark, base_dir))
+    return _written(spark, reports.daily_revenue_trend(tables.order_master(spark, base_dir)), "daily-trend",
+                    ["order_date"])
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.top_products(tables.order_master(spark, base_dir))
+    return _written(spark, reports.top_products(tables.order_master(spark, base_dir)), "top-products",
+                    [F.desc("total_revenue"), F.asc_nulls_last("product_id")])
 
 
 def error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.error_analysis(tables.order_errors(spark, base_dir))
+    return _written(spark, reports.error_analysis(tables.order_errors(spark, base_dir)), "error-analysis",
+                    [F.desc("error_count"), F.asc_nulls_last("error_type")])
 
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.customer_segments(tables.order_master(spark, base_dir))
+    return _written(spark, reports.customer_segments(tables.order_master(spark, base_dir)), "customer-segments",
+                    [F.desc("lifetime_value"), F.asc_nulls_last("customer_id")])
 
 
 def customer_tier(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -85,7 +99,8 @@ def run_audit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def load_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.load_order_feed(tables.order_feed(spark, base_dir), RUN_TS)
+    """Ingest the raw feed and write the ingested orders table."""
+    return _written(spark, orders.load_order_feed(tables.order_feed(spark, base_dir), RUN_TS), "ingested-orders")
 
 
 def order_validate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,7 +108,8 @@ def order_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_reject(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.order_reject(tables.order_feed(spark, base_dir))
+    """Quarantine the rejected orders with their messages."""
+    return _written(spark, orders.order_reject(tables.order_feed(spark, base_dir)), "rejected-orders")
 
 
 def order_is_valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,7 +122,13 @@ def order_total(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def row_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return orders.row_constraints(tables.order_feed(spark, base_dir))
+    """Split the raw feed into clean rows and quarantined rows with the rules
+    they break; returns the violations of the quarantined rows."""
+    folder = new_work_dir(spark, "row-rules")
+    clean, quarantined = orders.split_by_row_rules(tables.order_feed(spark, base_dir))
+    clean.write.mode("overwrite").parquet(f"{folder}/clean")
+    quarantined.write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine").select("seq", "violations")
 
 
 def feed_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -131,7 +153,10 @@ def order_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def refresh_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_inventory(spark, base_dir)
+    """Merge the stock loads into an inventory table (new here, so every
+    loaded key is inserted) and return the table."""
+    return inventory.upsert_inventory_table(spark, tables.stock_loads(spark, base_dir),
+                                            new_work_dir(spark, "inventory"))
 
 
 def inventory_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +176,9 @@ def pending_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inventory_health(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory.inventory_health(current_inventory(spark, base_dir), tables.order_master(spark, base_dir))
+    report = inventory.inventory_health(current_inventory(spark, base_dir), tables.order_master(spark, base_dir))
+    return _written(spark, report, "inventory-health",
+                    [F.asc_nulls_last("effective_available"), "product_id", "warehouse_id"])
 
 
 def stock_restock(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -220,7 +247,12 @@ def stock_health_after_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_route(spark: SparkSession, base_dir: str) -> DataFrame:
-    return audit.batch_route(feed_run(spark, base_dir, ()).outcomes)
+    """Write the successful, failed and skipped lists (one folder per result,
+    rows with their place in the list) and return all three."""
+    run = feed_run(spark, base_dir, ())
+    routed = audit.batch_route(run.outcomes)
+    routed.write.mode("overwrite").partitionBy("result").parquet(f"{run.folder}/lists")
+    return spark.read.parquet(f"{run.folder}/lists").select("seq", "result", "position")
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -103,3 +103,16 @@ def test_publish_and_merge(spark):
     stored_ids = {r["order_id"] for r in stored.select("order_id").collect()}
     incoming = {k for k, v in expected.items() if v["status"] != "DUPLICATE"}
     assert set(ids) == stored_ids | incoming
+
+
+def test_inventory_table_upsert_keeps_unloaded_keys(spark, scratch):
+    schema = ("load_seq long, product_id string, warehouse_id string, quantity_available int, "
+              "quantity_reserved int, reorder_threshold int, loaded_at timestamp_ntz")
+    t = dt.datetime(2025, 1, 1)
+    first = spark.createDataFrame([(1, "A", "W", 5, 0, 9, t), (2, "B", "W", 7, 1, 3, t)], schema)
+    second = spark.createDataFrame([(3, "B", "W", None, 0, 4, t), (4, "C", "W", 2, 0, 1, t)], schema)
+    table = f"{scratch}/inventory"
+    inventory.upsert_inventory_table(spark, first, table)
+    merged = {r["product_id"]: (r["quantity_available"], r["reorder_threshold"])
+              for r in inventory.upsert_inventory_table(spark, second, table).collect()}
+    assert merged == {"A": (5, 9), "B": (None, 4), "C": (2, 1)}
