@@ -57,9 +57,18 @@ def test_refresh_replaces_whole_records(spark):
     assert merged == {"A": 9, "a": 7}
 
 
+LIMITS = {"order_id": 50, "customer_id": 50, "product_id": 50, "warehouse_id": 20}
+
+
+def _breaks_row_rules(r):
+    if any(r[c] is None for c in ("order_id", "customer_id", "product_id", "warehouse_id", "quantity", "unit_price")):
+        return True
+    return r["quantity"] <= 0 or r["unit_price"] <= 0 or any(len(r[c]) > n for c, n in LIMITS.items())
+
+
 def _python_publish(outcomes):
     """Row rules and the one-row-per-id pick, written plainly."""
-    limits = {"order_id": 50, "customer_id": 50, "product_id": 50, "warehouse_id": 20}
+    limits = LIMITS
     clean = []
     for r in outcomes:
         if any(r[c] is None for c in ("order_id", "customer_id", "product_id", "warehouse_id", "quantity",
@@ -95,7 +104,7 @@ def test_publish_and_merge(spark):
         assert (got[oid]["status"], got[oid]["quantity"], got[oid]["total_amount"]) == (
             e["status"], e["quantity"], e["total_amount"])
         assert got[oid]["order_date"] == (e["order_date"] or jobs.RUN_TS)
-    assert quarantined.count() + run.outcomes.count() - quarantined.count() == len(outcomes)
+    assert quarantined.count() == sum(_breaks_row_rules(r) for r in outcomes)
     stored = jobs.tables.order_master(spark, base)
     merged = publish.merge_into_orders(stored, published, jobs.RUN_TS)
     ids = [r["order_id"] for r in merged.select("order_id").collect()]
