@@ -299,14 +299,14 @@ def run_audit_totals(runs: DataFrame) -> DataFrame:
     """Running totals of the stored run audit in (run_timestamp, run_id) order.
 
     Nulls count as zero and counts are taken as stored.  The running sum is
-    computed per day and offset by the totals of earlier days, so no task
+    computed per hour and offset by the totals of earlier hours, so no task
     has to hold the whole audit.
     """
     cols = [("total_input", "cum_input"), ("total_success", "cum_success"),
             ("total_failed", "cum_failed"), ("total_skipped", "cum_skipped")]
     sums = {target: F.coalesce(F.col(source).cast("long"), F.lit(0)) for source, target in cols}
     out = running_totals(runs.select("run_id", "run_timestamp", *[c for c, _ in cols]),
-                         F.to_date("run_timestamp"), ["run_timestamp", "run_id"], sums)
+                         F.date_trunc("hour", "run_timestamp"), ["run_timestamp", "run_id"], sums)
     return out.select("run_id", "run_timestamp", *[t for _, t in cols]).orderBy("run_timestamp", "run_id")
 
 

@@ -132,3 +132,40 @@ def test_health_after_run(run):
             h = "HEALTHY"
         want[(w, h)] += 1
     assert got == dict(want)
+
+
+def test_batch_reports(run):
+    tables, expected, _, by_seq, _ = run
+    batches = sorted({o["batch_no"] for o in by_seq.values()})
+    cum_acc = cum_fail = 0
+    cum_rev = D("0")
+    per_batch = {r["batch_no"]: r for r in audit.reconcile_per_batch(tables.outcomes).collect()}
+    lifetime = {r["batch_no"]: r for r in audit.lifetime_counters(audit.batch_summary(tables.outcomes)).collect()}
+    cum = Counter()
+    for b in batches:
+        rows_b = [(s, e) for s, e in expected.items() if by_seq[s]["batch_no"] == b]
+        cum_acc += sum(e["committed"] for _, e in rows_b)
+        cum_fail += sum(e["result"] == "FAILED" for _, e in rows_b)
+        cum_rev += sum((e["total_amount"] for _, e in rows_b if e["committed"] and e["total_amount"] is not None),
+                       D("0"))
+        shipped = sum((e["total_amount"] for _, e in rows_b if e["status"] == "SHIPPED"), D("0"))
+        r = per_batch[b]
+        assert (r["expected_count"], r["processed_count"], r["failed_count"], r["expected_revenue"],
+                r["actual_revenue"]) == (len(rows_b), cum_acc, cum_fail, shipped, cum_rev)
+        cum.update(e["result"] for _, e in rows_b)
+        l_ = lifetime[b]
+        assert (l_["total_processed"], l_["total_failed"], l_["total_skipped"]) == (
+            cum["SUCCESS"], cum["FAILED"], cum["SKIPPED"])
+    by_bw = defaultdict(Counter)
+    for s, e in expected.items():
+        o = by_seq[s]
+        c = by_bw[(o["batch_no"], o["warehouse_id"])]
+        c["n"] += 1
+        c[e["status"]] += 1
+    got = {(r["batch_no"], r["warehouse_id"]): r for r in audit.batch_warehouse_fulfilment(tables.outcomes).collect()}
+    assert set(got) == set(by_bw)
+    for k, c in by_bw.items():
+        r = got[k]
+        refused = c["INVALID"] + c["NO_INVENTORY_RECORD"] + c["INSUFFICIENT_STOCK"] + c["ERROR"]
+        assert (r["total_orders"], r["shipped"], r["refused"], r["skipped"]) == (
+            c["n"], c["SHIPPED"], refused, c["DUPLICATE"])
