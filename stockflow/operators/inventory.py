@@ -267,3 +267,15 @@ FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >=
 UNION ALL
 SELECT 'inventory_id', inventory_id, count(*)::BIGINT FROM inv GROUP BY inventory_id HAVING count(*) >= 2
 """
+
+
+def inventory_init(stock: DataFrame, run_ts) -> DataFrame:
+    """New stock records from (product_id, warehouse_id, quantity_available,
+    reorder_threshold): nothing reserved yet, stamped with ``run_ts``."""
+    return stock.select(
+        inventory_id(F.col("product_id"), F.col("warehouse_id")).alias("inventory_id"),
+        *STOCK_KEY,
+        F.col("quantity_available").cast("int").alias("quantity_available"),
+        F.lit(0).alias("quantity_reserved"),
+        F.col("reorder_threshold").cast("int").alias("reorder_threshold"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("last_updated"))

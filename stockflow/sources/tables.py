@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow import schemas
 
@@ -45,3 +47,42 @@ def order_errors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def etl_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "etl_runs")
+
+
+# Defaults of the stored tables for columns a writer leaves out.  ``None``
+# stands for the run time.
+DEFAULTS = {
+    "orders": {"status": "PENDING", "order_date": None, "created_at": None, "updated_at": None},
+    "inventory": {"quantity_available": 0, "quantity_reserved": 0, "reorder_threshold": 50, "last_updated": None},
+    "pipeline_runs": {"run_timestamp": None},
+    "order_errors": {"occurred_at": None, "resolved": False},
+}
+
+
+def with_defaults(df: DataFrame, table: str, schema, run_ts) -> DataFrame:
+    """Add the columns of ``schema`` that ``df`` omits: the table's default
+    where it has one (the run time for time columns), null otherwise.
+    Explicit nulls in columns that are present are kept."""
+    out = df
+    for field in schema.fields:
+        if field.name in df.columns:
+            continue
+        default = DEFAULTS.get(table, {}).get(field.name, "__none__")
+        if default == "__none__":
+            value = F.lit(None)
+        elif default is None:
+            value = F.lit(run_ts)
+        else:
+            value = F.lit(default)
+        out = out.withColumn(field.name, value.cast(field.dataType))
+    return out.select(*[f.name for f in schema.fields])
+
+
+def create_if_absent(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Open the Parquet table at ``path``, creating it empty with ``schema``
+    when nothing is there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        return spark.read.schema(schema).parquet(path)

@@ -125,3 +125,21 @@ def test_inventory_table_upsert_keeps_unloaded_keys(spark, scratch):
     merged = {r["product_id"]: (r["quantity_available"], r["reorder_threshold"])
               for r in inventory.upsert_inventory_table(spark, second, table).collect()}
     assert merged == {"A": (5, 9), "B": (None, 4), "C": (2, 1)}
+
+
+def test_defaults_fill_omitted_columns_only(spark, scratch):
+    from stockflow import schemas
+    from stockflow.sources import tables
+
+    t = dt.datetime(2026, 7, 1)
+    given = spark.createDataFrame([("A", "W", None)], "product_id string, warehouse_id string, reorder_threshold int")
+    (row,) = tables.with_defaults(given, "inventory", schemas.INVENTORY, t).collect()
+    assert (row["quantity_available"], row["quantity_reserved"], row["reorder_threshold"], row["last_updated"]) == (
+        0, 0, None, t)
+    assert row["inventory_id"] is None
+    errors = tables.create_if_absent(spark, f"{scratch}/order_errors", schemas.ORDER_ERRORS)
+    assert errors.count() == 0 and errors.columns == [f.name for f in schemas.ORDER_ERRORS.fields]
+    (init,) = inventory.inventory_init(spark.createDataFrame([("P", "W", 5, 2)], "product_id string, "
+                                       "warehouse_id string, quantity_available int, reorder_threshold int"),
+                                       t).collect()
+    assert (init["inventory_id"], init["quantity_reserved"], init["last_updated"]) == ("P_W", 0, t)
