@@ -320,3 +320,21 @@ FROM etl_runs
 WINDOW w AS (ORDER BY run_timestamp, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ORDER BY run_timestamp, run_id
 """
+
+
+def customer_tier_by_month(orders: DataFrame) -> DataFrame:
+    """Each customer's value tier as of the end of every month in which they
+    had fulfilled orders, from running totals of count and value.
+
+    Orders are first summed per (customer, month), so the running window per
+    customer holds one row per active month, even for a very busy customer.
+    """
+    monthly = (orders.filter(F.col("status").isin(S.FULFILLED_STATUSES))
+               .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_v")))
+    upto = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    running = (monthly.withColumn("order_count", F.sum("_n").over(upto).cast("long"))
+               .withColumn("lifetime_value", F.sum("_v").over(upto).cast("decimal(24,2)")))
+    return running.select("customer_id", "month", "order_count", "lifetime_value",
+                          S.customer_tier(F.col("order_count"), F.col("lifetime_value")).alias("customer_tier"))

@@ -477,3 +477,18 @@ def refusal_causes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def unmet_demand_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     run = feed_run(spark, base_dir, ("closing",))
     return audit.unmet_demand_by_key(run.outcomes, run.closing)
+
+
+def customer_tier_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_tier_by_month(tables.order_master(spark, base_dir))
+
+
+STOCK_AFTER_BATCH = 10
+
+
+def stock_after_batch(spark: SparkSession, base_dir: str, batch_no: int = STOCK_AFTER_BATCH) -> DataFrame:
+    """Full stock as it stood after intake batch ``batch_no`` of a batch-by-
+    batch run, rebuilt from the opening stock and the kept changes."""
+    _, state = incremental_outcomes(spark, base_dir)
+    return state.stock_after(batch_no).select("product_id", "warehouse_id", "quantity_available",
+                                              "quantity_reserved", "reorder_threshold")

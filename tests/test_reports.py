@@ -161,3 +161,26 @@ def test_lookups_match_plain_filters(spark):
     want = as_set(inv.filter(F.col("product_id") == "PRD-00-000007")
                   .select("warehouse_id", "quantity_available", "quantity_reserved", "reorder_threshold").collect())
     assert got == want and got
+
+
+def test_customer_tier_by_month_matches_running_totals(spark):
+    base = sf_dir("odd")
+    con = duck(base)
+    rows_ = con.execute("SELECT customer_id, date_trunc('month', order_date)::DATE, total_amount FROM order_master "
+                        "WHERE status IN ('SHIPPED', 'DELIVERED') ORDER BY 1, 2").fetchall()
+    monthly = {}
+    for cid, month, amount in rows_:
+        n, v = monthly.get((cid, month), (0, D("0")))
+        monthly[(cid, month)] = (n + 1, v + amount)
+    want = {}
+    running = {}
+    for (cid, month), (n, v) in sorted(monthly.items()):
+        cn, cv = running.get(cid, (0, D("0")))
+        cn, cv = cn + n, cv + v
+        running[cid] = (cn, cv)
+        tier = ("PLATINUM" if cn >= 10 and cv >= 100000 else "GOLD" if cn >= 5 and cv >= 50000
+                else "SILVER" if cn >= 2 else "BRONZE")
+        want[(cid, month)] = (cn, cv, tier)
+    got = {(r["customer_id"], r["month"]): (r["order_count"], r["lifetime_value"], r["customer_tier"])
+           for r in jobs.customer_tier_by_month(spark, base).collect()}
+    assert got == want
