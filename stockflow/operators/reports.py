@@ -338,3 +338,16 @@ def customer_tier_by_month(orders: DataFrame) -> DataFrame:
                .withColumn("lifetime_value", F.sum("_v").over(upto).cast("decimal(24,2)")))
     return running.select("customer_id", "month", "order_count", "lifetime_value",
                           S.customer_tier(F.col("order_count"), F.col("lifetime_value")).alias("customer_tier"))
+
+
+def tier_migration_by_month(orders: DataFrame) -> DataFrame:
+    """Customers moving between value tiers, per month: for each month and
+    (previous tier, new tier) pair, how many customers changed.  A customer's
+    first month counts as a move from no tier (null)."""
+    tiers = customer_tier_by_month(orders)
+    before = Window.partitionBy("customer_id").orderBy("month")
+    moves = (tiers.withColumn("from_tier", F.lag("customer_tier").over(before))
+             .filter(F.col("from_tier").isNull() | (F.col("from_tier") != F.col("customer_tier"))))
+    return (moves.groupBy("month", "from_tier", F.col("customer_tier").alias("to_tier"))
+            .agg(F.count(F.lit(1)).alias("customers"))
+            .orderBy("month", F.asc_nulls_first("from_tier"), "to_tier"))

@@ -492,3 +492,7 @@ def stock_after_batch(spark: SparkSession, base_dir: str, batch_no: int = STOCK_
     _, state = incremental_outcomes(spark, base_dir)
     return state.stock_after(batch_no).select("product_id", "warehouse_id", "quantity_available",
                                               "quantity_reserved", "reorder_threshold")
+
+
+def tier_migration_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.tier_migration_by_month(tables.order_master(spark, base_dir))

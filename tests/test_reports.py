@@ -184,3 +184,19 @@ def test_customer_tier_by_month_matches_running_totals(spark):
     got = {(r["customer_id"], r["month"]): (r["order_count"], r["lifetime_value"], r["customer_tier"])
            for r in jobs.customer_tier_by_month(spark, base).collect()}
     assert got == want
+
+
+def test_tier_migration_counts_changes(spark):
+    base = sf_dir("odd")
+    tiers = sorted((r["customer_id"], r["month"], r["customer_tier"])
+                   for r in jobs.customer_tier_by_month(spark, base).collect())
+    want = {}
+    previous = {}
+    for cid, month, tier in tiers:
+        before = previous.get(cid)
+        if before != tier:
+            want[(month, before, tier)] = want.get((month, before, tier), 0) + 1
+        previous[cid] = tier
+    got = {(r["month"], r["from_tier"], r["to_tier"]): r["customers"]
+           for r in jobs.tier_migration_by_month(spark, base).collect()}
+    assert got == want
