@@ -46,6 +46,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.functions.validation import is_valid_all_rules, validation_messages
 from stockflow.operators.inventory import inventory_id
@@ -428,7 +429,7 @@ def closing_inventory(inventory: DataFrame, outcomes: DataFrame,
     reserved = (F.when(moved & F.col("quantity_reserved").isNotNull(), F.greatest(F.lit(0), F.col("quantity_reserved")))
                 .otherwise(F.col("quantity_reserved")).cast("int"))
     stamped = F.col("last_updated") if run_ts is None else F.when(
-        moved, F.lit(run_ts).cast("timestamp_ntz")).otherwise(F.col("last_updated"))
+        moved, ntz(run_ts)).otherwise(F.col("last_updated"))
     return joined.select(
         inventory_id(F.col("product_id"), F.col("warehouse_id")).alias("inventory_id"),
         *STOCK_KEY,

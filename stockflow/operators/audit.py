@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.functions.numeric import ratio_pct
 from stockflow.operators.cumulative import running_totals
@@ -24,7 +25,7 @@ ERROR_STATUSES = list(S.ERROR_TYPE_BY_STATUS)
 
 
 def _ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz(value)
 
 
 def _money_sum(cond) -> F.Column:

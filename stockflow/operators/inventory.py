@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.functions.validation import is_valid_all_rules, sql_valid
 from stockflow.schemas import STOCK_KEY
@@ -278,4 +279,4 @@ def inventory_init(stock: DataFrame, run_ts) -> DataFrame:
         F.col("quantity_available").cast("int").alias("quantity_available"),
         F.lit(0).alias("quantity_reserved"),
         F.col("reorder_threshold").cast("int").alias("reorder_threshold"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("last_updated"))
+        ntz(run_ts).alias("last_updated"))

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.functions.numeric import ratio_pct
 from stockflow.functions.validation import (
@@ -48,7 +49,7 @@ def load_order_feed(feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
         "seq", "order_id", "customer_id", "product_id", "warehouse_id", "quantity", "unit_price",
         order_total(F.col("quantity"), F.col("unit_price")).alias("total_amount"),
         F.lit(S.PENDING).alias("status"),
-        F.coalesce(F.col("order_date"), F.lit(run_ts).cast("timestamp_ntz")).alias("order_date"),
+        F.coalesce(F.col("order_date"), ntz(run_ts)).alias("order_date"),
         F.lit(None).cast("timestamp_ntz").alias("processed_at"),
         F.lit(None).cast("string").alias("error_message"),
     )

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.operators.orders import split_by_row_rules
 
@@ -40,7 +41,7 @@ def publish_orders(outcomes: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame,
     published = picked.select(
         "order_id",
         *[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS if c not in ("order_id", "order_date")],
-        F.coalesce(F.col("_row.order_date"), F.lit(run_ts).cast("timestamp_ntz")).alias("order_date"))
+        F.coalesce(F.col("_row.order_date"), ntz(run_ts)).alias("order_date"))
     return published.select(*ORDER_COLUMNS), quarantined
 
 
@@ -52,6 +53,6 @@ def merge_into_orders(stored: DataFrame, published: DataFrame, run_ts: dt.dateti
     stored.  Rows published with status DUPLICATE are never merged.
     """
     incoming = (published.filter(F.col("status") != S.DUPLICATE)
-                .select(*ORDER_COLUMNS, F.lit(run_ts).cast("timestamp_ntz").alias("updated_at")))
+                .select(*ORDER_COLUMNS, ntz(run_ts).alias("updated_at")))
     kept = stored.join(incoming.select("order_id"), "order_id", "left_anti").select(*ORDER_COLUMNS, "updated_at")
     return kept.unionByName(incoming)

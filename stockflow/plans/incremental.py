@@ -33,6 +33,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.operators import allocation, audit
 from stockflow.schemas import STOCK_KEY
@@ -151,7 +152,7 @@ class FulfilmentState:
         if before_commit is not None:
             before_commit()
         marks = self.spark.createDataFrame([(s,) for s in todo], f"{STEP} long")
-        _write_steps(marks.withColumn("committed_at", F.lit(run_ts).cast("timestamp_ntz")), self.path("commits"))
+        _write_steps(marks.withColumn("committed_at", ntz(run_ts)), self.path("commits"))
         self._committed = sorted(set(self.committed_steps()) | set(todo))
 
 
@@ -169,7 +170,7 @@ def step_stock_changes(opening: DataFrame, outcomes: DataFrame, run_ts: dt.datet
             .select(*STOCK_KEY, STEP,
                     (F.col("quantity_available") - F.col("_cum")).cast("int").alias("quantity_available"),
                     F.greatest(F.lit(0), F.col("quantity_reserved")).cast("int").alias("quantity_reserved"),
-                    F.lit(run_ts).cast("timestamp_ntz").alias("last_updated")))
+                    ntz(run_ts).alias("last_updated")))
 
 
 def step_audit(outcomes: DataFrame, run_id: Column, run_ts: dt.datetime, elapsed_ms: int) -> DataFrame:
@@ -184,7 +185,7 @@ def step_audit(outcomes: DataFrame, run_id: Column, run_ts: dt.datetime, elapsed
     everything = Window.partitionBy()
     return counts.select(
         run_id.cast("string").alias("run_id"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_timestamp"),
+        ntz(run_ts).alias("run_timestamp"),
         F.col("_n").cast("int").alias("total_input"),
         "total_success", "total_failed", "total_skipped",
         F.round(F.lit(elapsed_ms) * F.col("_n") / F.sum("_n").over(everything)).cast("int").alias("duration_ms"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
+from stockflow.functions import ntz
 from stockflow.schemas import INVENTORY, ORDER_MASTER
 
 # The stored layout: the order columns plus the month folder column.
@@ -77,8 +78,8 @@ def orders_in_window(spark: SparkSession, path: str, warehouse_id: str, status:
                     & (months >= F.lit(start.strftime("%Y-%m")))
                     & (months <= F.lit(end.strftime("%Y-%m")))
                     & (F.col("warehouse_id") == F.lit(warehouse_id))
-                    & (F.col("order_date") >= F.lit(start).cast("timestamp_ntz"))
-                    & (F.col("order_date") < F.lit(end).cast("timestamp_ntz")))
+                    & (F.col("order_date") >= ntz(start))
+                    & (F.col("order_date") < ntz(end)))
             .select("order_id", "product_id", "quantity", "order_date"))
 
 

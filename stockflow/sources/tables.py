@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions import ntz
 from stockflow import schemas
 
 
@@ -71,7 +72,7 @@ def with_defaults(df: DataFrame, table: str, schema, run_ts) -> DataFrame:
         if default == "__none__":
             value = F.lit(None)
         elif default is None:
-            value = F.lit(run_ts)
+            value = ntz(run_ts)
         else:
             value = F.lit(default)
         out = out.withColumn(field.name, value.cast(field.dataType))
