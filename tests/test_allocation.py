@@ -189,3 +189,24 @@ def test_hot_key_across_many_arrow_batches(spark):
     expected, _, _ = process(model_orders, model_stock)
     _compare(got, expected)
     assert sum(r["status"] == "INSUFFICIENT_STOCK" for r in got) > 50
+
+
+def test_golden_sample_sent_twice(spark, scratch):
+    """The same nine orders arrive again as a second intake batch."""
+    import datetime as dt
+
+    from stockflow.plans.incremental import run_incremental
+
+    schema = ("seq long, batch_no int, order_id string, customer_id string, product_id string, quantity int, "
+              "unit_price decimal(12,2), warehouse_id string")
+    rows_ = [(s, 1, *rest) for s, *rest in GOLDEN_ORDERS] + [(s + 100, 2, *rest) for s, *rest in GOLDEN_ORDERS]
+    feed = spark.createDataFrame(rows_, schema)
+    inv = spark.createDataFrame(GOLDEN_STOCK, STOCK_SCHEMA)
+    state = run_incremental(spark, feed, inv, f"{scratch}/state", run_ts=dt.datetime(2026, 7, 1))
+    outcomes = state.table("outcomes")
+    second = {r["result"]: r["n"] for r in outcomes.filter("batch_no = 2").groupBy("result").count()
+              .withColumnRenamed("count", "n").collect()}
+    assert second == {"FAILED": 3, "SKIPPED": 6}
+    per_batch = {r["batch_no"]: tuple(r)[1:] for r in audit.reconcile_per_batch(outcomes).collect()}
+    assert per_batch[2] == (9, 5, 6, D("0.00"), D("47849.00"))
+    assert per_batch[1] == (9, 5, 3, D("47849.00"), D("47849.00"))
