@@ -210,3 +210,10 @@ def test_golden_sample_sent_twice(spark, scratch):
     per_batch = {r["batch_no"]: tuple(r)[1:] for r in audit.reconcile_per_batch(outcomes).collect()}
     assert per_batch[2] == (9, 5, 6, D("0.00"), D("47849.00"))
     assert per_batch[1] == (9, 5, 3, D("47849.00"), D("47849.00"))
+
+
+def test_joined_key_collision_finds_no_record(spark):
+    """('A_B', 'C') and ('A', 'B_C') join to the same text but are different
+    stock records."""
+    out, _ = _run(spark, [(1, "X", "C", "A", 1, D("1.00"), "B_C")], [("A_B", "C", 10, 0, 5)])
+    assert _statuses(out) == ["NO_INVENTORY_RECORD"]
