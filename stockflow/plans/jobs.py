@@ -42,55 +42,67 @@ def _written(spark: SparkSession, df: DataFrame, name: str, order: list | None =
 # --------------------------------------------------------------------------
 
 def fulfilment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per warehouse: orders by outcome, fulfilled share, failures and revenue of stored orders."""
     return _written(spark, reports.fulfilment_rate(tables.order_master(spark, base_dir)), "fulfilment-rate",
                     [F.desc("fulfilment_rate_pct"), F.asc_nulls_last("warehouse_id")])
 
 
 def daily_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily order volume and revenue of stored orders with a 7-order-day rolling mean."""
     return _written(spark, reports.daily_revenue_trend(tables.order_master(spark, base_dir)), "daily-trend",
                     ["order_date"])
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty products with the most fulfilled revenue, ranked with gaps."""
     return _written(spark, reports.top_products(tables.order_master(spark, base_dir)), "top-products",
                     [F.desc("total_revenue"), F.asc_nulls_last("product_id")])
 
 
 def error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unresolved logged errors per type: count, share and latest occurrence."""
     return _written(spark, reports.error_analysis(tables.order_errors(spark, base_dir)), "error-analysis",
                     [F.desc("error_count"), F.asc_nulls_last("error_type")])
 
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty customers with the highest fulfilled value, with dates and tier."""
     return _written(spark, reports.customer_segments(tables.order_master(spark, base_dir)), "customer-segments",
                     [F.desc("lifetime_value"), F.asc_nulls_last("customer_id")])
 
 
 def customer_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer with fulfilled orders and their value tier."""
     return reports.customer_tier(tables.order_master(spark, base_dir))
 
 
 def customer_tier_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers and their total value per value tier."""
     return reports.customer_tier_counts(tables.order_master(spark, base_dir))
 
 
 def order_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored orders per status exactly as stored."""
     return reports.order_status_counts(tables.order_master(spark, base_dir))
 
 
 def order_is_terminal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored orders flagged when their status is DELIVERED or CANCELLED."""
     return reports.order_is_terminal(tables.order_master(spark, base_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers per warehouse and month."""
     return reports.approx_distinct_customers(tables.order_master(spark, base_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 order value per warehouse."""
     return reports.approx_order_value_quantiles(tables.order_master(spark, base_dir))
 
 
 def run_audit_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals of the stored run audit in run order."""
     return reports.run_audit_totals(tables.etl_runs(spark, base_dir))
 
 
@@ -104,6 +116,7 @@ def load_order_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_validate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every broken validation rule of each raw order, in rule order."""
     return orders.order_validate(tables.order_feed(spark, base_dir))
 
 
@@ -113,10 +126,12 @@ def order_reject(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_is_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five-rule validity flag of each raw order (warehouse not tested)."""
     return orders.order_is_valid(tables.order_feed(spark, base_dir))
 
 
 def order_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw order's total amount."""
     feed = tables.order_feed(spark, base_dir)
     return feed.select("seq", orders.order_total(F.col("quantity"), F.col("unit_price")).alias("total_amount"))
 
@@ -132,18 +147,22 @@ def row_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw orders per broken validation rule, as a data quality report."""
     return orders.feed_quality_summary(tables.order_feed(spark, base_dir))
 
 
 def current_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current stock: the latest load of each exact stock key."""
     return inventory.refresh_inventory(tables.stock_loads(spark, base_dir))
 
 
 def key_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids repeated in the feed and joined stock ids shared by two keys."""
     return orders.key_constraints(tables.order_feed(spark, base_dir), current_inventory(spark, base_dir))
 
 
 def order_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid raw orders whose id the stored orders have already accepted."""
     ledger = orders.accepted_ids(tables.order_master(spark, base_dir))
     return orders.order_duplicates(tables.order_feed(spark, base_dir), ledger)
 
@@ -160,32 +179,39 @@ def refresh_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def inventory_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid raw orders whose exact stock key has no current record."""
     return inventory.inventory_lookup(tables.order_feed(spark, base_dir), current_inventory(spark, base_dir))
 
 
 def stock_sufficient(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid raw orders judged against opening stock, without taking any."""
     return inventory.stock_sufficient(tables.order_feed(spark, base_dir), current_inventory(spark, base_dir))
 
 
 def reorder_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock records at or below their reorder threshold."""
     return inventory.reorder_candidates(current_inventory(spark, base_dir))
 
 
 def pending_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pending stored orders per stock record, zero when none."""
     return inventory.pending_demand(tables.order_master(spark, base_dir), current_inventory(spark, base_dir))
 
 
 def inventory_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stock record's health class with its pending orders; written as a report."""
     report = inventory.inventory_health(current_inventory(spark, base_dir), tables.order_master(spark, base_dir))
     return _written(spark, report, "inventory-health",
                     [F.asc_nulls_last("effective_available"), "product_id", "warehouse_id"])
 
 
 def stock_restock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening stock plus restocked units per key."""
     return inventory.stock_restock(current_inventory(spark, base_dir), tables.stock_moves(spark, base_dir))
 
 
 def stock_fulfil(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock after fulfilment moves applied without checks."""
     return inventory.stock_fulfil(current_inventory(spark, base_dir), tables.stock_moves(spark, base_dir))
 
 
@@ -202,10 +228,12 @@ def feed_run(spark: SparkSession, base_dir: str,
 
 
 def fulfil_order_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final status of every raw order when the whole feed is fulfilled as one batch."""
     return feed_run(spark, base_dir).outcomes.select(*OUTCOME_COLUMNS)
 
 
 def fulfil_against_order_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole-feed run when the stored orders' accepted ids may not ship again."""
     ledger = orders.accepted_ids(tables.order_master(spark, base_dir))
     run = run_batch(spark, tables.order_feed(spark, base_dir), current_inventory(spark, base_dir),
                     new_work_dir(spark, "master-run"), ledger_ids=ledger, run_id=FEED_RUN_ID, run_ts=RUN_TS)
@@ -213,6 +241,7 @@ def fulfil_against_order_master(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def fulfil_resubmitted_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed's second submission after a first run, from that run's stock and ids."""
     first = feed_run(spark, base_dir, ("ledger", "closing"))
     second = run_batch(spark, tables.order_feed(spark, base_dir), first.closing.drop("units_shipped"),
                        new_work_dir(spark, "resubmit-run"), ledger_ids=first.ledger.select("order_id"),
@@ -221,28 +250,34 @@ def fulfil_resubmitted_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_error_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error log rows of the whole-feed run."""
     return feed_run(spark, base_dir, ("errors",)).errors
 
 
 def reconcile_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Input, accepted and failed counts and expected against actual revenue of a run."""
     return audit.reconcile(feed_run(spark, base_dir, ()).outcomes)
 
 
 def reconcile_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The run reconciliation with match rate and revenue difference."""
     return audit.reconcile_match_rate(reconcile_run(spark, base_dir))
 
 
 def closing_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock per key after the whole-feed run."""
     return (feed_run(spark, base_dir, ("closing",)).closing
             .select("product_id", "warehouse_id", "quantity_available", "quantity_reserved",
                     "effective_available", "units_shipped"))
 
 
 def reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reorder alerts raised by the whole-feed run's shipments."""
     return feed_run(spark, base_dir, ("alerts",)).alerts
 
 
 def stock_health_after_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock records per warehouse and health class after the run."""
     return inventory.health_by_warehouse(feed_run(spark, base_dir, ("closing",)).closing)
 
 
@@ -256,26 +291,32 @@ def batch_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_lifecycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's status path during the run as ordered rows."""
     return audit.order_lifecycle(feed_run(spark, base_dir, ()).outcomes)
 
 
 def error_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of the run that hit a data error, and whether their stock was taken."""
     return audit.error_isolation(feed_run(spark, base_dir, ()).outcomes)
 
 
 def ledger_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted orders of the run per status."""
     return audit.ledger_status_counts(feed_run(spark, base_dir, ("ledger",)).ledger)
 
 
 def revenue_by_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value of the run's accepted orders per warehouse."""
     return audit.revenue_by_warehouse(feed_run(spark, base_dir, ("ledger",)).ledger)
 
 
 def batch_fulfilment_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fulfilment-rate report over the run's outcomes."""
     return reports.fulfilment_rate(feed_run(spark, base_dir, ()).outcomes)
 
 
 def run_error_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The error analysis over the run's error log."""
     return reports.error_analysis(feed_run(spark, base_dir, ("errors",)).errors)
 
 
@@ -291,32 +332,38 @@ def incremental_outcomes(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
 
 
 def fulfil_batches_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final status of every raw order when intake batches run one after another."""
     outcomes, _ = incremental_outcomes(spark, base_dir)
     return outcomes.select("seq", "batch_no", "order_id", "status", "result", "remaining_stock", "total_amount")
 
 
 def write_run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One run audit row per intake batch."""
     _, state = incremental_outcomes(spark, base_dir)
     return state.table("audit").select("run_id", "run_timestamp", "total_input", "total_success", "total_failed",
                                        "total_skipped", "duration_ms", "status", "notes")
 
 
 def batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per intake batch: totals by result and success rate."""
     outcomes, _ = incremental_outcomes(spark, base_dir)
     return audit.batch_summary(outcomes)
 
 
 def lifetime_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Processed, failed and skipped totals up to each batch."""
     outcomes, _ = incremental_outcomes(spark, base_dir)
     return audit.lifetime_counters(audit.batch_summary(outcomes))
 
 
 def reconcile_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reconciliation after each batch: its own input against lifetime figures."""
     outcomes, _ = incremental_outcomes(spark, base_dir)
     return audit.reconcile_per_batch(outcomes)
 
 
 def batch_warehouse_fulfilment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fulfilment per intake batch and warehouse."""
     outcomes, _ = incremental_outcomes(spark, base_dir)
     return audit.batch_warehouse_fulfilment(outcomes)
 
@@ -381,15 +428,18 @@ def _orders_layout(spark: SparkSession, base_dir: str) -> str:
 
 
 def orders_for_customer(spark: SparkSession, base_dir: str, customer_id: str = LOOKUP_CUSTOMER) -> DataFrame:
+    """All stored orders of one customer, read from the keyed layout."""
     return layout.orders_for_customer(spark, _orders_layout(spark, base_dir), customer_id)
 
 
 def pending_orders_lookup(spark: SparkSession, base_dir: str, warehouse_id: str = LOOKUP_WAREHOUSE,
                           window: tuple[dt.datetime, dt.datetime] = LOOKUP_WINDOW) -> DataFrame:
+    """Pending stored orders of one warehouse in a date window, from the keyed layout."""
     return layout.orders_in_window(spark, _orders_layout(spark, base_dir), warehouse_id, "PENDING", *window)
 
 
 def stock_for_product(spark: SparkSession, base_dir: str, product_id: str = LOOKUP_PRODUCT) -> DataFrame:
+    """Current stock of one product across warehouses, from the keyed layout."""
     path = new_work_dir(spark, "inventory-layout")
     layout.write_inventory_layout(current_inventory(spark, base_dir), path)
     return layout.stock_for_product(spark, path, product_id)
@@ -400,6 +450,7 @@ def stock_for_product(spark: SparkSession, base_dir: str, product_id: str = LOOK
 # --------------------------------------------------------------------------
 
 def stock_reserve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reservation requests in order per key: granted or not, reserved after."""
     return moves.stock_reserve(tables.stock_moves(spark, base_dir), current_inventory(spark, base_dir))
 
 
@@ -425,26 +476,32 @@ def _order_stream_state(spark: SparkSession, base_dir: str):
 
 
 def fulfil_order_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final status of every order when the feed is consumed as a stream."""
     return _order_stream_state(spark, base_dir).table("outcomes").select(*OUTCOME_COLUMNS)
 
 
 def stream_reorder_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reorder alerts written as the order stream is fulfilled."""
     return _order_stream_state(spark, base_dir).table("alerts").drop("step")
 
 
 def stream_error_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error log rows appended as the order stream is fulfilled."""
     return _order_stream_state(spark, base_dir).table("errors").drop("step")
 
 
 def stream_batch_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-batch summaries and lifetime counters kept by the order stream."""
     return order_stream.batch_summaries(_order_stream_state(spark, base_dir))
 
 
 def stream_shipped_revenue_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipped revenue per order day kept by the order stream."""
     return order_stream.shipped_by_day(_order_stream_state(spark, base_dir))
 
 
 def stream_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Invalid orders quarantined as the stream arrives."""
     work = new_work_dir(spark, "quarantine-stream")
     stream = order_stream.read_order_stream(spark, base_dir, "order_feed.parquet")
     order_stream.start_quarantine_stream(spark, stream, work).awaitTermination()
@@ -452,6 +509,7 @@ def stream_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def stream_stock_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock kept current as movements stream in."""
     inv = current_inventory(spark, base_dir)
     work = new_work_dir(spark, "moves-stream")
     stream = moves_stream.read_moves_stream(spark, base_dir, "stock_moves.parquet")
@@ -471,15 +529,18 @@ def stock_changes_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refusal_causes_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refused orders of the run per warehouse and day, by cause."""
     return audit.refusal_causes_by_day(feed_run(spark, base_dir, ()).outcomes)
 
 
 def unmet_demand_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders refused for lack of stock per key, with the shortfall."""
     run = feed_run(spark, base_dir, ("closing",))
     return audit.unmet_demand_by_key(run.outcomes, run.closing)
 
 
 def customer_tier_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's value tier at the end of every active month."""
     return reports.customer_tier_by_month(tables.order_master(spark, base_dir))
 
 
@@ -495,4 +556,5 @@ def stock_after_batch(spark: SparkSession, base_dir: str, batch_no: int = STOCK_
 
 
 def tier_migration_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers moving between value tiers per month."""
     return reports.tier_migration_by_month(tables.order_master(spark, base_dir))
