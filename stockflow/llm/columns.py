@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +46,36 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hash_filter(hashes: DataFrame, cells: int) -> np.ndarray:
+    """Bits that say which values of the column ``hash`` may occur, modulo ``cells`` (a power of 2 from 32,768).
+
+    Spark puts the bits together in blocks of 4 KB, so the driver gets
+    ``cells / 8`` bytes at most, however many rows there are.
+    """
+    cell = F.pmod("hash", F.lit(cells)) + 1  # the bitmap functions count from 1
+    blocks = hashes.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    out = np.zeros(cells // 8, np.uint8)
+    for row in blocks.collect():
+        out[(row["block"] - 1) * 4096:row["block"] * 4096] = np.frombuffer(row["bits"], np.uint8)
+    return out
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the filter may hold; false is certain."""
+    cell = (hashes.view(np.uint64) & np.uint64(len(bits) * 8 - 1)).astype(np.int64)
+    return (bits[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+
+
+def most_frequent(counts: DataFrame, value: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values and counts ``n`` of at most ``most`` rows: all those above the lowest count that leaves so few."""
+    rows = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
+    least, held = 10_001, 0
+    for row in rows:
+        held += row["count"]
+        if held > most:
+            break
+        least = row["n"]
+    found = counts.where(F.col("n") >= least).select(value, "n").toArrow()
+    return found[value].to_numpy(), found["n"].to_numpy()

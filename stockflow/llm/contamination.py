@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.columns import hash_filter, may_hold
 from stockflow.llm.words import TextSlice, mix, range_hashes, slices
 
 WINDOW = 8
@@ -104,7 +105,7 @@ def _all_windows(texts: DataFrame, key: str, text: str, sizes: list[int], wanted
                 for size in sizes:
                     first, hashes = template_windows(part, size)
                     if wanted is not None:
-                        hit = wanted[(hashes % np.uint64(FILTER_CELLS)).astype(np.int64)]
+                        hit = may_hold(wanted, hashes)
                         first, hashes = first[hit], hashes[hit]
                     row = of_word[first]
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + row)), pa.array(first - part.word_at[row]),
@@ -131,9 +132,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     for part in parts[1:]:
         asked = asked.unionAll(part)
     asked = asked.select(F.col("id").alias("__item"), "hash").distinct()
-    cells = asked.select(F.pmod("hash", F.lit(FILTER_CELLS)).alias("cell")).distinct().toPandas()["cell"]  # at most FILTER_CELLS
-    wanted = np.zeros(FILTER_CELLS, bool)
-    wanted[cells.to_numpy(np.int64)] = True
+    wanted = hash_filter(asked, FILTER_CELLS)
     total = asked.groupBy("__item").agg(F.count("*").alias("__of"))
     found = _all_windows(docs, key, text, sizes, wanted).select("id", "hash").distinct().join(asked, "hash")
     found = found.groupBy("id", "__item").agg(F.count("*").alias("n_windows")).join(total, "__item")

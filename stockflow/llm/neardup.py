@@ -7,8 +7,8 @@ documents must have several in common.
 
 1. Documents with equal sets become one class, classes with equal prefix and size
    one group.  Only groups meet, so thousands of copies cost as much as one.
-2. Each shingle's first group is compared with the others that hold it.  What
-   links here is connected already.
+2. A few groups that hold a shingle, the hubs, are compared with the others that
+   do.  What links here is connected already.
 3. All other pairs of groups that share enough of their prefixes are expanded to
    members, but only members that are not connected yet, and verified.
 
@@ -26,15 +26,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from stockflow.llm.columns import written
+from stockflow.llm.columns import hash_filter, may_hold, most_frequent, written
 from stockflow.llm.words import TextSlice, mix, range_hashes, slices
 
 # Shingles that linked prefixes must share, unless the sets are smaller than that.
 COMMON = 4
-# Shingles in more documents than this come last in the order, the most frequent at the very end.
-FREQUENT_FROM = 8
-# The list of frequent shingles is bounded (8 MB); leaving some out costs time, never links.
-MOST_FREQUENT = 1_000_000
+# The list of frequent shingles is bounded (4 MB); leaving some out costs time, never links.
+MOST_FREQUENT = 1 << 19
+# Cells of the filter for shingles that occur again (4 MB).  A full one costs time, never links.
+AGAIN_CELLS = 1 << 25
+# Documents that each shingle's holders are compared with at first.
+HUBS = 6
 # Cells of the filter for the documents to verify.
 FILTER_CELLS = 1 << 20
 
@@ -57,24 +59,35 @@ def shingles(part: TextSlice, n: int) -> tuple[np.ndarray, np.ndarray]:
     return texts[new], found[new]
 
 
-def _frequent(docs: DataFrame, text: str, n: int, percent: int) -> np.ndarray:
-    """Frequent shingles, rarest first, among those whose hash can put them into a prefix."""
-    early = np.uint64(int(min(1.0, 2.5 * (1 - percent / 100)) * (2 ** 64 - 1)))
+def _early(percent: int) -> np.uint64:
+    """Hashes up to this one are enough to fill the prefixes; only these are counted."""
+    return np.uint64(int(min(1.0, 2.5 * (1 - percent / 100)) * (2 ** 64 - 1)))
+
+
+def _repeated(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
+    """Early shingles that occur in more than one text: ``hash`` and ``n``."""
+    early = _early(percent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [x[x <= early] for x in (shingles(part, n)[1] for part in slices(batch.column(0)))]
             values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["shingle", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
-    counts = docs.select(F.col(text).cast("string").alias("__text")).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") > FREQUENT_FROM).orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).select("shingle").toPandas()
-    return top["shingle"].to_numpy(np.int64)[::-1].view(np.uint64)
+    return docs.select(F.col(text).cast("string").alias("__text")).mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
 
 
 def sign(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
-    """Per document: ``key``, ``size`` and ``print`` of its shingle set, and its ``prefix``."""
-    frequent = _frequent(docs, text, n, percent)
+    """Per document: ``key``, ``size`` and ``print`` of its shingle set, and its ``prefix``.
+
+    The common order has shingles of one text first, then those that occur again,
+    then those that were not counted, and the most frequent at the end.
+    """
+    repeated = written(_repeated(docs, text, n, percent), "repeated-shingles")
+    again, early = hash_filter(repeated, AGAIN_CELLS), _early(percent)
+    values, counts = most_frequent(repeated, "hash", MOST_FREQUENT)
+    by_count = np.lexsort((values, counts))
+    frequent = values[by_count].view(np.uint64)
     by_hash = np.argsort(frequent)
     known = frequent[by_hash]
 
@@ -83,10 +96,11 @@ def sign(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFram
             for part in slices(batch.column(1)):
                 texts, found = shingles(part, n)
                 size = np.bincount(texts, minlength=len(part))
-                place = found >> np.uint64(1)
+                kind = np.where(found > early, 2, may_hold(again, found)).astype(np.uint64)
+                place = found >> np.uint64(2) | kind << np.uint64(62)
                 if len(known):
                     at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                    place = np.where(known[at] == found, by_hash[at].astype(np.uint64) | np.uint64(1 << 63), place)
+                    place = np.where(known[at] == found, by_hash[at].astype(np.uint64) | np.uint64(3 << 62), place)
                 order = np.lexsort((place, texts))
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found), dtype=np.uint64)])
                 begin = np.cumsum(size) - size
@@ -103,19 +117,17 @@ def sign(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFram
 def _verified(docs: DataFrame, pairs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (a, b) of keys whose documents link; their whole sets are compared."""
     wanted = written(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "near-duplicate-candidates")
-    cell = F.pmod(F.xxhash64("id"), F.lit(FILTER_CELLS))
-    hit = np.zeros(FILTER_CELLS, bool)
-    hit[wanted.select(cell.alias("cell")).distinct().toPandas()["cell"].to_numpy(np.int64)] = True  # at most FILTER_CELLS
+    bits = hash_filter(wanted.select(F.xxhash64("id").alias("hash")), FILTER_CELLS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(hit[batch.column(2).to_numpy()]))
+            batch = batch.filter(pa.array(may_hold(bits, batch.column(2).to_numpy())))
             for part in slices(batch.column(1)):
                 texts, found = shingles(part, n)
                 ends = np.searchsorted(texts, np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.view(np.int64)))], ["id", "set"])
 
-    read = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("__text")).withColumn("cell", cell)
+    read = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("__text")).withColumn("hash", F.xxhash64("id"))
     sets = read.mapInArrow(run, docs.select(F.col(key).alias("id")).schema.add("set", ArrayType(LongType())))
     # A key that is there twice with different texts stands for the text with the larger set.
     sets = written(sets.join(wanted, "id", "left_semi").groupBy("id").agg(F.max_by("set", F.size("set")).alias("set")), "near-duplicate-sets")
@@ -160,14 +172,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     members = classes.select("head", "gid", "size")
     groups = classes.groupBy("gid").agg(F.min("head").alias("rep"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix"))
     entries = groups.select("gid", "rep", "size", F.explode("prefix").alias("token"))
-    first = entries.groupBy("token").agg(F.count("*").alias("held"), F.min(F.struct("rep", "size")).alias("first")).where("held > 1")
+    hubs = F.array(*[F.min(F.struct(F.xxhash64("rep", F.lit(i)).alias("order"), "rep", "size")) for i in range(HUBS)])
+    first = entries.groupBy("token").agg(F.count("*").alias("held"), hubs.alias("hubs")).where("held > 1").drop("held")
     shared = written(entries.join(first, "token"), "shared-shingles")
     needed = lambda n, m: F.least(F.lit(COMMON), F.ceil(percent * F.greatest(n, m) / 100))
 
-    stars = shared.where((F.col("rep") != F.col("first.rep")) & _close(F.col("size"), F.col("first.size"), percent))
-    stars = stars.groupBy(F.col("first.rep").alias("a"), F.col("rep").alias("b")).agg(F.count("*").alias("n"), F.min(needed(F.col("size"), F.col("first.size"))).alias("least"))
+    stars = shared.select("rep", "size", F.explode(F.array_distinct("hubs")).alias("hub")).where((F.col("rep") != F.col("hub.rep")) & _close(F.col("size"), F.col("hub.size"), percent))
+    stars = stars.groupBy(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b"), F.col("rep").alias("from")).agg(
+        F.count("*").alias("n"), F.min(needed(F.col("size"), F.col("hub.size"))).alias("least")).where("n >= least").select("a", "b").distinct()
     within = members.join(groups.select("gid", "rep"), "gid").where("head <> rep").select(F.col("rep").alias("a"), F.col("head").alias("b"))
-    links = written(_verified(docs, written(stars.where("n >= least").select("a", "b").union(within), "near-duplicate-pairs"), key, text, n, percent), "links")
+    links = written(_verified(docs, written(stars.union(within), "near-duplicate-pairs"), key, text, n, percent), "links")
     connected = components(links)
 
     placed = written(members.join(connected, F.col("head") == F.col("id"), "left").select("head", "gid", "size", F.coalesce("component", "head").alias("component")), "connected-classes")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.columns import hash_filter, may_hold
 from stockflow.llm.words import TextSlice, range_hashes, slices
 
 LENGTH = 35
@@ -63,7 +64,7 @@ def _counts(docs: DataFrame, length: int, repeated: np.ndarray | None) -> DataFr
             found = [np.zeros(0, np.uint64)]
             for part in slices(batch.column(0)):
                 first, lead, places = anchors(part, length)
-                found.append(places if repeated is None else _hashes(part, first[_hit(repeated, lead)], length))
+                found.append(places if repeated is None else _hashes(part, first[may_hold(repeated, lead)], length))
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["hash", "n"])
 
@@ -74,23 +75,15 @@ def _hashes(part: TextSlice, first: np.ndarray, length: int) -> np.ndarray:
     return range_hashes(part.hashes(), first, first + length)
 
 
-def _hit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cell = (hashes % np.uint64(FILTER_CELLS)).astype(np.int64)
-    return (bits[cell >> 3] >> (cell & 7)) & 1 == 1
-
-
 def repeated_windows(docs: DataFrame, length: int) -> DataFrame:
     """``row`` and first word ``at`` of every repeated window of ``docs`` (row, __text)."""
-    cells = _counts(docs, length, None).select(F.pmod("hash", F.lit(FILTER_CELLS)).cast("int").alias("cell")).distinct().toPandas()["cell"]
-    flags = np.zeros(FILTER_CELLS, np.uint8)
-    flags[cells.to_numpy(np.int64)] = 1
-    bits = np.packbits(flags, bitorder="little")
+    bits = hash_filter(_counts(docs, length, None), FILTER_CELLS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
                 first, lead, _ = anchors(part, length)
-                first = first[_hit(bits, lead)]
+                first = first[may_hold(bits, lead)]
                 text = np.searchsorted(part.word_at, first, "right") - 1
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + text)), pa.array((first - part.word_at[text]).astype(np.int32)),
                                                   pa.array(_hashes(part, first, length).view(np.int64))], ["row", "at", "hash"])

@@ -23,11 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.columns import id_bucket, written
+from stockflow.llm.columns import id_bucket, most_frequent, written
 from stockflow.llm.words import TextSlice, mix, slices
 
-MOST_WORDS = 1 << 20
-MOST_PAIRS = 1 << 21
+MOST_WORDS = 1 << 18
+MOST_PAIRS = 1 << 20
 LEAST_PAIR = 2
 BUCKETS = 16
 STEPS = 8  # quantisation of logarithms in the histogram that sets the weights, per factor of 2
@@ -42,7 +42,7 @@ class Counts:
     share: np.ndarray
     total: int = 0
     distinct: int = 0
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
+    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     pair_count: np.ndarray = field(default_factory=lambda: np.zeros(0))
     after: np.ndarray = field(default_factory=lambda: np.zeros(0))
     weights: np.ndarray = field(default_factory=lambda: np.full((BUCKETS, 3), 1 / 3))
@@ -59,9 +59,10 @@ class Counts:
         before[np.concatenate([[0], ends[:-1] + 1])] = n + 2
         return np.repeat(np.arange(len(part)), part.n_words() + 1), before, now, hashes, token
 
-    def pair_hashes(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    def pair_keys(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """The class before in the upper 20 bits, a hash of the class now below: pairs after one word sort together."""
         names = np.concatenate([self.words, np.arange(1, 4, dtype=np.uint64)])
-        return mix(names[before] * np.uint64(3) + names[now])
+        return before << 43 | (mix(names[now]) >> np.uint64(21)).astype(np.int64)
 
     def bucket(self, before: np.ndarray) -> np.ndarray:
         return np.minimum(np.log2(self.after[before] + 1).astype(np.int64), BUCKETS - 1)
@@ -104,23 +105,23 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_pairs(docs: DataFrame, known: Counts) -> DataFrame:
-    """``pair`` (hash), ``before`` (class) and ``n`` over folds 2 and up; pairs seen once are left out."""
+    """``pair`` (key) and ``n`` over folds 2 and up; pairs seen once are left out."""
     def make(batch, part):
         text, before, now, _, _ = known.read(part)
-        counted = (_fold(batch, part) > 1)[text]
-        before, pair = before[counted], known.pair_hashes(before, now)[counted]
-        values, first, n = np.unique(pair, return_index=True, return_counts=True)
-        return values.view(np.int64), before[first].astype(np.int32), n
+        pairs, n = np.unique(known.pair_keys(before, now)[(_fold(batch, part) > 1)[text]], return_counts=True)
+        return pairs, n.astype(np.int32)
 
-    pairs = _map(docs, "pair long, before int, n long", make).groupBy("pair").agg(F.first("before").alias("before"), F.sum("n").alias("n"))
-    return pairs.where(F.col("n") >= LEAST_PAIR)
+    return _map(docs, "pair long, n int", make).groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
 
 
 def open_tokens(docs: DataFrame, known: Counts) -> DataFrame:
     """Tokens of ``docs``, counted by what their probability needs: pair, times seen before, share, bucket."""
     def make(batch, part):
         _, before, now, _, _ = known.read(part)
-        return known.pair_hashes(before, now).view(np.int64), known.after[before], known.share[now], known.bucket(before)
+        pair = known.pair_keys(before, now)
+        order = np.argsort(pair)
+        before, now = before[order], now[order]
+        return pair[order], known.after[before], known.share[now], known.bucket(before)
 
     return _map(docs, "pair long, after double, share double, bucket long", make)
 
@@ -135,7 +136,7 @@ def learn_weights(docs: DataFrame, known: Counts, pairs: DataFrame, rounds: int
         return F.when(value > 0, F.greatest(F.round(F.log2(value) * STEPS), F.lit(-40.0 * STEPS))).cast("int")
 
     seen = open_tokens(docs, known).join(pairs.select("pair", "n"), "pair", "left")
-    table = seen.groupBy("bucket", step(F.coalesce(F.col("n") / F.col("after"), F.lit(0.0))).alias("pair"), step(F.col("share")).alias("one")).count().toPandas()
+    table = seen.groupBy("bucket", step(F.coalesce(F.col("n") / F.col("after"), F.lit(0.0))).alias("pair"), step(F.col("share")).alias("one")).count().toArrow().to_pandas()
     odds = np.column_stack([np.exp2(table[c].astype(float) / STEPS).fillna(0) for c in ("pair", "one")] + [np.full(len(table), 1 / (len(known.words) + 3))])
     bucket, n = table["bucket"].to_numpy(np.int64), table["count"].to_numpy(float)
     weights = np.full((BUCKETS, 3), 1 / 3)
@@ -152,20 +153,19 @@ def learn(docs: DataFrame, words: DataFrame) -> tuple[Counts, DataFrame]:
     """The model from ``docs`` (id, fold, text): what tasks know, and the table of all pairs."""
     sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = docs.where("fold > 0").count()
-    top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(MOST_WORDS).toPandas()
-    hashes, count = top["word"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    values, count = most_frequent(words.where("n > 1"), "word", MOST_WORDS)
+    hashes = values.view(np.uint64)
     order = np.argsort(hashes)
     rare, total = sums[0] - int(count.sum()), sums[0] + texts
     known = Counts(hashes[order], count[order], np.concatenate([count[order], [rare, texts, 0]]) / max(total, 1), total, sums[1] + (texts > 0))
     known.after = np.zeros(len(hashes) + 3)
     pairs = written(count_pairs(docs, known), "word-pairs")
-    after = pairs.groupBy("before").agg(F.sum("n").alias("n")).toPandas()  # at most MOST_WORDS + 3 rows
-    known.after[after["before"].to_numpy(np.int64)] = after["n"]
+    after = pairs.groupBy(F.shiftright("pair", 43).alias("before")).agg(F.sum("n").alias("n")).toArrow()  # at most MOST_WORDS + 3 rows
+    known.after[after["before"].to_numpy().astype(np.int64)] = after["n"].to_numpy()
     known.weights = learn_weights(docs.where("fold = 1"), known, pairs)
-    head = pairs.orderBy(F.desc("n"), "pair").limit(MOST_PAIRS).select("pair", "n").toPandas()
-    hashes = head["pair"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    known.pairs, known.pair_count = hashes[order], head["n"].to_numpy(float)[order]
+    keys, n = most_frequent(pairs, "pair", MOST_PAIRS)
+    order = np.argsort(keys)
+    known.pairs, known.pair_count = keys[order], n[order].astype(np.float32)
     return known, pairs
 
 
@@ -178,7 +178,7 @@ def score(docs: DataFrame, known: Counts, pairs: DataFrame, words: DataFrame) ->
     def settled(batch, part):
         """Per text, the sums over tokens that the known lists settle."""
         text, before, now, _, _ = known.read(part)
-        at, n, size = _find(known.pairs, known.pair_hashes(before, now)), len(known.words), len(part)
+        at, n, size = _find(known.pairs, known.pair_keys(before, now)), len(known.words), len(part)
         weight, plain = known.weights[known.bucket(before)], now != n
         odds = weight[:, 0] * np.where(at >= 0, known.pair_count[at] if len(known.pairs) else 0, 0) / np.maximum(known.after[before], 1)
         odds += weight[:, 1] * known.share[now] + weight[:, 2] / (n + 3)
@@ -192,12 +192,13 @@ def score(docs: DataFrame, known: Counts, pairs: DataFrame, words: DataFrame) ->
     def unsettled(batch, part):
         """Tokens whose pair only the full table knows, with what else their probability needs."""
         text, before, now, _, _ = known.read(part)
-        pair = known.pair_hashes(before, now)
+        pair = known.pair_keys(before, now)
         left = np.flatnonzero((_find(known.pairs, pair) < 0) & (known.after[before] > 0))
+        left = left[np.argsort(pair[left])]  # equal and similar keys side by side compress well
         weight = known.weights[known.bucket(before[left])]
         rest = weight[:, 1] * known.share[now[left]] + weight[:, 2] / (len(known.words) + 3)
         ids = batch.column("id").take(pa.array(part.first + text[left]))
-        return ids, pair[left].view(np.int64), (weight[:, 0] / known.after[before[left]]).astype(np.float32), rest.astype(np.float32)
+        return ids, pair[left], (weight[:, 0] / known.after[before[left]]).astype(np.float32), rest.astype(np.float32)
 
     def unlisted(batch, part):
         """Words outside the list."""
