@@ -37,6 +37,7 @@ affects the other, so no single partitioning covers both.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import logging
 import time
 import uuid
@@ -54,11 +55,6 @@ from stockflow.operators.orders import order_total
 from stockflow.schemas import STOCK_KEY
 from stockflow.session import new_work_dir, remove_own_folder
 
-# Safety bound on settling rounds.  Each round fixes at least the earliest
-# wrong duplicate flag, so the exact bound is the number of repeated-id rows;
-# reaching this limit raises instead of returning an unsettled answer.
-MAX_ROUNDS = 100_000
-
 log = logging.getLogger(__name__)
 
 _FOLD_OUT = [
@@ -152,10 +148,20 @@ def _order(order_cols: tuple[str, ...]) -> F.Column:
     return F.struct(*[F.col(c) for c in order_cols], F.col("seq"))
 
 
+def together_by_key(rows: DataFrame) -> DataFrame:
+    """Bring all rows of a stock key into one partition.
+
+    Partitioning by a hash of the key, not by the key itself, keeps this
+    exchange apart from that of a join on the key.  Spark would otherwise drop
+    it after such a join, and could then split a hot key over several tasks.
+    """
+    return rows.repartition(F.xxhash64(*STOCK_KEY))
+
+
 def fold_stock(rows: DataFrame, order_cols: tuple[str, ...] = ()) -> DataFrame:
     """Run the allocation fold over ``rows`` (one partition pass per key)."""
     out_schema = T.StructType(list(rows.schema.fields) + _FOLD_OUT)
-    return (rows.repartition(*STOCK_KEY)
+    return (together_by_key(rows)
             .sortWithinPartitions(*STOCK_KEY, *order_cols, "seq")
             .mapInArrow(_stock_fold(), out_schema))
 
@@ -248,7 +254,7 @@ class _Layers:
                 .drop("_layer", "_latest"))
 
 
-def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str, max_rounds: int,
+def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
             cached: list[DataFrame], order_cols: tuple[str, ...]) -> DataFrame:
     """Fold and re-flag until the duplicate flags are stable.
 
@@ -270,7 +276,8 @@ def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str, max_rounds
     layers = _Layers(_materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti"), order_cols),
                                   f"{work_dir}/folded-0"))
     log.info("first fold written in %.2f s", time.monotonic() - started)
-    for round_no in range(1, max_rounds + 1):
+    # Each round mends at least the earliest wrong flag, so this ends.
+    for round_no in itertools.count(1):
         accepted_repeats = layers.current(F.col("accepted") & F.col("_repeated"))
         new_flags = _duplicate_flags(contested, accepted_repeats, order_cols).persist()
         cached.append(new_flags)
@@ -287,7 +294,6 @@ def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str, max_rounds
         layers.add(round_no, dirty, _materialize(fold_stock(refold, order_cols), f"{work_dir}/folded-{round_no}"))
         log.info("round %d: refolded changed keys after %.2f s", round_no, time.monotonic() - started)
         flags = new_flags
-    raise RuntimeError(f"allocation did not settle within {max_rounds} rounds")
 
 
 def _null_stock_column() -> F.Column:
@@ -298,7 +304,7 @@ def _null_stock_column() -> F.Column:
 
 def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None = None,
                    work_dir: str | None = None, output: str | None = None, partition_by: str | None = None,
-                   order_cols: tuple[str, ...] = (), max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                   order_cols: tuple[str, ...] = ()) -> DataFrame:
     """Fulfil one batch of raw orders against opening stock and a ledger.
 
     ``feed`` has the raw order columns and a unique ``seq``; ``inventory``
@@ -334,7 +340,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
                              "_repeated")
     contested = eligible.filter(F.col("_contested")).select("seq", *order_cols, "order_id", *STOCK_KEY)
     started = time.monotonic()
-    folded = _settle(narrow, contested, rounds_dir, max_rounds, cached, order_cols)
+    folded = _settle(narrow, contested, rounds_dir, cached, order_cols)
     log.info("allocation settled in %.2f s", time.monotonic() - started)
 
     # Final duplicate status of the rows that never entered the fold.

@@ -48,11 +48,17 @@ def publish_orders(outcomes: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame,
 def merge_into_orders(stored: DataFrame, published: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The stored orders table after upserting ``published`` by order_id.
 
-    A published row replaces the stored row with its id entirely and gets
-    ``updated_at = run_ts``; new ids are inserted; untouched rows stay as
-    stored.  Rows published with status DUPLICATE are never merged.
+    A published row replaces the stored row with its id and gets ``updated_at =
+    run_ts``, but the order keeps the time it was created; new ids are inserted.
+    Untouched rows stay as stored, in every column.  Rows published with status
+    DUPLICATE are never merged.
     """
     incoming = (published.filter(F.col("status") != S.DUPLICATE)
-                .select(*ORDER_COLUMNS, ntz(run_ts).alias("updated_at")))
-    kept = stored.join(incoming.select("order_id"), "order_id", "left_anti").select(*ORDER_COLUMNS, "updated_at")
-    return kept.unionByName(incoming)
+                .select(*ORDER_COLUMNS, ntz(run_ts).alias("updated_at"),
+                        F.when(F.col("status") == S.SHIPPED, ntz(run_ts)).alias("processed_at")))
+    kept = stored.join(incoming.select("order_id"), "order_id", "left_anti").select(*stored.columns)
+    if "created_at" in stored.columns:
+        created = stored.select("order_id", "created_at")
+        incoming = incoming.join(created, "order_id", "left").withColumn("created_at", F.coalesce("created_at", "updated_at"))
+    incoming = incoming.select(*[c for c in incoming.columns if c in stored.columns])
+    return kept.unionByName(incoming, allowMissingColumns=True)

@@ -71,7 +71,7 @@ class FulfilmentState:
         """
         if self._committed is None:
             try:
-                marks = self.spark.read.parquet(self.path("commits"))
+                marks = self.spark.read.parquet(f"{self.path('commits')}/*")
                 self._committed = sorted(r[0] for r in marks.select(STEP).distinct().collect())
             except AnalysisException:
                 self._committed = []
@@ -82,7 +82,17 @@ class FulfilmentState:
         steps = self.committed_steps()
         if not steps:
             raise ValueError("no committed steps yet")
-        return self.spark.read.parquet(self.path(name)).filter(F.col(STEP).isin(steps))
+        # A table that got no rows yet has no files to take a schema from.
+        schema = self.spark.read.parquet(f"{self.path('schemas')}/{name}").schema
+        return self.spark.read.schema(schema).parquet(self.path(name)).filter(F.col(STEP).isin(steps))
+
+    def write(self, name: str, df: DataFrame) -> None:
+        """Write the steps of ``df`` to table ``name``, and its schema beside it."""
+        self._note_schema(name, df)
+        _write_steps(df, self.path(name))
+
+    def _note_schema(self, name: str, df: DataFrame) -> None:
+        self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{self.path('schemas')}/{name}")
 
     def latest_stock(self) -> DataFrame:
         """Stock after the last committed step (opening stock if none)."""
@@ -136,23 +146,25 @@ class FulfilmentState:
                                   output=self.path("outcomes"), partition_by=STEP,
                                   order_cols=(STEP,) if len(todo) > 1 else ())
         outcomes = self.spark.read.parquet(self.path("outcomes")).filter(F.col(STEP).isin(todo))
+        self._note_schema("outcomes", outcomes)
         if "ledger" in self.tables:
-            _write_steps(allocation.ledger_of(outcomes), self.path("ledger"))
+            self.write("ledger", allocation.ledger_of(outcomes))
         if "alerts" in self.tables:
-            _write_steps(allocation.reorder_alerts(outcomes, keep=(STEP,)), self.path("alerts"))
+            self.write("alerts", allocation.reorder_alerts(outcomes, keep=(STEP,)))
         if "errors" in self.tables:
-            _write_steps(audit.error_log(outcomes, error_run_id or "", run_ts, keep=(STEP,)), self.path("errors"))
+            self.write("errors", audit.error_log(outcomes, error_run_id or "", run_ts, keep=(STEP,)))
         changes = step_stock_changes(opening, outcomes, run_ts)
-        _write_steps(changes, self.path("stock_changes"))
+        self.write("stock_changes", changes)
         closing = allocation.closing_inventory(opening, outcomes, run_ts).withColumn(STEP, F.lit(todo[-1]).cast("long"))
-        _write_steps(closing, self.path("closing"))
+        self.write("closing", closing)
         if "audit" in self.tables:
             elapsed_ms = int((time.monotonic() - started) * 1000)
-            _write_steps(step_audit(outcomes, run_id, run_ts, elapsed_ms), self.path("audit"))
+            self.write("audit", step_audit(outcomes, run_id, run_ts, elapsed_ms))
         if before_commit is not None:
             before_commit()
-        marks = self.spark.createDataFrame([(s,) for s in todo], f"{STEP} long")
-        _write_steps(marks.withColumn("committed_at", ntz(run_ts)), self.path("commits"))
+        # One file names all steps of the pass, so that they commit together or not at all.
+        marks = self.spark.createDataFrame([(s,) for s in todo], f"{STEP} long").coalesce(1)
+        marks.withColumn("committed_at", ntz(run_ts)).write.mode("overwrite").parquet(f"{self.path('commits')}/from-{todo[0]}")
         self._committed = sorted(set(self.committed_steps()) | set(todo))
 
 

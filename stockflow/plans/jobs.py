@@ -392,7 +392,7 @@ def merge_orders_into_master(spark: SparkSession, base_dir: str) -> DataFrame:
     published, quarantined = publish.publish_orders(run.outcomes, RUN_TS)
     quarantined.write.mode("overwrite").parquet(f"{folder}/orders_quarantine")
     publish.merge_into_orders(stored, published, RUN_TS).write.mode("overwrite").parquet(f"{folder}/order_master")
-    return spark.read.parquet(f"{folder}/order_master")
+    return spark.read.parquet(f"{folder}/order_master").select(*publish.ORDER_COLUMNS, "updated_at")
 
 
 # --------------------------------------------------------------------------

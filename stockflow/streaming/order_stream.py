@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.numeric import ratio_pct
 from stockflow.operators import audit
-from stockflow.plans.incremental import STEP, FulfilmentState, _write_steps
+from stockflow.plans.incremental import STEP, FulfilmentState
 from stockflow.schemas import ORDER_FEED
 
 
@@ -55,9 +55,9 @@ def _step_summaries(state: FulfilmentState, epoch: int) -> None:
         F.count_if(result == "SUCCESS").cast("long").alias("success"),
         F.count_if(result == "FAILED").cast("long").alias("failed"),
         F.count_if(result == "SKIPPED").cast("long").alias("skipped"))
-    _write_steps(counts.withColumn(STEP, F.lit(epoch).cast("long")), state.path("batch_counts"))
+    state.write("batch_counts", counts.withColumn(STEP, F.lit(epoch).cast("long")))
     by_day = audit.shipped_revenue_by_day(outcomes).withColumn(STEP, F.lit(epoch).cast("long"))
-    _write_steps(by_day, state.path("shipped_by_day"))
+    state.write("shipped_by_day", by_day)
 
 
 def start_fulfilment_stream(spark: SparkSession, stream: DataFrame, inventory: DataFrame, state_dir: str, *,
