@@ -25,6 +25,7 @@ como con del el las los no para por se su y
 """.split()
 
 SPACE = r"[\x20\x09-\x0D]+"
+COUNTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "common"]
 LEAST_WORDS = 50
 LEAST_WORDS_COMPARED = 80
 CHARACTER_LIMIT = 0.25
@@ -41,9 +42,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Null counts as empty.  ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines`` and ``n_repeat_words`` serve the base rules; ``characters``
-    and ``common`` are the histograms.
+    and ``common`` are the histograms.  Columns with these names are replaced.
     """
-    kept = [c for c in docs.columns if c != text]
+    kept = [c for c in docs.columns if c not in (text, *COUNTED)]
     whole = F.col("__text")
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(*kept, F.coalesce(F.col(text).cast("string"), F.lit("")).alias("__text"))

@@ -27,7 +27,7 @@ from stockflow.llm.columns import id_bucket, most_frequent, written
 from stockflow.llm.words import TextSlice, mix, slices
 
 MOST_WORDS = 1 << 18
-MOST_PAIRS = 1 << 20
+MOST_PAIRS = 1 << 21
 LEAST_PAIR = 2
 BUCKETS = 16
 STEPS = 8  # quantisation of logarithms in the histogram that sets the weights, per factor of 2
@@ -80,7 +80,7 @@ def _map(docs: DataFrame, schema: str, make) -> DataFrame:
     """Rows that ``make(batch, part)`` gives for each slice of ``docs`` (id, fold, text), as arrays."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text"), 1 << 22):
+            for part in slices(batch.column("text"), 1 << 21):
                 yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in make(batch, part)], names)
 
     names = [x.split()[0] for x in schema.split(", ")]
@@ -121,9 +121,9 @@ def open_tokens(docs: DataFrame, known: Counts) -> DataFrame:
         pair = known.pair_keys(before, now)
         order = np.argsort(pair)
         before, now = before[order], now[order]
-        return pair[order], known.after[before], known.share[now], known.bucket(before)
+        return pair[order], known.after[before].astype(np.float32), known.share[now].astype(np.float32), known.bucket(before).astype(np.int32)
 
-    return _map(docs, "pair long, after double, share double, bucket long", make)
+    return _map(docs, "pair long, after float, share float, bucket int", make)
 
 
 def learn_weights(docs: DataFrame, known: Counts, pairs: DataFrame, rounds: int = 50) -> np.ndarray:
