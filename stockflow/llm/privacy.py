@@ -99,7 +99,8 @@ def _terms(text: Column) -> Column:
 def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
     """``term`` and ``n``: in how many different neighbourhoods it stands beside the entity it meets most.
 
-    A neighbourhood is four words on each side.  Terms below ``least_contexts`` are left out.
+    A neighbourhood is four words on each side.  Terms below ``least_contexts``
+    are left out, as are those that stand beside many entities and so single out none.
     """
     near = found.where(F.size("spans") > 0).select(F.col(text).alias("t"), F.explode("spans").alias("s"))
     before = F.substring("t", F.greatest(F.col("s.start") - 200, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(200)))
@@ -107,7 +108,8 @@ def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEA
     right = F.slice(F.split(F.btrim(F.substring("t", F.col("s.end") + 1, F.lit(200))), _SPACE), 1, NEIGHBOURS)
     near = near.select(F.col("s.value").alias("entity"), F.array_join(F.concat(left, right), " ").alias("words")).distinct()
     beside = near.select("entity", F.explode(_terms(F.col("words"))).alias("term")).groupBy("term", "entity").agg(F.count("*").alias("n"))
-    return beside.where(F.col("n") >= least_contexts).groupBy("term").agg(F.max("n").alias("n"))
+    best = beside.groupBy("term").agg(F.max("n").alias("n"), F.sum("n").alias("all"))
+    return best.where((F.col("n") >= least_contexts) & (F.col("n") >= GENERALISE_FROM * F.col("all"))).select("term", "n")
 
 
 def disclosures(found: DataFrame, key: str = "doc_id", text: str = "text", least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
