@@ -118,8 +118,10 @@ def disclosures(found: DataFrame, key: str = "doc_id", text: str = "text", least
     Disclosure is the share of the term's texts, in the whole corpus, that show
     it beside the entity: the probability of the entity given the term.
     """
+    # As stored tables, both have a known size, so Spark need not shuffle all words to join a few terms.
+    beside = written(terms_beside(found, text, least_contexts), "revealing-terms")
     texts = found.select(key, F.explode(_terms(F.col(text))).alias("term"))
-    places = written(texts.join(terms_beside(found, text, least_contexts), "term"), "term-places")
+    places = written(texts.join(beside, "term"), "term-places")
     total = places.groupBy("term").agg(F.least(F.first("n") / F.count("*"), F.lit(1.0)).alias("disclosure"))
     return places.select(key, "term").join(total, "term")
 
@@ -166,7 +168,7 @@ def redact(found: DataFrame, text: str = "text") -> DataFrame:
 def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all spans of personal data, those of revealing terms included."""
     found = written(find_patterns(docs, text), "personal-data")
-    return add_terms(found, disclosures(found, key, text), key, text)
+    return add_terms(found, written(disclosures(found, key, text), "disclosures"), key, text)
 
 
 def document_privacy(spark, base_dir: str) -> DataFrame:
