@@ -27,8 +27,8 @@ from stockflow.llm.words import TextSlice, range_hashes, slices
 
 LENGTH = 35
 ANCHOR = 20
-# Cells of the filter for repeated anchors.  When a corpus fills it, more windows are counted; results stay the same.
-FILTER_CELLS = 1 << 24
+# Cells of the filter for repeated anchors (8 MB).  When a corpus fills it, more windows are counted; results stay the same.
+FILTER_CELLS = 1 << 26
 
 
 def _slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
