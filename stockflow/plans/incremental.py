@@ -9,7 +9,7 @@ partitioned by ``step`` (an intake batch number or a stream epoch):
     <state>/alerts/step=<n>, <state>/errors/step=<n>
     <state>/audit/step=<n>           one run audit row per step
     <state>/closing/step=<n>         full stock snapshot after the last step of a run
-    <state>/commits/step=<n>         marker rows, written last
+    <state>/commits/from-<n>         marker rows of a run that began at step n, written last
 
 A run takes every pending step at once.  It opens the closing stock of the
 last committed step (or the opening inventory) and the ledger of all
