@@ -81,7 +81,8 @@ def sign(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFram
     """Per document: ``key``, ``size`` and ``print`` of its shingle set, and its ``prefix``.
 
     The common order has shingles of one text first, then those that occur again,
-    then those that were not counted, and the most frequent at the end.
+    then those that were not counted, and the most frequent at the end.  Shingles
+    of one text take up room in the prefix but are left out: nothing shares them.
     """
     repeated = written(_repeated(docs, text, n, percent), "repeated-shingles")
     again, early = hash_filter(repeated, AGAIN_CELLS), _early(percent)
@@ -106,6 +107,8 @@ def sign(docs: DataFrame, key: str, text: str, n: int, percent: int) -> DataFram
                 begin = np.cumsum(size) - size
                 length = np.minimum(size, size - -(-percent * size // 100) + COMMON)
                 kept = np.arange(len(found)) - np.repeat(begin, size) < np.repeat(length, size)
+                kept &= place[order] >> np.uint64(62) > 0
+                length = np.bincount(texts[kept], minlength=len(part))
                 prefix = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(found[order][kept].view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(part.first, len(part)), pa.array(size), pa.array((sums[begin + size] - sums[begin]).view(np.int64)), prefix],
                                                  [key, "size", "print", "prefix"])
@@ -169,13 +172,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     signed = written(sign(docs, key, text, n, percent), "shingle-prefixes")
     classes = signed.where("size > 0").groupBy("size", "print").agg(F.min(key).alias("head"), F.any_value("prefix").alias("prefix"))
     classes = written(classes.select("size", "print", "head", F.xxhash64("size", "prefix").alias("gid"), "prefix"), "shingle-classes")
-    members = classes.select("head", "gid", "size")
-    groups = classes.groupBy("gid").agg(F.min("head").alias("rep"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix"))
+    needed = lambda n, m: F.least(F.lit(COMMON), F.ceil(percent * F.greatest(n, m) / 100))
+    # A prefix with fewer shingles than linked ones share has no partner.
+    able = classes.where(F.size("prefix") >= needed(F.col("size"), F.col("size")))
+    members = able.select("head", "gid", "size")
+    groups = able.groupBy("gid").agg(F.min("head").alias("rep"), F.any_value("size").alias("size"), F.any_value("prefix").alias("prefix"))
     entries = groups.select("gid", "rep", "size", F.explode("prefix").alias("token"))
     hubs = F.array(*[F.min(F.struct(F.xxhash64("rep", F.lit(i)).alias("order"), "rep", "size")) for i in range(HUBS)])
     first = entries.groupBy("token").agg(F.count("*").alias("held"), hubs.alias("hubs")).where("held > 1").drop("held")
     shared = written(entries.join(first, "token"), "shared-shingles")
-    needed = lambda n, m: F.least(F.lit(COMMON), F.ceil(percent * F.greatest(n, m) / 100))
 
     stars = shared.select("rep", "size", F.explode(F.array_distinct("hubs")).alias("hub")).where((F.col("rep") != F.col("hub.rep")) & _close(F.col("size"), F.col("hub.size"), percent))
     stars = stars.groupBy(F.least("rep", "hub.rep").alias("a"), F.greatest("rep", "hub.rep").alias("b"), F.col("rep").alias("from")).agg(
