@@ -185,7 +185,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     share = (F.col("hash").cast("double") / 2.0 ** 64 + 0.5) * F.col("n")
     passage = F.substring("text", F.pmod("hash", F.greatest(F.length("text") - PASSAGE_BYTES, F.lit(1))).cast("int") + 1, F.lit(PASSAGE_BYTES))
-    few = rows.join(counts, "lang").where(share < 1.3 * passages_per_language + 50).select("lang", "hash", passage.alias("text"))
+    # Passages are cut out first, so that the join never moves whole texts.
+    passages = rows.select("lang", "hash", passage.alias("text"))
+    few = passages.join(counts, "lang").where(share < 1.3 * passages_per_language + 50).select("lang", "hash", "text")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
     sample = few.withColumn("rank", rank).where(F.col("rank") <= passages_per_language).orderBy("lang", "rank").toPandas()
     languages = sorted(set(sample["lang"]))
