@@ -131,10 +131,14 @@ def pending_demand(orders: DataFrame, inventory: DataFrame) -> DataFrame:
     Orders are counted per key before the join, so the join meets one row
     per key on each side.
     """
+    return _with_pending(inventory.select(*STOCK_KEY), orders)
+
+
+def _with_pending(inventory: DataFrame, orders: DataFrame) -> DataFrame:
     pending = (orders.filter(F.col("status") == S.PENDING)
                .groupBy(*STOCK_KEY).agg(F.count(F.lit(1)).alias("pending_orders")))
-    return (inventory.select(*STOCK_KEY).join(pending, STOCK_KEY, "left")
-            .select(*STOCK_KEY, F.coalesce("pending_orders", F.lit(0)).cast("long").alias("pending_orders")))
+    return (inventory.join(pending, STOCK_KEY, "left")
+            .withColumn("pending_orders", F.coalesce("pending_orders", F.lit(0)).cast("long")))
 
 
 PENDING_DEMAND_SQL = f"""
@@ -150,7 +154,7 @@ def inventory_health(inventory: DataFrame, orders: DataFrame) -> DataFrame:
     """Every stock record classified by effective stock against its reorder
     threshold, with its pending order count; lowest stock first."""
     eff = effective(F.col("quantity_available"), F.col("quantity_reserved"))
-    return (inventory.join(pending_demand(orders, inventory), STOCK_KEY, "left")
+    return (_with_pending(inventory, orders)
             .select(*STOCK_KEY, "quantity_available", "quantity_reserved",
                     eff.alias("effective_available"), "reorder_threshold",
                     S.stock_health(eff, F.col("reorder_threshold")).alias("stock_health"),
