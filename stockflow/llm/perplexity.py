@@ -1,144 +1,227 @@
 """Scoring texts with a word-pair language model by deleted interpolation.
 
 The probability of a word mixes three estimates: its share among the words seen
-after the word before it, its share of all words, and an even share.  The
-weights depend on how often the word before was seen; expectation-maximisation
-learns them on texts whose counts were held out.
-
-Words that training saw once are one class, so that it also has something to say
-about words it never saw; within the class a word counts by its own frequency.
-
-Counts stay distributed.  Tasks get only the most frequent words and pairs, both
-lists of a bounded size, which settle most words of a text at once.  What is left
-is joined with the full counts, and each text's score is the sum of both parts.
+after the word before it, its share of all words, and an even share, which is
+all that a word has that training never saw.  The weights depend on how often the
+word before was seen; expectation-maximisation learns them on texts whose counts
+were held out.  Scores then use the counts of all training texts.
+
+Every word and every pair is counted, under a hash of its own.  The end of a text
+is a word too, and the one before the first, so a word is followed by another as
+often as it occurs: its own count is the total of its pairs.
+
+Texts are worked on in chunks.  A chunk asks for each of its different words and
+pairs once, in blocks of sorted hashes by range; one task per range adds up what all
+chunks say and answers each in the order it asked.  The answers then meet the
+chunk's texts.  A frequent word is one entry of a block like any other, so no task
+gets more for it.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.columns import id_bucket, most_frequent, written
-from stockflow.llm.words import TextSlice, mix, slices
+from stockflow.llm.columns import id_bucket, written
+from stockflow.llm.words import mix, slices
 
-MOST_WORDS = 1 << 18
-MOST_PAIRS = 1 << 21
-LEAST_PAIR = 2
+CHUNK_BYTES = 1 << 23
+# Text for each range of hashes, so that a range fits into a task's memory; few texts still use all tasks.
+RANGE_BYTES = 1 << 25
+LEAST_RANGES = 64
 BUCKETS = 16
 STEPS = 8  # quantisation of logarithms in the histogram that sets the weights, per factor of 2
+NEVER = 1  # stands for the logarithm of 0 there; shares have none above 0
+
+HELD_OUT, TUNING, COUNTED = range(3)  # fold 0, fold 1, all others
+_END, _ONE = np.uint64(1 << 40), np.uint64(1)
+_AFTER = np.uint64(0xD6E8FEB86659FD93)
+_KEY_BYTES = 6  # what a range's hashes are told apart by, besides the range
+_ZSTD = "zstd"
 
 
 @dataclass
-class Counts:
-    """What tasks know: words and pairs, sorted by hash, with counts; the classes RARE, END, START follow the words."""
-
-    words: np.ndarray
-    count: np.ndarray
-    share: np.ndarray
-    total: int = 0
-    distinct: int = 0
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    pair_count: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    after: np.ndarray = field(default_factory=lambda: np.zeros(0))
+class Model:
+    """Counts for every chunk, sums over all words, and the weights of the estimates by how often the word before was seen."""
+
+    counts: DataFrame
+    ranges: int
+    total: int
+    distinct: int
     weights: np.ndarray = field(default_factory=lambda: np.full((BUCKETS, 3), 1 / 3))
 
-    def read(self, part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text, class before and class of every token, with the word hashes and their token numbers."""
-        hashes, n = part.hashes(lower=True), len(self.words)
-        known = _find(self.words, hashes)
-        token = np.arange(len(hashes)) + part.text_of_word()
-        ends = part.word_at[1:] + np.arange(len(part))
-        now = np.full(len(hashes) + len(part), n + 1)
-        now[token] = np.where(known < 0, n, known)
-        before = np.concatenate([[0], now[:-1]])
-        before[np.concatenate([[0], ends[:-1] + 1])] = n + 2
-        return np.repeat(np.arange(len(part)), part.n_words() + 1), before, now, hashes, token
-
-    def pair_keys(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
-        """The class before in the upper 20 bits, a hash of the class now below: pairs after one word sort together."""
-        names = np.concatenate([self.words, np.arange(1, 4, dtype=np.uint64)])
-        return before << 43 | (mix(names[now]) >> np.uint64(21)).astype(np.int64)
-
-    def bucket(self, before: np.ndarray) -> np.ndarray:
-        return np.minimum(np.log2(self.after[before] + 1).astype(np.int64), BUCKETS - 1)
-
-
-def _find(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each value stands, or -1."""
-    if not len(sorted_values):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(sorted_values, wanted), len(sorted_values) - 1)
-    return np.where(sorted_values[at] == wanted, at, -1)
-
-
-def _map(docs: DataFrame, schema: str, make) -> DataFrame:
-    """Rows that ``make(batch, part)`` gives for each slice of ``docs`` (id, fold, text), as arrays."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.column("text"), 1 << 21):
-                yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in make(batch, part)], names)
 
-    names = [x.split()[0] for x in schema.split(", ")]
-    return docs.mapInArrow(run, schema)
+def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Whole texts of one kind, about CHUNK_BYTES at most."""
+    kinds = np.minimum(pc.fill_null(batch.column("fold"), HELD_OUT).to_numpy(), COUNTED)
+    for kind in np.unique(kinds):
+        rows = batch.filter(pa.array(kinds == kind))
+        size = np.cumsum(pc.fill_null(pc.binary_length(rows.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(size // CHUNK_BYTES)) + 1, [len(rows)]])
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            yield int(kind), rows.slice(first, last - first)
 
 
-def _fold(batch: pa.RecordBatch, part: TextSlice) -> np.ndarray:
-    return batch.column("fold").to_numpy()[part.first:part.first + len(part)]
+def _keys(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Text of every token, and the hashes of all tokens followed by those of the pairs they end; words are even, pairs odd."""
+    texts, words, pairs = [], [], []
+    for part in slices(chunk.column("text"), 1 << 20):
+        hashes, of_word = part.hashes(lower=True), part.text_of_word()
+        now = np.full(len(hashes) + len(part), _END)
+        now[np.arange(len(hashes)) + of_word] = hashes
+        before = np.concatenate([[_END], now[:-1]])
+        texts.append(part.first + np.repeat(np.arange(len(part)), part.n_words() + 1))
+        words.append(mix(now) & ~_ONE)
+        pairs.append(mix(before * _AFTER + now) | _ONE)
+    return np.concatenate(texts), np.concatenate(words + pairs)
 
 
-def _grouped(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    values, at = np.unique(keys, return_inverse=True)
-    return values.view(np.int64), *(np.bincount(at, x, len(values)).astype(np.int64) for x in amounts)
+def _name(keys: np.ndarray) -> int:
+    """Names a chunk by what it asks, so texts that are read again find their answers."""
+    return int.from_bytes(hashlib.blake2b(keys.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` (hash) and ``n`` over the training folds (all but 0); ends of texts are no words here."""
-    def make(batch, part):
-        return _grouped(part.hashes(lower=True), (_fold(batch, part) > 0)[part.text_of_word()])
+def _packed(numbers: np.ndarray) -> bytes:
+    return pa.compress(numbers.astype(np.int64).tobytes(), _ZSTD, asbytes=True)
 
-    return _map(docs, "word long, n long", make).groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
 
+def _unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * 8, _ZSTD), np.int64)
 
-def count_pairs(docs: DataFrame, known: Counts) -> DataFrame:
-    """``pair`` (key) and ``n`` over folds 2 and up; pairs seen once are left out."""
-    def make(batch, part):
-        text, before, now, _, _ = known.read(part)
-        pairs, n = np.unique(known.pair_keys(before, now)[(_fold(batch, part) > 1)[text]], return_counts=True)
-        return pairs, n.astype(np.int32)
 
-    return _map(docs, "pair long, n int", make).groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIR)
+def _asked(docs: DataFrame, ranges: int) -> DataFrame:
+    """What each chunk asks of each range: its different hashes, and how often it holds them."""
+    shift = np.uint64(64 - (ranges.bit_length() - 1))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, chunk in _chunks(batch):
+                keys, n = np.unique(_keys(chunk)[1], return_counts=True)
+                at = np.searchsorted(keys >> shift, np.arange(ranges + 1, dtype=np.uint64))
+                short = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES])
+                used = np.flatnonzero(np.diff(at))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(used.astype(np.int32)), pa.array(np.full(len(used), _name(keys))), pa.array(np.full(len(used), kind, np.int32)),
+                    pa.array([short[at[i]:at[i + 1]].tobytes() for i in used], pa.binary()),
+                    pa.array([_packed(n[at[i]:at[i + 1]]) for i in used], pa.binary())], ["range", "chunk", "kind", "keys", "n"])
+
+    return docs.mapInArrow(run, "range int, chunk long, kind int, keys binary, n binary")
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows with the same first column, which stand together."""
+    held: list[dict] = []
+    for batch in batches:
+        name = batch.schema.names[0]
+        for i in range(len(batch)):
+            row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+            if held and held[0][name] != row[name]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def _answers(asked: DataFrame) -> DataFrame:
+    """For each question the counts over all training texts (``n``) and, for tuning, without the tuning texts (``rest``).
+
+    The sums over the words of a range stand in its first row.
+    """
+    names = ["range", "chunk", "kind", "n", "rest", "total", "distinct", "rest_total", "rest_distinct"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            sizes = [len(r["keys"]) // _KEY_BYTES for r in rows]
+            at = np.concatenate([[0], np.cumsum(sizes)])
+            wide = np.zeros((at[-1], 8), np.uint8)
+            wide[:, :_KEY_BYTES] = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint8).reshape(-1, _KEY_BYTES)
+            keys, place = np.unique(wide.view(np.uint64).ravel(), return_inverse=True)
+            counts = np.zeros((3, len(keys)), np.int64)
+            for i, r in enumerate(rows):
+                counts[r["kind"], place[at[i]:at[i + 1]]] += _unpacked(r["n"], sizes[i])  # a question has each hash once
+            rest = counts[COUNTED]
+            n, word = rest + counts[TUNING], keys & _ONE == 0
+            sums = [n[word].sum(), (n[word] > 0).sum(), rest[word].sum(), (rest[word] > 0).sum()]
+            told = []
+            for i, r in enumerate(rows):
+                mine = place[at[i]:at[i + 1]]
+                told.append([r["range"], r["chunk"], r["kind"], _packed(n[mine]), _packed(rest[mine]) if r["kind"] == TUNING else None, *(int(x) * (i == 0) for x in sums)])
+            yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*told, strict=True), types, strict=True)], names)
+
+    types = [pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), *[pa.int64()] * 4]
+    return asked.repartition("range").sortWithinPartitions("range").mapInArrow(
+        run, "range int, chunk long, kind int, n binary, rest binary, total long, distinct long, rest_total long, rest_distinct long")
+
+
+def _with_counts(docs: DataFrame, answers: DataFrame, ranges: int, kinds: list[int], schema: str, make) -> DataFrame:
+    """Rows that ``make(chunk, text, pair, before, now)`` gives: the text of every token, and the counts of its pair, the word before and itself.
+
+    ``answers`` has chunk, range and data.
+    """
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, chunk in _chunks(batch):
+                if kind in kinds:
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression=_ZSTD)) as stream:
+                        stream.write_batch(chunk)
+                    name = _name(np.unique(_keys(chunk)[1]))
+                    yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([ranges], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], ["chunk", "range", "data"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches):
+            told = {r["range"]: r["data"] for r in rows if r["range"] < ranges}  # equal chunks have equal answers
+            for r in rows:
+                if r["range"] < ranges:
+                    continue
+                chunk = pa.ipc.open_stream(r["data"]).read_next_batch()
+                text, keys = _keys(chunk)
+                keys, place = np.unique(keys, return_inverse=True)
+                at = np.searchsorted(keys >> shift, np.arange(ranges + 1, dtype=np.uint64))
+                used = np.flatnonzero(np.diff(at))
+                if set(used.tolist()) != set(told):
+                    raise RuntimeError("the texts were read in another order than when they were counted; store them as a table first")
+                n = np.concatenate([_unpacked(told[i], at[i + 1] - at[i]) for i in used])[place]
+                now, pair = n[:len(text)], n[len(text):]
+                end = n[np.flatnonzero(np.diff(text, append=-1))[0]]  # the last token of a text is its end
+                yield pa.RecordBatch.from_arrays(make(chunk, text, pair, np.concatenate([[end], now[:-1]]), now), names)
+
+    shift = np.uint64(64 - (ranges.bit_length() - 1))
+    names = [x.split()[0] for x in schema.split(", ")]
+    both = docs.mapInArrow(texts, "chunk long, range int, data binary").unionByName(answers)
+    return both.repartition("chunk").sortWithinPartitions("chunk").mapInArrow(run, schema)
 
-def open_tokens(docs: DataFrame, known: Counts) -> DataFrame:
-    """Tokens of ``docs``, counted by what their probability needs: pair, times seen before, share, bucket."""
-    def make(batch, part):
-        _, before, now, _, _ = known.read(part)
-        pair = known.pair_keys(before, now)
-        order = np.argsort(pair)
-        before, now = before[order], now[order]
-        return pair[order], known.after[before].astype(np.float32), known.share[now].astype(np.float32), known.bucket(before).astype(np.int32)
 
-    return _map(docs, "pair long, after float, share float, bucket int", make)
+def _bucket(before: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(before + 1).astype(np.int64), BUCKETS - 1)
 
 
-def learn_weights(docs: DataFrame, known: Counts, pairs: DataFrame, rounds: int = 50) -> np.ndarray:
-    """Mixture weights by context bucket, from expectation-maximisation over all tokens of ``docs``.
+def learn_weights(docs: DataFrame, answers: DataFrame, ranges: int, total: int, distinct: int, rounds: int = 50) -> np.ndarray:
+    """Mixture weights by bucket of the word before, from expectation-maximisation over all tokens of the tuning texts.
 
     Tokens are counted by bucket and by both estimates on a logarithmic scale, so
     the driver sees a histogram of bounded size however many texts there are.
     """
-    def step(value: Column) -> Column:
-        return F.when(value > 0, F.greatest(F.round(F.log2(value) * STEPS), F.lit(-40.0 * STEPS))).cast("int")
-
-    seen = open_tokens(docs, known).join(pairs.select("pair", "n"), "pair", "left")
-    table = seen.groupBy("bucket", step(F.coalesce(F.col("n") / F.col("after"), F.lit(0.0))).alias("pair"), step(F.col("share")).alias("one")).count().toArrow().to_pandas()
-    odds = np.column_stack([np.exp2(table[c].astype(float) / STEPS).fillna(0) for c in ("pair", "one")] + [np.full(len(table), 1 / (len(known.words) + 3))])
-    bucket, n = table["bucket"].to_numpy(np.int64), table["count"].to_numpy(float)
+    def step(share: np.ndarray) -> np.ndarray:
+        return np.where(share > 0, np.maximum(np.round(np.log2(np.where(share > 0, share, 1)) * STEPS), -40 * STEPS), NEVER).astype(np.int64)
+
+    def make(chunk, text, pair, before, now):
+        cells = np.stack([_bucket(before), step(pair / np.maximum(before, 1)), step(now / max(total, 1))])
+        code, n = np.unique((cells[0] * 1024 + cells[1] + 512) * 1024 + cells[2] + 512, return_counts=True)
+        return [pa.array(code), pa.array(n)]
+
+    table = _with_counts(docs, answers, ranges, [TUNING], "code long, n long", make).groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    code, n = table["code"].to_numpy().astype(np.int64), table["n"].to_numpy().astype(float)
+    bucket, steps = code >> 20, np.stack([(code >> 10 & 1023) - 512, (code & 1023) - 512], 1)
+    odds = np.column_stack([np.where(steps == NEVER, 0, np.exp2(steps / STEPS)), np.full(len(code), 1 / (distinct + 1))])
     weights = np.full((BUCKETS, 3), 1 / 3)
     for _ in range(rounds):
         part = weights[bucket] * odds
@@ -146,89 +229,39 @@ def learn_weights(docs: DataFrame, known: Counts, pairs: DataFrame, rounds: int
         # One token for each estimate keeps buckets without data even.
         weights = np.column_stack([np.bincount(bucket, part[:, i], BUCKETS) for i in range(3)]) + 1
         weights /= weights.sum(1, keepdims=True)
-    return weights
-
-
-def learn(docs: DataFrame, words: DataFrame) -> tuple[Counts, DataFrame]:
-    """The model from ``docs`` (id, fold, text): what tasks know, and the table of all pairs."""
-    sums = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    texts = docs.where("fold > 0").count()
-    values, count = most_frequent(words.where("n > 1"), "word", MOST_WORDS)
-    hashes = values.view(np.uint64)
-    order = np.argsort(hashes)
-    rare, total = sums[0] - int(count.sum()), sums[0] + texts
-    known = Counts(hashes[order], count[order], np.concatenate([count[order], [rare, texts, 0]]) / max(total, 1), total, sums[1] + (texts > 0))
-    known.after = np.zeros(len(hashes) + 3)
-    pairs = written(count_pairs(docs, known), "word-pairs")
-    after = pairs.groupBy(F.shiftright("pair", 43).alias("before")).agg(F.sum("n").alias("n")).toArrow()  # at most MOST_WORDS + 3 rows
-    known.after[after["before"].to_numpy().astype(np.int64)] = after["n"].to_numpy()
-    known.weights = learn_weights(docs.where("fold = 1"), known, pairs)
-    keys, n = most_frequent(pairs, "pair", MOST_PAIRS)
-    order = np.argsort(keys)
-    known.pairs, known.pair_count = keys[order], n[order].astype(np.float32)
-    return known, pairs
-
-
-def score(docs: DataFrame, known: Counts, pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``id``, ``fold``, token counts, ``base_score`` and ``score`` (log10 probabilities) of every text."""
-    rare_words = words.agg(F.count("*")).first()[0] - len(known.words)
-    rare = known.total * known.share[len(known.words)]
-    spread = known.total + 0.1 * (known.distinct + 1)
-
-    def settled(batch, part):
-        """Per text, the sums over tokens that the known lists settle."""
-        text, before, now, _, _ = known.read(part)
-        at, n, size = _find(known.pairs, known.pair_keys(before, now)), len(known.words), len(part)
-        weight, plain = known.weights[known.bucket(before)], now != n
-        odds = weight[:, 0] * np.where(at >= 0, known.pair_count[at] if len(known.pairs) else 0, 0) / np.maximum(known.after[before], 1)
-        odds += weight[:, 1] * known.share[now] + weight[:, 2] / (n + 3)
-        done = (at >= 0) | (known.after[before] == 0)
-        base = np.log10((known.share[now] * known.total + 0.1) / spread)
-        sums = [np.bincount(text, x, size) for x in (plain & (known.share[now] > 0), np.where(plain, base, 0), np.where(done, np.log10(odds), 0))]
-        rows = slice(part.first, part.first + size)
-        ids, folds = batch.column("id").slice(part.first, size), batch.column("fold").slice(part.first, size)
-        return ids, folds, np.ones(size, np.int64), np.bincount(text, minlength=size), sums[0].astype(np.int64), sums[1], sums[2]
-
-    def unsettled(batch, part):
-        """Tokens whose pair only the full table knows, with what else their probability needs."""
-        text, before, now, _, _ = known.read(part)
-        pair = known.pair_keys(before, now)
-        left = np.flatnonzero((_find(known.pairs, pair) < 0) & (known.after[before] > 0))
-        left = left[np.argsort(pair[left])]  # equal and similar keys side by side compress well
-        weight = known.weights[known.bucket(before[left])]
-        rest = weight[:, 1] * known.share[now[left]] + weight[:, 2] / (len(known.words) + 3)
-        ids = batch.column("id").take(pa.array(part.first + text[left]))
-        return ids, pair[left], (weight[:, 0] / known.after[before[left]]).astype(np.float32), rest.astype(np.float32)
-
-    def unlisted(batch, part):
-        """Words outside the list."""
-        text, _, now, hashes, token = known.read(part)
-        left = np.flatnonzero(now[token] == len(known.words))
-        return batch.column("id").take(pa.array(part.first + text[token[left]])), hashes[left].view(np.int64)
+    weights[0, 0] = 0  # nothing was seen after a word that was never seen
+    return weights / weights.sum(1, keepdims=True)
+
+
+def learn(docs: DataFrame) -> Model:
+    """The model from ``docs`` (id, fold, text), which are read again in the same order: a stored table, say."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    ranges = max(LEAST_RANGES, 1 << (size // RANGE_BYTES).bit_length())
+    answers = written(_answers(_asked(docs, ranges)), "word-pairs")
+    sums = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct", "rest_total", "rest_distinct")]).first()
+    tuning = answers.where(F.col("kind") == TUNING).select("chunk", "range", F.col("rest").alias("data"))
+    return Model(answers.select("chunk", "range", F.col("n").alias("data")), ranges, sums[0], sums[1], learn_weights(docs, tuning, ranges, sums[2], sums[3]))
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``id``, ``fold``, token counts, ``base_score`` and ``score`` (log10 probabilities) of every text the model was learned with."""
+    total, distinct, weights = model.total, model.distinct, model.weights
+
+    def make(chunk, text, pair, before, now):
+        weight, size = weights[_bucket(before)], len(chunk)
+        odds = weight[:, 0] * pair / np.maximum(before, 1) + weight[:, 1] * now / max(total, 1) + weight[:, 2] / (distinct + 1)
+        base = np.log10((now + 0.1) / (total + 0.1 * (distinct + 1)))
+        return [chunk.column("id"), chunk.column("fold"), pa.array(np.bincount(text, minlength=size)), pa.array(np.bincount(text, now > 0, size).astype(np.int64)),
+                pa.array(np.bincount(text, base, size)), pa.array(np.bincount(text, np.log10(odds), size))]
 
     kind = docs.select("id").schema["id"].dataType.simpleString()
-    first = _map(docs, f"id {kind}, fold int, copies long, n_tokens long, n_known long, base_score double, score double", settled)
-    more = _map(docs, f"id {kind}, pair long, each float, rest float", unsettled).join(pairs.select("pair", "n"), "pair", "left")
-    more = more.groupBy("id").agg(F.sum(F.log10(F.coalesce(F.col("n") * F.col("each"), F.lit(0.0)) + F.col("rest"))).alias("score"))
-    own = F.coalesce("n", F.lit(0))
-    last = _map(docs, f"id {kind}, word long", unlisted).join(words, "word", "left").groupBy("id").agg(
-        F.sum((own > 0).cast("long")).alias("n_known"), F.sum(F.log10((own + 0.1) / spread)).alias("base_score"),
-        F.sum(F.log10((own + 0.1) / (rare + 0.1 * (rare_words + 1)))).alias("score"))
-    none = [F.lit(0).cast("long").alias(c) for c in ("copies", "n_tokens")]
-    fold = F.lit(None).cast("int").alias("fold")
-    parts = first.unionByName(more.select("id", fold, *none, F.lit(0).cast("long").alias("n_known"), F.lit(0.0).alias("base_score"), "score"))
-    parts = parts.unionByName(last.select("id", fold, *none, "n_known", "base_score", "score"))
-    total = parts.groupBy("id").agg(F.max("fold").alias("fold"), *[F.sum(c).alias(c) for c in ("copies", "n_tokens", "n_known", "base_score", "score")])
-    # An id that is there several times has the sums of all its rows: each gets an equal part.
-    each = [(F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")]
-    return total.select("id", "fold", *[F.expr(f"{c} div copies").alias(c) for c in ("n_tokens", "n_known")], *each, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
+    return _with_counts(docs, model.counts, model.ranges, [HELD_OUT, TUNING, COUNTED], f"id {kind}, fold int, n_tokens long, n_known long, base_score double, score double", make)
 
 
 def document_scores(spark, base_dir: str) -> DataFrame:
     """Log10 probability of every document, under the model and under smoothed word frequencies alone."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     docs = docs.select(F.col("doc_id").alias("id"), id_bucket("doc_id", 10).cast("int").alias("fold"), F.coalesce("text", F.lit("")).alias("text"))
-    words = written(count_words(docs), "word-counts")
-    known, pairs = learn(docs, words)
-    return score(docs, known, pairs, words).select(
-        F.col("id").alias("doc_id"), (F.col("fold") == 0).alias("held_out"), "n_tokens", "n_known", F.lit(known.total).cast("long").alias("train_tokens"), "base_score", "score")
+    model = learn(docs)
+    return score(docs, model).select(
+        F.col("id").alias("doc_id"), (F.col("fold") == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")

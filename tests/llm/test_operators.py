@@ -95,9 +95,8 @@ def test_language_model_prefers_text_like_its_training(spark):
     rng = random.Random(3)
     texts = [" ".join(f"{a} {a}ly" for a in rng.choices(WORDS, k=40)) for _ in range(300)] + ["", "never seen words"]
     docs = docs_of(spark, texts).select(F.col("doc_id").alias("id"), (F.col("doc_id") % 10).cast("int").alias("fold"), "text")
-    words = perplexity.count_words(docs)
-    known, pairs = perplexity.learn(docs, words)
-    found = perplexity.score(docs, known, pairs, words)
+    known = perplexity.learn(docs)
+    found = perplexity.score(docs, known)
     assert found.count() == len(texts)
     held_out = found.where("fold = 0 and id < 300").agg(F.sum("score"), F.sum("base_score")).first()
     assert held_out[0] > 0.7 * held_out[1]  # every other word follows from the one before
@@ -105,6 +104,28 @@ def test_language_model_prefers_text_like_its_training(spark):
     assert np.allclose(known.weights.sum(1), 1)
 
 
+def test_language_model_counts_every_word_and_pair(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 5_000}" for _ in range(rng.randrange(30))) for _ in range(400)]
+    rows = [(i, i % 10, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "id long, fold int, text string")
+    known = perplexity.learn(docs)
+    chains = [["", *text.split(), ""] for text in texts]
+    words = Counter(w for i, c in enumerate(chains) if i % 10 for w in c[1:])
+    pairs = Counter(p for i, c in enumerate(chains) if i % 10 for p in zip(c, c[1:]))
+    assert (known.total, known.distinct) == (sum(words.values()), len(words))
+
+    def expected(chain):
+        total = 0.0
+        for before, now in zip(chain, chain[1:]):
+            weight = known.weights[min(int(np.log2(words[before] + 1)), len(known.weights) - 1)]
+            total += np.log10(weight @ [pairs[before, now] / max(words[before], 1), words[now] / known.total, 1 / (len(words) + 1)])
+        return total
+
+    found = {r["id"]: r["score"] for r in perplexity.score(docs, known).collect()}
+    assert found == pytest.approx({i: expected(c) for i, c in enumerate(chains)})
+
+
 def test_piece_counts_equal_greedy_matching():
     vocabulary = [b" ab", b" abcde", b"bc", b"cd", b"cdef", b"e", b"fg", b" "]
     known = {*vocabulary, *(bytes([b]) for b in range(256))}
