@@ -126,6 +126,13 @@ def test_language_model_counts_every_word_and_pair(spark):
     assert found == pytest.approx({i: expected(c) for i, c in enumerate(chains)})
 
 
+def test_language_model_knows_a_pair_seen_once_in_a_tuning_text(spark):
+    rows = [(i, 2 + i % 8, "stone river light") for i in range(40)] + [(40, 1, "garden window"), (41, 0, "garden window"), (42, 0, "window garden")]
+    docs = spark.createDataFrame(rows, "id long, fold int, text string")
+    found = {r["id"]: r["score"] for r in perplexity.score(docs, perplexity.learn(docs)).collect()}
+    assert found[41] > found[42] + 0.1
+
+
 def test_piece_counts_equal_greedy_matching():
     vocabulary = [b" ab", b" abcde", b"bc", b"cd", b"cdef", b"e", b"fg", b" "]
     known = {*vocabulary, *(bytes([b]) for b in range(256))}
