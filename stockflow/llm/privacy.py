@@ -6,8 +6,9 @@ reveals it even where the value itself is missing: the share of the term's
 occurrences that stand next to the entity is how much it discloses.  Terms over
 one threshold are generalised to a placeholder, over a higher one removed.
 
-Neighbourhoods count once however often they are copied, so a page that was
-crawled a thousand times does not make its words look revealing.
+A term needs several different neighbourhoods with the entity, so a page that was
+crawled a thousand times does not alone make its words look revealing.  The share
+itself counts all texts, copies too, above and below the line.
 
 Everything is DataFrame expressions.  A span is (kind, start, end) in code
 points, with the end exclusive.
@@ -96,34 +97,45 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: (F.length(w) >= 3) & (F.length(F.ltrim(w, F.lit("0123456789"))) > 0)))
 
 
-def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """``term`` and ``n``: in how many different neighbourhoods it stands beside the entity it meets most.
-
-    A neighbourhood is four words on each side.  Terms below ``least_contexts``
-    are left out, as are those that stand beside many entities and so single out none.
-    """
-    near = found.where(F.size("spans") > 0).select(F.col(text).alias("t"), F.explode("spans").alias("s"))
-    before = F.substring("t", F.greatest(F.col("s.start") - 200, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(200)))
+def _words_beside(text: Column, span: Column) -> Column:
+    """The four words on each side of a span."""
+    before = F.substring(text, F.greatest(span["start"] - 200, F.lit(0)) + 1, F.least(span["start"], F.lit(200)))
     left = F.slice(F.reverse(F.split(F.btrim(before), _SPACE)), 1, NEIGHBOURS)
-    right = F.slice(F.split(F.btrim(F.substring("t", F.col("s.end") + 1, F.lit(200))), _SPACE), 1, NEIGHBOURS)
-    near = near.select(F.col("s.value").alias("entity"), F.array_join(F.concat(left, right), " ").alias("words")).distinct()
-    beside = near.select("entity", F.explode(_terms(F.col("words"))).alias("term")).groupBy("term", "entity").agg(F.count("*").alias("n"))
-    best = beside.groupBy("term").agg(F.max("n").alias("n"), F.sum("n").alias("all"))
-    return best.where((F.col("n") >= least_contexts) & (F.col("n") >= GENERALISE_FROM * F.col("all"))).select("term", "n")
+    right = F.slice(F.split(F.btrim(F.substring(text, span["end"] + 1, F.lit(200))), _SPACE), 1, NEIGHBOURS)
+    return F.array_join(F.concat(left, right), " ")
 
 
-def disclosures(found: DataFrame, key: str = "doc_id", text: str = "text", least_contexts: int = LEAST_CONTEXTS) -> DataFrame:
-    """Where terms that can reveal an entity occur: ``key``, ``term`` and ``disclosure``.
+def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEAST_CONTEXTS, least: float = GENERALISE_FROM) -> DataFrame:
+    """``term`` and ``n``: how many texts show it beside the entity it meets most.
+
+    Only entities count that the term meets in ``least_contexts`` different
+    neighbourhoods of four words on each side.  Terms that stand beside many entities
+    and so single out none are left out.
+    """
+    near = found.where(F.size("spans") > 0).select(F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), _words_beside(F.col(text), s).alias("words"))).alias("near"))
+    places = near.select(F.explode("near").alias("x")).select("x.entity", "x.words").distinct()
+    contexts = places.select("entity", F.explode(_terms(F.col("words"))).alias("term"), F.lit(1).alias("context"), F.lit(0).alias("text"))
+    pairs = F.flatten(F.transform("near", lambda x: F.transform(_terms(x["words"]), lambda t: F.struct(x["entity"].alias("entity"), t.alias("term")))))
+    # Without an entity, a term counts once for each text that shows it beside any.
+    pairs = F.array_distinct(F.concat(pairs, F.transform(pairs, lambda x: F.struct(F.lit(None).cast("string").alias("entity"), x["term"].alias("term")))))
+    texts = near.select(F.explode(pairs).alias("x")).select("x.entity", "x.term", F.lit(0).alias("context"), F.lit(1).alias("text"))
+    beside = contexts.unionByName(texts).groupBy("term", "entity").agg(F.sum("context").alias("contexts"), F.sum("text").alias("texts"))
+    best = beside.groupBy("term").agg(F.max(F.when(F.col("contexts") >= least_contexts, F.col("texts"))).alias("n"),
+                                      F.sum(F.when(F.col("entity").isNotNull(), F.col("texts"))).alias("all"))
+    return best.where(F.col("n") >= least * F.col("all")).select("term", "n")
+
+
+def disclosures(found: DataFrame, key: str = "doc_id", text: str = "text", least_contexts: int = LEAST_CONTEXTS, least: float = GENERALISE_FROM) -> DataFrame:
+    """Where terms that reveal an entity occur: ``key``, ``term`` and ``disclosure``, from ``least`` up.
 
     Disclosure is the share of the term's texts, in the whole corpus, that show
     it beside the entity: the probability of the entity given the term.
     """
-    # As stored tables, both have a known size, so Spark need not shuffle all words to join a few terms.
-    beside = written(terms_beside(found, text, least_contexts), "revealing-terms")
+    # As stored tables, both lists have a known size, so Spark need not shuffle all words to join a few terms.
+    beside = written(terms_beside(found, text, least_contexts, least), "terms-beside")
     texts = found.select(key, F.explode(_terms(F.col(text))).alias("term"))
-    places = written(texts.join(beside, "term"), "term-places")
-    total = places.groupBy("term").agg(F.least(F.first("n") / F.count("*"), F.lit(1.0)).alias("disclosure"))
-    return places.select(key, "term").join(total, "term")
+    total = texts.select("term").join(beside, "term").groupBy("term").agg(F.least(F.first("n") / F.count("*"), F.lit(1.0)).alias("disclosure"))
+    return texts.join(written(total.where(F.col("disclosure") >= least), "revealing-terms"), "term").select(key, "term", "disclosure")
 
 
 def add_terms(found: DataFrame, disclosed: DataFrame, key: str = "doc_id", text: str = "text",

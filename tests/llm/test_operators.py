@@ -228,6 +228,15 @@ def test_personal_data_and_revealing_terms(spark, odd_docs):
     assert privacy.redact(privacy.sanitise(odd_docs)).count() == odd_docs.count()
 
 
+def test_copied_pages_do_not_hide_a_revealing_term(spark):
+    # Made-up names and addresses.
+    pages = [f"page{i} has Zorblax ann@x.example.com end{i}" for i in range(3)]
+    copies = ["only Quibbon bob@x.example.com here"] * 20
+    found = [r["text"] for r in privacy.redact(privacy.sanitise(docs_of(spark, pages * 20 + copies))).collect()]
+    assert not any("Zorblax" in text for text in found)
+    assert sum("Quibbon" in text for text in found) == 20  # copies of one neighbourhood are no support
+
+
 def test_vocabulary_is_read_as_bytes():
     with open(VOCABULARY, encoding="utf-8") as file:
         size = len(json.load(file)["model"]["vocab"])
