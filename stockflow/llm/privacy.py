@@ -109,8 +109,8 @@ def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEA
     """``term`` and ``n``: how many texts show it beside the entity it meets most.
 
     Only entities count that the term meets in ``least_contexts`` different
-    neighbourhoods of four words on each side.  Terms that stand beside many entities
-    and so single out none are left out.
+    neighbourhoods of four words on each side.  Terms are left out if even among
+    the texts that show them beside any entity, the share of ``n`` is below ``least``.
     """
     near = found.where(F.size("spans") > 0).select(F.transform("spans", lambda s: F.struct(s["value"].alias("entity"), _words_beside(F.col(text), s).alias("words"))).alias("near"))
     places = near.select(F.explode("near").alias("x")).select("x.entity", "x.words").distinct()
@@ -121,7 +121,7 @@ def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEA
     texts = near.select(F.explode(pairs).alias("x")).select("x.entity", "x.term", F.lit(0).alias("context"), F.lit(1).alias("text"))
     beside = contexts.unionByName(texts).groupBy("term", "entity").agg(F.sum("context").alias("contexts"), F.sum("text").alias("texts"))
     best = beside.groupBy("term").agg(F.max(F.when(F.col("contexts") >= least_contexts, F.col("texts"))).alias("n"),
-                                      F.sum(F.when(F.col("entity").isNotNull(), F.col("texts"))).alias("all"))
+                                      F.max(F.when(F.col("entity").isNull(), F.col("texts"))).alias("all"))
     return best.where(F.col("n") >= least * F.col("all")).select("term", "n")
 
 

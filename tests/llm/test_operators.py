@@ -237,6 +237,13 @@ def test_copied_pages_do_not_hide_a_revealing_term(spark):
     assert sum("Quibbon" in text for text in found) == 20  # copies of one neighbourhood are no support
 
 
+def test_a_term_may_reveal_several_values_at_once(spark):
+    # Made-up names, addresses and numbers.
+    rows = [f"page{i} Zorblax ann@x.example.com 10.1.2.3 +12025550100 end{i}" for i in range(10)] + ["we met Zorblax there"]
+    found = {r["doc_id"]: r["text"] for r in privacy.redact(privacy.sanitise(docs_of(spark, rows))).collect()}
+    assert "Zorblax" not in found[10]
+
+
 def test_vocabulary_is_read_as_bytes():
     with open(VOCABULARY, encoding="utf-8") as file:
         size = len(json.load(file)["model"]["vocab"])
