@@ -38,7 +38,7 @@ _PUNCTUATION[list(b".,;:!?'\"()[]{}*_")] = True
 _CAPITAL, _DIGIT, _LETTER, _STOP = (np.zeros(256, bool) for _ in range(4))
 _CAPITAL[65:91] = _DIGIT[48:58] = _LETTER[97:123] = _LETTER[65:91] = _LETTER[128:] = True
 _STOP[list(b".!?:\"")] = True
-_NAME, _NUMBER, _UNIT = mix(np.array([101, 102, 103], np.uint64))
+_NAME, _NUMBER, _UNIT, _LITERAL = mix(np.array([101, 102, 103, 104], np.uint64))
 
 
 def _within(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -51,8 +51,8 @@ def _unit_hashes() -> np.ndarray:
     return np.concatenate([x.hashes() for x in slices(pa.array([" ".join(UNITS)]))])
 
 
-def templates(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its template code, and for slots the distance to the same value before (0 if none)."""
+def templates(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its template code, for slots the distance to the same value before (0 if none, -1 for other words), and its own hash."""
     data, starts, ends = part.data, part.starts.copy(), part.ends.copy()
     for _ in range(3):  # marks around a word do not count
         longer = ends - starts > 1
@@ -61,7 +61,7 @@ def templates(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
         ends -= longer & _PUNCTUATION[data[ends - 1]]
     bare = TextSlice.__new__(TextSlice)
     bare.data, bare.starts, bare.ends = data, starts, ends
-    codes, values = bare.hashes(lower=True), bare.hashes()
+    words, values = bare.hashes(lower=True), bare.hashes()
     letters = _within(_LETTER[data], starts, ends)
     number = (letters == 0) & (_within(_DIGIT[data], starts, ends) > 0)
     opens = np.ones(len(starts), bool)  # the first word of a text or sentence
@@ -72,19 +72,24 @@ def templates(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     unit = np.isin(values, _unit_hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
-    codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, codes)))
+    codes = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, words)))
     slots = np.flatnonzero(number | name | unit)
     same = slots[np.lexsort((slots, values[slots]))]
     back = np.zeros(len(starts), np.int64)
     again = values[same[1:]] == values[same[:-1]]
     back[same[1:][again]] = (same[1:] - same[:-1])[again]
-    return codes, np.where(np.isin(np.arange(len(starts)), slots), back, -1)
+    return codes, np.where(np.isin(np.arange(len(starts)), slots), back, -1), words
 
 
-def template_windows(part: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First words and hashes of the template windows of ``size`` words that hold enough plain words."""
-    codes, back = templates(part)
+def template_windows(part: TextSlice, made: tuple[np.ndarray, np.ndarray, np.ndarray], size: int, literal: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """First words and hashes of the template windows of ``size`` words that hold enough plain words.
+
+    ``made`` is what ``templates`` gives.  With ``literal``, windows of the words themselves, all of them.
+    """
+    codes, back, words = made
     first = part.windows(size)
+    if literal:
+        return first, range_hashes(words, first, first + size) ^ _LITERAL
     plain = np.concatenate([[0], np.cumsum(back < 0)])
     first = first[plain[first + size] - plain[first] >= min(size, LEAST_WORDS)]
     total = range_hashes(codes, first, first + size)
@@ -94,22 +99,47 @@ def template_windows(part: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray
     return first, total
 
 
-def _all_windows(texts: DataFrame, key: str, text: str, sizes: list[int], wanted: np.ndarray | None = None) -> DataFrame:
-    """Rows (key, place, hash) of the template windows of each size, if ``wanted`` has the hash's cell."""
-    fields = texts.select(F.col(key).alias("id")).schema.add("place", "long").add("hash", "long")
+def _item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
+    """Rows (id, size, literal, hash): what a text must hold to hold the item.
+
+    An item with too few plain words in every window is one long template, or its
+    words as they are if it has too few in all.
+    """
+    fields = benchmark.select(F.col(item).alias("id")).schema.add("size", "integer").add("literal", "boolean").add("hash", "long")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                part = next(slices(batch.column(1).slice(i, 1)))
+                n = int(part.n_words()[0])
+                if n < LEAST_WORDS:
+                    continue
+                made = templates(part)
+                for size, literal in (min(n, window), False), (n, False), (n, True):
+                    hashes = template_windows(part, made, size, literal)[1]
+                    if len(hashes):
+                        break
+                same = np.zeros(len(hashes), np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(same + i)), pa.array(same + np.int32(size)), pa.array(same + literal == 1),
+                                                  pa.array(hashes.view(np.int64))], ["id", "size", "literal", "hash"])
+
+    return benchmark.select(F.col(item), F.col(text).cast("string").alias("__text")).mapInArrow(run, fields)
+
+
+def _text_windows(texts: DataFrame, key: str, text: str, shapes: list[tuple[int, bool]], wanted: np.ndarray) -> DataFrame:
+    """Rows (id, hash) of the windows of each size and kind, if ``wanted`` has the hash's cell."""
+    fields = texts.select(F.col(key).alias("id")).schema.add("hash", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
-                of_word = part.text_of_word()
-                for size in sizes:
-                    first, hashes = template_windows(part, size)
-                    if wanted is not None:
-                        hit = may_hold(wanted, hashes)
-                        first, hashes = first[hit], hashes[hit]
-                    row = of_word[first]
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + row)), pa.array(first - part.word_at[row]),
-                                                      pa.array(hashes.view(np.int64))], ["id", "place", "hash"])
+                if not len(part.starts):
+                    continue
+                of_word, made = part.text_of_word(), templates(part)
+                for size, literal in shapes:
+                    first, hashes = template_windows(part, made, size, literal)
+                    hit = may_hold(wanted, hashes)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + of_word[first[hit]])), pa.array(hashes[hit].view(np.int64))], ["id", "hash"])
 
     return texts.select(F.col(key), F.col(text).cast("string").alias("__text")).mapInArrow(run, fields)
 
@@ -120,21 +150,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     One row for each document and item of which at least ``least_share`` of the
     template windows occur in the document.  Items of 5 to 7 words match as a
-    whole; shorter ones, and texts that are null or empty, match nothing.
+    whole, as do those made up mostly of numbers, names and units; shorter ones, and
+    texts that are null or empty, match nothing.
     """
-    n_words = F.size(F.filter(F.split(F.col(item_text), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
-    items = benchmark.select(F.col(item), F.col(item_text), n_words.alias("__n")).where(F.col("__n") >= LEAST_WORDS)
-    sizes = sorted(r[0] for r in items.select(F.least("__n", F.lit(window))).distinct().collect())  # at most window - 4 numbers
-    if not sizes:
-        sizes = [window]
-    parts = [_all_windows(items.where(F.least("__n", F.lit(window)) == size), item, item_text, [size]) for size in sizes]
-    asked = parts[0]
-    for part in parts[1:]:
-        asked = asked.unionAll(part)
-    asked = asked.select(F.col("id").alias("__item"), "hash").distinct()
+    windows = _item_windows(benchmark, item, item_text, window)
+    shapes = sorted((r["size"], r["literal"]) for r in windows.select("size", "literal").distinct().collect())  # one for each length of an item, at most
+    asked = windows.select(F.col("id").alias("__item"), "hash").distinct()
     wanted = hash_filter(asked, FILTER_CELLS)
     total = asked.groupBy("__item").agg(F.count("*").alias("__of"))
-    found = _all_windows(docs, key, text, sizes, wanted).select("id", "hash").distinct().join(asked, "hash")
+    found = _text_windows(docs, key, text, shapes, wanted).distinct().join(asked, "hash")
     found = found.groupBy("id", "__item").agg(F.count("*").alias("n_windows")).join(total, "__item")
     return found.select(F.col("id").alias(key), F.col("__item").alias(item), "n_windows", (F.col("n_windows") / F.col("__of")).alias("share")).where(F.col("share") >= least_share)
 

@@ -162,6 +162,13 @@ def test_numbers_names_and_units_may_change_in_a_question(spark):
     assert set(shares) == {0, 1}
 
 
+def test_questions_of_little_but_numbers_are_found(spark):
+    texts = ["They ask: What is 17 times 23? Nobody knows.", "so 12 + 7 * 3 - 4 / 2 = ? is asked", "so 15 + 8 * 6 - 9 / 3 = ? is asked", "What is 18 times 23?"]
+    benchmark = spark.createDataFrame([(1, "What is 17 times 23?"), (2, "12 + 7 * 3 - 4 / 2 = ?")], "item_id long, text string")
+    found = contamination.find_contamination(docs_of(spark, texts), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 2), (2, 2)}
+
+
 def test_packing_leaves_no_gap_and_decodes(spark, odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     coder = tokenizers.Tokenizer.from_file(VOCABULARY)
