@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockflow.llm import contamination, divergence, language, neardup, packing, passages, perplexity, pieces, privacy, quality
 
 WORDS = "the of and stone river light garden window quiet market seven letter bridge morning".split()
@@ -72,6 +73,14 @@ def test_near_duplicates_equal_all_pairs(spark, n, percent):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == brute_links(texts, n, percent)
 
 
+def test_only_equal_texts_under_one_id_are_merged(spark):
+    rng = random.Random(6)
+    one, two, three, four = (" ".join(f"w{rng.randrange(10_000)}" for _ in range(40)) for _ in range(4))
+    docs = spark.createDataFrame([(None, one), (None, two), (1, three), (1, three), (1, four)], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted([one, two, three, four])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert neardup.components(links).agg(F.count("*"), F.max("component")).first() == (41, 0)
