@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockflow.session import new_work_dir
+from stockflow.session import new_work_dir, remove_own_folder
 
 
 def id_bucket(column: str, n: int) -> Column:
@@ -48,6 +48,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class WorkTables:
+    """Tables that one job needs on its way, in a new folder of their own.
+
+    Each cuts the lineage as ``written`` does.  ``last`` stores the result and
+    removes all others, since nothing reads them any more.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.purpose = spark, purpose
+        self.folder, self.count = new_work_dir(spark, purpose), 0
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        self.count += 1
+        path = f"{self.folder}/{self.count}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def last(self, df: DataFrame) -> DataFrame:
+        result = written(df, self.purpose)
+        remove_own_folder(self.spark, self.folder)
+        return result
+
+
 def hash_filter(hashes: DataFrame, cells: int) -> np.ndarray:
     """Bits that say which values of the column ``hash`` may occur, modulo ``cells`` (a power of 2 from 32,768).
 

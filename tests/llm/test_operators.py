@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stockflow.llm.columns import WorkTables
 from stockflow.llm import contamination, divergence, language, neardup, packing, passages, perplexity, pieces, privacy, quality
 
 WORDS = "the of and stone river light garden window quiet market seven letter bridge morning".split()
@@ -83,7 +84,7 @@ def test_only_equal_texts_under_one_id_are_merged(spark):
 
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    assert neardup.components(links).agg(F.count("*"), F.max("component")).first() == (41, 0)
+    assert neardup.components(links, WorkTables(spark, "chain")).agg(F.count("*"), F.max("component")).first() == (41, 0)
 
 
 def test_repeated_passages_equal_a_window_count(spark):
