@@ -18,10 +18,8 @@ How it runs on Spark
 Stock is state per stock key and acceptance is state per order id; each
 affects the other, so no single partitioning covers both.
 
-* The stock state is a fold per key: rows are hash-partitioned by key,
-  sorted by (key, seq) within partitions and scanned by ``mapInArrow``.  The
-  fold carries the current key's two quantities across Arrow batches, so a
-  key with a huge share of the orders streams through in bounded memory.
+* The stock state is a fold per key, in order (see ``stock_fold``).  A key with a
+  huge share of the orders is cut into segments that are judged in parallel.
 * Cross-key repeats of an id are settled by iteration: fold with the current
   DUPLICATE flags, recompute the flags from the accepted rows (an order is a
   duplicate iff an accepted row with its id has a smaller seq), and repeat
@@ -30,8 +28,10 @@ affects the other, so no single partitioning covers both.
   cuts lineage, so a round costs the changed keys, not the whole batch.  The earliest wrong
   flag is always fixed by the next round, so the loop ends with the exact
   serial answer; it is never cut short.
-* Invalid rows, ledger duplicates and rows without a usable stock record are
-  routed around the fold with plain column expressions.
+* Invalid rows take part in no join: they get their status at once.  Ledger
+  duplicates and rows without a usable stock record skip the fold.
+
+Restocks can arrive in between: they are further events of the fold.
 """
 
 from __future__ import annotations
@@ -41,106 +41,21 @@ import itertools
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.functions.validation import is_valid_all_rules, validation_messages
 from stockflow.operators.inventory import inventory_id
 from stockflow.operators.orders import order_total
+from stockflow.operators.stock_fold import fold_stock
 from stockflow.schemas import STOCK_KEY
 from stockflow.session import new_work_dir, remove_own_folder
 
 log = logging.getLogger(__name__)
 
-_FOLD_OUT = [
-    T.StructField("accepted", T.BooleanType()),
-    T.StructField("available_before", T.LongType()),
-    T.StructField("remaining", T.LongType()),
-]
-
-
-def _stock_fold() -> Callable[[Iterator], Iterator]:
-    """Build the fold function.
-
-    It is created inside this factory so that it is shipped to executors by
-    value and needs nothing but pyarrow there.
-    """
-    out_names = [f.name for f in _FOLD_OUT]
-
-    def _fold_stock(batches: Iterator) -> Iterator:
-        """Greedy all-or-nothing allocation over rows sorted by (key, seq).
-
-        Input rows carry the key, ``quantity`` and the key's opening ``_avail0``
-        and ``_res0`` (both non-null).  The state of the current key survives
-        batch boundaries, so memory stays at one Arrow batch per task.
-        """
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        cur_product = cur_warehouse = None
-        avail = res = 0
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
-                continue
-            names = batch.schema.names
-            product = batch.column(names.index("product_id"))
-            warehouse = batch.column(names.index("warehouse_id"))
-            quantity = batch.column(names.index("quantity")).to_pylist()
-            avail0 = batch.column(names.index("_avail0")).to_pylist()
-            res0 = batch.column(names.index("_res0")).to_pylist()
-            first_new = (product[0].as_py() != cur_product) or (warehouse[0].as_py() != cur_warehouse)
-            if n > 1:
-                changed = pc.or_(pc.not_equal(product.slice(1), product.slice(0, n - 1)),
-                                 pc.not_equal(warehouse.slice(1), warehouse.slice(0, n - 1))).to_pylist()
-            else:
-                changed = []
-            starts = [first_new] + changed
-            # next_start[i]: first row after i that begins another key.
-            next_start = [n] * (n + 1)
-            for i in range(n - 1, -1, -1):
-                next_start[i] = i + 1 if i + 1 < n and starts[i + 1] else next_start[i + 1]
-            accepted = [False] * n
-            before = [0] * n
-            remaining = [None] * n
-            i = 0
-            while i < n:
-                if starts[i]:
-                    avail = avail0[i]
-                    res = res0[i]
-                eff = avail - res
-                if eff <= 0:
-                    # Every order asks for at least one unit, so nothing else
-                    # of this key can ship in this batch: refuse the rest of
-                    # the key's run at once (a sold-out hot key costs O(1)).
-                    end = next_start[i]
-                    before[i:end] = [eff] * (end - i)
-                    i = end
-                    continue
-                before[i] = eff
-                q = quantity[i]
-                if eff >= q:
-                    avail -= q
-                    if res < 0:
-                        res = 0
-                    accepted[i] = True
-                    remaining[i] = avail - res
-                i += 1
-            cur_product = product[n - 1].as_py()
-            cur_warehouse = warehouse[n - 1].as_py()
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(accepted, pa.bool_()), pa.array(before, pa.int64()),
-                                       pa.array(remaining, pa.int64())],
-                names=names + out_names)
-
-    return _fold_stock
-
-
 def _order(order_cols: tuple[str, ...]) -> F.Column:
     """Processing order: ``seq``, or (*order_cols, seq) compared in turn."""
     if not order_cols:
@@ -148,35 +63,16 @@ def _order(order_cols: tuple[str, ...]) -> F.Column:
     return F.struct(*[F.col(c) for c in order_cols], F.col("seq"))
 
 
-def together_by_key(rows: DataFrame) -> DataFrame:
-    """Bring all rows of a stock key into one partition.
-
-    Partitioning by a hash of the key, not by the key itself, keeps this
-    exchange apart from that of a join on the key.  Spark would otherwise drop
-    it after such a join, and could then split a hot key over several tasks.
-    """
-    return rows.repartition(F.xxhash64(*STOCK_KEY))
-
-
-def fold_stock(rows: DataFrame, order_cols: tuple[str, ...] = ()) -> DataFrame:
-    """Run the allocation fold over ``rows`` (one partition pass per key)."""
-    out_schema = T.StructType(list(rows.schema.fields) + _FOLD_OUT)
-    return (together_by_key(rows)
-            .sortWithinPartitions(*STOCK_KEY, *order_cols, "seq")
-            .mapInArrow(_stock_fold(), out_schema))
-
-
 def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None,
               order_cols: tuple[str, ...]) -> DataFrame:
-    """Validity, ledger membership, stock record and repeated-id markers."""
+    """Ledger membership, stock record and repeated-id markers of valid orders."""
     stock = inventory.select(
         *STOCK_KEY,
         F.col("quantity_available").alias("_avail0"),
         F.col("quantity_reserved").alias("_res0"),
         F.col("reorder_threshold").alias("_threshold"),
         F.lit(True).alias("_has_stock"))
-    base = (feed.withColumn("_valid", is_valid_all_rules())
-            .join(stock, STOCK_KEY, "left")
+    base = (feed.join(stock, STOCK_KEY, "left")
             .withColumn("_has_stock", F.coalesce("_has_stock", F.lit(False))))
     if ledger_ids is not None:
         ledger = ledger_ids.select("order_id").distinct().withColumn("_in_ledger", F.lit(True))
@@ -184,7 +80,7 @@ def _annotate(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | Non
         base = base.withColumn("_in_ledger", F.coalesce("_in_ledger", F.lit(False)))
     else:
         base = base.withColumn("_in_ledger", F.lit(False))
-    base = base.withColumn("_open", F.col("_valid") & ~F.col("_in_ledger"))
+    base = base.withColumn("_open", ~F.col("_in_ledger"))
     base = base.withColumn("_eligible", F.col("_open") & F.col("_has_stock")
                            & F.col("_avail0").isNotNull() & F.col("_res0").isNotNull())
     # A row can only become a duplicate when an eligible row of its id comes
@@ -254,7 +150,16 @@ class _Layers:
                 .drop("_layer", "_latest"))
 
 
-def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
+def _folded(orders: DataFrame, restocks: DataFrame | None, folder: str, order_cols: tuple[str, ...]) -> DataFrame:
+    """Verdicts of ``orders``, written to ``folder``; ``restocks`` of their keys arrive in between."""
+    if restocks is None:
+        return _materialize(fold_stock(orders, f"{folder}-keys", order_cols), folder)
+    events = (orders.withColumn("_restock", F.lit(False))
+              .unionByName(restocks.withColumn("_restock", F.lit(True)), allowMissingColumns=True))
+    return _materialize(fold_stock(events, f"{folder}-keys", order_cols).filter(~F.col("_restock")), folder)
+
+
+def _settle(eligible: DataFrame, contested: DataFrame, restocks: DataFrame | None, work_dir: str,
             cached: list[DataFrame], order_cols: tuple[str, ...]) -> DataFrame:
     """Fold and re-flag until the duplicate flags are stable.
 
@@ -266,15 +171,14 @@ def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
     """
     if contested.isEmpty():
         # No id repeats among rows that could ship: one fold is exact.
-        return _materialize(fold_stock(eligible, order_cols), f"{work_dir}/folded-0")
+        return _folded(eligible, restocks, f"{work_dir}/folded-0", order_cols)
     # First guess: every repeated id ships on its first eligible row, so all
     # its later rows are duplicates.  Only ids whose first try is refused
     # make the next round refold their keys.  Any guess settles to the same
     # answer; a good one saves rounds.
     flags = contested.select("seq", *STOCK_KEY)
     started = time.monotonic()
-    layers = _Layers(_materialize(fold_stock(eligible.join(flags.select("seq"), "seq", "left_anti"), order_cols),
-                                  f"{work_dir}/folded-0"))
+    layers = _Layers(_folded(eligible.filter(~F.col("_contested")), restocks, f"{work_dir}/folded-0", order_cols))
     log.info("first fold written in %.2f s", time.monotonic() - started)
     # Each round mends at least the earliest wrong flag, so this ends.
     for round_no in itertools.count(1):
@@ -291,7 +195,8 @@ def _settle(eligible: DataFrame, contested: DataFrame, work_dir: str,
             return layers.current()
         refold = (eligible.join(dirty, STOCK_KEY, "left_semi")
                   .join(new_flags.select("seq"), "seq", "left_anti"))
-        layers.add(round_no, dirty, _materialize(fold_stock(refold, order_cols), f"{work_dir}/folded-{round_no}"))
+        again = None if restocks is None else restocks.join(dirty, STOCK_KEY, "left_semi")
+        layers.add(round_no, dirty, _folded(refold, again, f"{work_dir}/folded-{round_no}", order_cols))
         log.info("round %d: refolded changed keys after %.2f s", round_no, time.monotonic() - started)
         flags = new_flags
 
@@ -304,7 +209,7 @@ def _null_stock_column() -> F.Column:
 
 def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame | None = None,
                    work_dir: str | None = None, output: str | None = None, partition_by: str | None = None,
-                   order_cols: tuple[str, ...] = ()) -> DataFrame:
+                   order_cols: tuple[str, ...] = (), restocks: DataFrame | None = None) -> DataFrame:
     """Fulfil one batch of raw orders against opening stock and a ledger.
 
     ``feed`` has the raw order columns and a unique ``seq``; ``inventory``
@@ -314,7 +219,13 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     Returns one row per feed row: the feed columns plus ``total_amount``,
     ``status``, ``result``, ``error_message``, ``messages``, ``committed``,
     ``available_before``, ``remaining_stock``, ``reorder_threshold`` and the
-    opening ``quantity_available`` / ``quantity_reserved`` of its stock key.
+    opening ``quantity_available`` / ``quantity_reserved`` of its stock key
+    (null for INVALID rows, whose stock is never looked up).
+
+    ``restocks`` (stock key, ``quantity``, a unique ``seq`` of their own and
+    ``order_cols``) add to available stock on their way.  At equal ``order_cols``
+    they come before orders.  Those without a quantity or a stock record with both
+    figures change nothing.
 
     The iteration runs Spark jobs (a write and an emptiness check per round)
     and keeps its round tables in ``work_dir``, by default a fresh folder
@@ -332,15 +243,20 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     # The annotated rows feed the fold, the refolds and the final assembly,
     # so they are computed once and written.
     cached: list[DataFrame] = []
-    rows = _materialize(_annotate(feed, inventory, ledger_ids, order_cols), f"{rounds_dir}/annotated")
+    rows = _materialize(_annotate(feed.filter(is_valid_all_rules()), inventory, ledger_ids, order_cols),
+                        f"{rounds_dir}/annotated")
     eligible = rows.filter(F.col("_eligible"))
     # Only the columns the fold needs go through Python; results come back
     # by seq.
     narrow = eligible.select(*STOCK_KEY, "seq", *order_cols, "order_id", "quantity", "_avail0", "_res0",
-                             "_repeated")
+                             "_repeated", "_contested")
     contested = eligible.filter(F.col("_contested")).select("seq", *order_cols, "order_id", *STOCK_KEY)
     started = time.monotonic()
-    folded = _settle(narrow, contested, rounds_dir, cached, order_cols)
+    if restocks is not None:
+        opening = inventory.select(*STOCK_KEY, F.col("quantity_available").alias("_avail0"), F.col("quantity_reserved").alias("_res0"))
+        restocks = (restocks.select(*STOCK_KEY, "seq", *order_cols, "quantity").join(opening, STOCK_KEY)
+                    .filter(F.col("quantity").isNotNull() & F.col("_avail0").isNotNull() & F.col("_res0").isNotNull()))
+    folded = _settle(narrow, contested, restocks, rounds_dir, cached, order_cols)
     log.info("allocation settled in %.2f s", time.monotonic() - started)
 
     # Final duplicate status of the rows that never entered the fold.
@@ -350,8 +266,7 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
     others_dup = F.col("_open") & F.coalesce(F.col("_accepted_at") < _order(order_cols), F.lit(False))
     others = others.select(
         "*",
-        F.when(~F.col("_valid"), F.lit(S.INVALID))
-        .when(F.col("_in_ledger") | others_dup, F.lit(S.DUPLICATE))
+        F.when(F.col("_in_ledger") | others_dup, F.lit(S.DUPLICATE))
         .when(~F.col("_has_stock"), F.lit(S.NO_INVENTORY_RECORD))
         .otherwise(F.lit(S.ERROR)).alias("status"),
         F.lit(False).alias("committed"),
@@ -372,7 +287,8 @@ def process_orders(feed: DataFrame, inventory: DataFrame, ledger_ids: DataFrame
         "available_before",
         "remaining")
 
-    combined = judged.unionByName(others)
+    invalid = feed.filter(~is_valid_all_rules()).withColumn("status", F.lit(S.INVALID)).withColumn("committed", F.lit(False))
+    combined = judged.unionByName(others).unionByName(invalid, allowMissingColumns=True)
     status = F.col("status")
     error_message = (
         F.when(status == S.INVALID, F.array_join(validation_messages(), "; "))

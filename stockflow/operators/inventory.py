@@ -183,20 +183,28 @@ def health_by_warehouse(stock: DataFrame) -> DataFrame:
             .orderBy("warehouse_id", "stock_health"))
 
 
-def stock_restock(inventory: DataFrame, moves: DataFrame) -> DataFrame:
-    """Opening stock plus restocked units per key (exact 'RESTOCK' moves).
+def restock_events(moves: DataFrame) -> DataFrame:
+    """Exact 'RESTOCK' moves as events of a fulfilment run: stock key, quantity,
+    the time they arrive and their place among events of that time."""
+    return (moves.filter((F.col("move_type") == "RESTOCK") & F.col("quantity").isNotNull())
+            .select(*STOCK_KEY, "quantity", F.col("moved_at").alias("received_at"), F.col("move_id").alias("seq")))
+
+
+def add_restocks(inventory: DataFrame, restocks: DataFrame) -> DataFrame:
+    """``inventory`` with the quantities of ``restocks`` added to available stock.
 
     Restocks commute, so the per-key sum is reduced map-side; keys without a
-    record are dropped by the join.
+    record are dropped by the join, and unknown stock stays unknown.
     """
-    added = (moves.filter((F.col("move_type") == "RESTOCK") & F.col("quantity").isNotNull())
-             .groupBy(*STOCK_KEY).agg(F.sum("quantity").alias("_added")))
-    return (inventory.select(*STOCK_KEY, "quantity_available", "quantity_reserved")
-            .join(added, STOCK_KEY, "left")
-            .select(*STOCK_KEY,
-                    (F.col("quantity_available") + F.coalesce("_added", F.lit(0))).cast("int")
-                    .alias("quantity_available"),
-                    "quantity_reserved"))
+    added = restocks.groupBy(*STOCK_KEY).agg(F.sum("quantity").alias("_added"))
+    total = (F.col("quantity_available") + F.coalesce("_added", F.lit(0))).cast("int")
+    return (inventory.join(added, STOCK_KEY, "left").withColumn("quantity_available", total)
+            .select(*inventory.columns))
+
+
+def stock_restock(inventory: DataFrame, moves: DataFrame) -> DataFrame:
+    """Opening stock plus restocked units per key (exact 'RESTOCK' moves)."""
+    return add_restocks(inventory, restock_events(moves)).select(*STOCK_KEY, "quantity_available", "quantity_reserved")
 
 
 STOCK_RESTOCK_SQL = f"""

@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockflow.operators.allocation import together_by_key
 from stockflow.operators.inventory import effective
+from stockflow.operators.stock_fold import together
 from stockflow.schemas import STOCK_KEY
 
 MOVE_TYPES = ["RESTOCK", "RESERVE", "FULFIL"]
@@ -107,9 +107,7 @@ def replay_moves(moves: DataFrame, inventory: DataFrame) -> DataFrame:
             .join(stock, STOCK_KEY, "left")
             .withColumn("_has_record", F.coalesce("_has_record", F.lit(False))))
     out_schema = T.StructType(list(rows.schema.fields) + _FOLD_OUT)
-    return (together_by_key(rows)
-            .sortWithinPartitions(*STOCK_KEY, "move_id")
-            .mapInArrow(_moves_fold(), out_schema))
+    return together(rows, "move_id").mapInArrow(_moves_fold(), out_schema)
 
 
 def stock_reserve(moves: DataFrame, inventory: DataFrame) -> DataFrame:

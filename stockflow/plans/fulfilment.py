@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.operators import allocation, audit
+from stockflow.operators.inventory import add_restocks
 
 TABLES = ("outcomes", "ledger", "closing", "alerts", "errors", "audit")
 
@@ -50,14 +51,21 @@ def read_run(spark: SparkSession, folder: str, derived: tuple[str, ...] = TABLES
 
 def run_batch(spark: SparkSession, feed: DataFrame, inventory: DataFrame, folder: str, *,
               ledger_ids: DataFrame | None = None, run_id: str, run_ts: dt.datetime,
-              notes: str | None = None, derived: tuple[str, ...] = TABLES[1:]) -> RunTables:
+              notes: str | None = None, derived: tuple[str, ...] = TABLES[1:],
+              restocks: DataFrame | None = None) -> RunTables:
     """Fulfil ``feed`` against ``inventory`` and the ``ledger_ids`` accepted
     before, and write the run's tables to ``folder`` (overwriting a partial
     attempt, so a retried run is idempotent).  ``derived`` names the tables
-    written besides ``outcomes``."""
+    written besides ``outcomes``.
+
+    With ``restocks`` (see ``inventory.restock_events``) orders are taken by the
+    time they were received, and closing stock holds what was restocked."""
     started = time.monotonic()
     outcomes = allocation.process_orders(feed, inventory, ledger_ids, work_dir=f"{folder}/_rounds",
-                                         output=f"{folder}/outcomes")
+                                         output=f"{folder}/outcomes", restocks=restocks,
+                                         order_cols=() if restocks is None else ("received_at",))
+    if restocks is not None:
+        inventory = add_restocks(inventory, restocks)
     builders = {
         "ledger": lambda: allocation.ledger_of(outcomes),
         "closing": lambda: allocation.closing_inventory(inventory, outcomes, run_ts),

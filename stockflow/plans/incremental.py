@@ -9,9 +9,10 @@ partitioned by ``step`` (an intake batch number or a stream epoch):
     <state>/alerts/step=<n>, <state>/errors/step=<n>
     <state>/audit/step=<n>           one run audit row per step
     <state>/closing/step=<n>         full stock snapshot after the last step of a run
-    <state>/commits/from-<n>         marker rows of a run that began at step n, written last
+    <state>/commits/from-<n>         marker rows of a run that began at step n, written last,
+                                     with the schemas of the tables
 
-A run takes every pending step at once.  It opens the closing stock of the
+A run takes up to ``GROUP`` pending steps at once.  It opens the closing stock of the
 last committed step (or the opening inventory) and the ledger of all
 committed steps, and fulfils the pending orders in (step, seq) order in a
 single allocation pass: processing the steps one after another, each
@@ -26,12 +27,14 @@ before it overlaid with the later ``stock_changes``.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockflow.functions import ntz
 from stockflow.functions import status as S
@@ -39,6 +42,11 @@ from stockflow.operators import allocation, audit
 from stockflow.schemas import STOCK_KEY
 
 STEP = "step"
+# Intake batches fulfilled and committed together; a stop costs this many at most.
+GROUP = 10
+
+
+_MARKS = f"{STEP} long, schemas string"
 
 
 def _write_steps(df: DataFrame, path: str) -> None:
@@ -59,6 +67,7 @@ class FulfilmentState:
         self.opening_ledger = opening_ledger
         self.tables = tables
         self._committed: list[int] | None = None
+        self._schemas: dict[str, StructType] = {}
 
     def path(self, table: str) -> str:
         return f"{self.state_dir}/{table}"
@@ -71,10 +80,12 @@ class FulfilmentState:
         """
         if self._committed is None:
             try:
-                marks = self.spark.read.parquet(f"{self.path('commits')}/*")
-                self._committed = sorted(r[0] for r in marks.select(STEP).distinct().collect())
+                marks = self.spark.read.schema(_MARKS).parquet(f"{self.path('commits')}/*").collect()
             except AnalysisException:
-                self._committed = []
+                marks = []
+            self._committed = sorted({r[STEP] for r in marks})
+            for r in sorted(marks, key=lambda r: r[STEP]):
+                self._schemas |= {name: StructType.fromJson(s) for name, s in json.loads(r["schemas"]).items()}
         return list(self._committed)
 
     def table(self, name: str) -> DataFrame:
@@ -82,18 +93,18 @@ class FulfilmentState:
         steps = self.committed_steps()
         if not steps:
             raise ValueError("no committed steps yet")
-        # A table that got no rows yet has no files to take a schema from.
-        schema = self.spark.read.parquet(f"{self.path('schemas')}/{name}").schema
-        return self.spark.read.schema(schema).parquet(self.path(name)).filter(F.col(STEP).isin(steps))
+        # A table that got no rows yet has no files, maybe no folder, to take a schema from.
+        schema = self._schemas[name]
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name)).filter(F.col(STEP).isin(steps))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
 
     def write(self, name: str, df: DataFrame) -> None:
-        """Write the steps of ``df`` to table ``name``, and its schema beside it."""
-        self._note_schema(name, df)
+        """Write the steps of ``df`` to table ``name``; the next commit names its schema."""
+        self._schemas[name] = df.schema
         _write_steps(df, self.path(name))
 
-    def _note_schema(self, name: str, df: DataFrame) -> None:
-        self.spark.createDataFrame([], df.schema).write.mode("overwrite").parquet(f"{self.path('schemas')}/{name}")
-
     def latest_stock(self) -> DataFrame:
         """Stock after the last committed step (opening stock if none)."""
         steps = self.committed_steps()
@@ -146,7 +157,7 @@ class FulfilmentState:
                                   output=self.path("outcomes"), partition_by=STEP,
                                   order_cols=(STEP,) if len(todo) > 1 else ())
         outcomes = self.spark.read.parquet(self.path("outcomes")).filter(F.col(STEP).isin(todo))
-        self._note_schema("outcomes", outcomes)
+        self._schemas["outcomes"] = outcomes.schema
         if "ledger" in self.tables:
             self.write("ledger", allocation.ledger_of(outcomes))
         if "alerts" in self.tables:
@@ -163,8 +174,9 @@ class FulfilmentState:
         if before_commit is not None:
             before_commit()
         # One file names all steps of the pass, so that they commit together or not at all.
-        marks = self.spark.createDataFrame([(s,) for s in todo], f"{STEP} long").coalesce(1)
-        marks.withColumn("committed_at", ntz(run_ts)).write.mode("overwrite").parquet(f"{self.path('commits')}/from-{todo[0]}")
+        schemas = json.dumps({name: schema.jsonValue() for name, schema in self._schemas.items()})
+        marks = self.spark.createDataFrame([(s, schemas if s == todo[-1] else "{}") for s in todo], _MARKS).coalesce(1)
+        marks.write.mode("overwrite").parquet(f"{self.path('commits')}/from-{todo[0]}")
         self._committed = sorted(set(self.committed_steps()) | set(todo))
 
 
@@ -186,21 +198,20 @@ def step_stock_changes(opening: DataFrame, outcomes: DataFrame, run_ts: dt.datet
 
 
 def step_audit(outcomes: DataFrame, run_id: Column, run_ts: dt.datetime, elapsed_ms: int) -> DataFrame:
-    """One audit row per step.  Steps of one run are processed together, so
-    the run's time is shared among them in proportion to their rows."""
+    """One audit row per step.  ``elapsed_ms`` is the measured time of the pass that
+    took the step; steps of one pass start and end together, so each took that long."""
     result = F.col("result")
     counts = outcomes.groupBy(STEP).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(result == S.SUCCESS).cast("int").alias("total_success"),
         F.count_if(result == S.FAILED).cast("int").alias("total_failed"),
         F.count_if(result == S.SKIPPED).cast("int").alias("total_skipped"))
-    everything = Window.partitionBy()
     return counts.select(
         run_id.cast("string").alias("run_id"),
         ntz(run_ts).alias("run_timestamp"),
         F.col("_n").cast("int").alias("total_input"),
         "total_success", "total_failed", "total_skipped",
-        F.round(F.lit(elapsed_ms) * F.col("_n") / F.sum("_n").over(everything)).cast("int").alias("duration_ms"),
+        F.lit(elapsed_ms).cast("int").alias("duration_ms"),
         S.run_status(F.col("total_success"), F.col("total_failed")).alias("status"),
         F.lit(None).cast("string").alias("notes"),
         STEP)
@@ -211,8 +222,8 @@ def run_incremental(spark: SparkSession, feed: DataFrame, inventory: DataFrame,
                     batches: list[int] | None = None) -> FulfilmentState:
     """Fulfil ``feed`` intake batch after intake batch (``batch_no`` order).
 
-    Every batch without a commit marker is processed, in one pass, starting
-    from the stock and ids the committed batches left; ``batches`` limits
+    Every batch without a commit marker is processed, ``GROUP`` of them in a pass,
+    starting from the stock and ids the committed batches left; ``batches`` limits
     the run to those batch numbers (for runs as batches arrive).  Re-running
     with the same ``state_dir`` resumes at the first unfinished batch.
     """
@@ -223,7 +234,7 @@ def run_incremental(spark: SparkSession, feed: DataFrame, inventory: DataFrame,
     pending = [b for b in sorted(batches) if b not in done]
     if pending and done and pending[0] < max(done):
         raise ValueError("batches must be processed in order; an earlier batch arrived late")
-    if pending:
+    for first in range(0, len(pending), GROUP):
         state.run(feed, F.col("batch_no"), run_id=F.concat(F.lit("batch-"), F.col(STEP).cast("string")),
-                  run_ts=run_ts, pending=pending)
+                  run_ts=run_ts, pending=pending[first:first + GROUP])
     return state

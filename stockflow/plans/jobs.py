@@ -9,15 +9,17 @@ layouts, state) put them in a fresh folder below ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.operators import audit, inventory, moves, orders, publish, reports
+from stockflow.operators import audit, followup, inventory, moves, orders, publish, reports, turnover
+from stockflow.plans import history, refresh
 from stockflow.plans.fulfilment import RunTables, run_batch
 from stockflow.plans.incremental import run_incremental
 from stockflow.session import new_work_dir
-from stockflow.sources import layout, tables
+from stockflow.sources import layout, store, tables
 from stockflow.streaming import moves_stream, order_stream
 
 # The run clock of the jobs: the close of the order period the tables cover.
@@ -558,3 +560,84 @@ def stock_after_batch(spark: SparkSession, base_dir: str, batch_no: int = STOCK_
 def tier_migration_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers moving between value tiers per month."""
     return reports.tier_migration_by_month(tables.order_master(spark, base_dir))
+
+
+# --------------------------------------------------------------------------
+# Restocks during a run
+# --------------------------------------------------------------------------
+
+def _restocked_run(spark: SparkSession, base_dir: str, derived: tuple[str, ...]) -> tuple[RunTables, DataFrame, DataFrame]:
+    """The feed fulfilled while restocks arrive; also the opening stock and the restocks."""
+    opening = _written(spark, current_inventory(spark, base_dir), "opening-stock")
+    restocks = inventory.restock_events(tables.stock_moves(spark, base_dir))
+    run = run_batch(spark, tables.order_feed(spark, base_dir), opening, new_work_dir(spark, "restocked-run"),
+                    run_id=FEED_RUN_ID, run_ts=RUN_TS, derived=derived, restocks=restocks)
+    return run, opening, restocks
+
+
+def fulfil_with_restocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Final status of every raw order when each meets the stock of its own moment."""
+    return _restocked_run(spark, base_dir, ("closing",))[0].outcomes.select(*OUTCOME_COLUMNS)
+
+
+def warehouse_stock_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units shipped per warehouse and month against the average stock held."""
+    run, opening, restocks = _restocked_run(spark, base_dir, ())
+    return turnover.stock_turnover(run.outcomes, opening, restocks)
+
+
+# --------------------------------------------------------------------------
+# Lasting tables
+# --------------------------------------------------------------------------
+
+def record_run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record every intake batch in the lasting error log, run audit and ledger,
+    and compare each run's counts with its logged errors."""
+    outcomes, state = incremental_outcomes(spark, base_dir)
+    kept = history.open_history(spark, new_work_dir(spark, "run-history"), tables.order_errors(spark, base_dir), tables.etl_runs(spark, base_dir))
+    run_id = F.concat(F.lit("batch-"), F.col("batch_no").cast("string"))
+    errors = audit.error_log(outcomes, "", RUN_TS, keep=("batch_no",)).withColumn("run_id", run_id)
+    accepted = state.table("ledger").select(run_id.alias("run_id"), "order_id")
+    history.record_runs(kept, state.table("audit"), errors, accepted)
+    return history.compare_runs(kept.table(history.AUDIT), kept.table(history.ERRORS))
+
+
+def run_and_refresh_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fulfil the feed, update stored orders, stock and logs, and refresh all six
+    reports from them; returns the overview per warehouse."""
+    refreshed = refresh.run_and_refresh(
+        spark, new_work_dir(spark, "refresh"), feed=tables.order_feed(spark, base_dir), stock=current_inventory(spark, base_dir),
+        stored=tables.order_master(spark, base_dir), errors=tables.order_errors(spark, base_dir), run_id=FEED_RUN_ID, run_ts=RUN_TS)
+    return refresh.warehouse_overview(refreshed)
+
+
+def resolve_logged_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The error log with the errors of fulfilled orders closed, written as a new table."""
+    return _written(spark, followup.resolve_errors(tables.order_errors(spark, base_dir), tables.order_master(spark, base_dir)), "resolved-errors")
+
+
+def table_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create the store's tables and fill the inventory from current stock, with declared defaults."""
+    database = f"stockflow_{uuid.uuid4().hex[:12]}"
+    store.create_tables(spark, database)
+    return store.append_rows(current_inventory(spark, base_dir), database, "inventory", RUN_TS)
+
+
+def inventory_init(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fresh stock records from the latest counts, with nothing reserved."""
+    return _written(spark, inventory.inventory_init(current_inventory(spark, base_dir), RUN_TS), "new-inventory")
+
+
+# --------------------------------------------------------------------------
+# Following up refused and skipped orders
+# --------------------------------------------------------------------------
+
+def changed_resends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Skipped duplicates whose content differs from the order that shipped."""
+    return followup.changed_resends(feed_run(spark, base_dir, ()).outcomes)
+
+
+def reroute_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Other warehouses that could ship the orders a run refused for want of stock."""
+    run = feed_run(spark, base_dir, ("closing",))
+    return followup.reroute_options(run.outcomes, run.closing)

@@ -37,15 +37,25 @@ def messages(o):
     return m
 
 
-def process(orders, stock, ledger=()):
+def process(orders, stock, ledger=(), restocks=None):
     """orders: dicts in any order; stock: {(product, warehouse): dict}.
 
+    With restocks (dicts of stock moves), events are taken by time, restocks first.
+
     Returns ({seq: outcome}, closing stock dict, accepted id set)."""
     stock = {k: dict(v) for k, v in stock.items()}
     accepted = set(ledger)
     out = {}
-    for o in sorted(orders, key=lambda r: r["seq"]):
+    timeline = sorted(orders, key=lambda r: r["seq"])
+    if restocks is not None:
+        timeline = sorted([*restocks, *timeline], key=lambda r: r.get("moved_at") or r["received_at"])
+    for o in timeline:
         q = o["quantity"]
+        if "move_id" in o:
+            s = stock.get((o["product_id"], o["warehouse_id"]))
+            if s is not None and q is not None and s["quantity_available"] is not None:
+                s["quantity_available"] += q
+            continue
         total = None if q is None or o["unit_price"] is None else (Decimal(q) * o["unit_price"]).quantize(
             Decimal("0.01"))
         row = {"seq": o["seq"], "order_id": o["order_id"], "total_amount": total, "remaining_stock": None,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import sf_dir
-from stockflow.operators import allocation, inventory, reports
+from stockflow.operators import stock_fold, inventory, reports
 from stockflow.plans import jobs
 from stockflow.sources import tables
 
@@ -62,13 +62,14 @@ def test_pending_demand_aggregates_before_the_join(spark):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,PENDING)" in plan
 
 
-def test_fold_is_one_key_shuffle_and_a_sort(spark):
+def test_fold_is_one_key_shuffle_and_a_sort(spark, scratch):
     base = sf_dir("sf0.001")
     feed = tables.order_feed(spark, base).select("product_id", "warehouse_id", "seq", "order_id", "quantity",
                                                  F.lit(5).alias("_avail0"), F.lit(0).alias("_res0"),
                                                  F.lit(False).alias("_repeated"))
-    plan = _plan(allocation.fold_stock(feed))
+    plan = _plan(stock_fold.fold_stock(feed, scratch))
     nodes = [line.split(") ", 1)[1] for line in plan.splitlines() if re.match(r"^\(\d+\) ", line)]
     assert nodes.count("MapInArrow") == 1
     assert sum(n.startswith("Exchange") for n in nodes) == 1
-    assert "hashpartitioning(product_id" in plan and "REPARTITION_BY_COL" in plan
+    # The exchange is by a hash of the key, so that no join's exchange can stand in for it.
+    assert "hashpartitioning(xxhash64(product_id" in plan.replace("_nondeterministic", "") or "hashpartitioning(_" in plan
