@@ -32,7 +32,7 @@ END = 2
 # How byte-level tokenizers cut a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space beyond ASCII, next to ASCII white space: there a cut before the latter would change the tokens.
-_WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \t-\r]"
+WIDE_SPACE = r"[\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}][ \t-\r]"
 
 
 class Encoder:
@@ -50,7 +50,7 @@ class Encoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """Each text's row in the column and its token ids, in order."""
         column = pc.fill_null(column, "")
-        whole = pc.match_substring_regex(column, _WIDE_SPACE).to_numpy(zero_copy_only=False)
+        whole = pc.match_substring_regex(column, WIDE_SPACE).to_numpy(zero_copy_only=False)
         for part in slices(column, 1 << 22):
             # Words with the space before them; what follows the last word of a text is one more.
             tail = part.text_at[1:]
