@@ -36,7 +36,20 @@ from stockflow.llm.words import range_hashes, slices
 
 # The list of frequent pairs is bounded (16 MB); rarer ones are joined.
 MOST_PAIRS = 1 << 20
-SLICE = 1 << 22
+SLICE = 1 << 21
+
+
+def _last(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the last of a run of equal ones."""
+    ends = np.ones(len(values), bool)
+    ends[:-1] = values[1:] != values[:-1]
+    return ends
+
+
+def _different(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending."""
+    values = np.sort(values)
+    return values[_last(values)]
 
 
 @dataclass
@@ -102,6 +115,8 @@ class Aligner:
             self.a_size[i] = len(piece)
         self.b_size = np.array([len(x) for x in self.b_bytes])
         self.blank = self.piece_coder.piece_to_id("▁")
+        # Each id with a comma, or with what ends its half of a group.
+        self.written = [f"{i}{end}" for ids, close in ((self.a_size, "|"), (self.b_size, ";")) for i in range(len(ids)) for end in (",", close)]
         # White space that is part of longer pieces could be joined to the word before it.
         inner = {c for x in names for c in x if c in "\t\n\v\f\r"}
         self.odd = WIDE_SPACE + ("|[" + "".join(f"\\x{ord(c):02x}" for c in sorted(inner)) + "]" if inner else "")
@@ -125,11 +140,11 @@ class Alignment:
     """The different words of a slice, aligned, and the words of each text."""
 
     def __init__(self, aligner: Aligner, part, whole: np.ndarray):
-        self.first, self.n_texts = part.first, len(part)
+        self.first, self.n_texts, self.first_b = part.first, len(part), len(aligner.a_size)
         tail = part.text_at[1:]
         last = np.where(part.n_words() > 0, part.ends[np.maximum(part.word_at[1:] - 1, 0)] if len(part.ends) else 0, part.text_at[:-1])
         inside = part.ends[~whole[part.text_of_word()]]
-        ends = np.unique(np.concatenate([inside, tail[(last < tail) | whole]]))
+        ends = _different(np.concatenate([inside, tail[(last < tail) | whole]]))
         starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
         _, first, self.again = np.unique(range_hashes(part.data.astype(np.uint64) + np.uint64(1), starts, ends), return_index=True, return_inverse=True)
         self.text = np.searchsorted(part.text_at, ends, "left") - 1
@@ -169,7 +184,7 @@ class Alignment:
         of_a = links.row_of_value()
         self.pairs = self.a.ids[of_a] << 32 | self.b.ids[links.columns]
         self.pair_word = self.a.word[of_a]
-        both = np.intersect1d(self.a.ends, self.b.ends)
+        both = np.intersect1d(self.a.ends, self.b.ends, assume_unique=True)
         self.group_a, self.group_b = np.searchsorted(both, self.a.ends), np.searchsorted(both, self.b.ends)
         in_a, in_b = Matrix.of_owners(self.group_a, len(both)), Matrix.of_owners(self.group_b, len(both))
         shared = in_a.transposed().times(in_b)
@@ -184,22 +199,27 @@ class Alignment:
     def count(self, word: np.ndarray) -> np.ndarray:
         return self.per_text(np.bincount(word, minlength=self.n_words))
 
-    def pairs_of_texts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text and number of each of its words' pairs, and how often the text has it; numbers count the different pairs of the slice."""
+    def pairs_of_texts(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, place in ``pairs``, and times for each different word of a text and each of the word's ``chosen`` pairs."""
         words, times = np.unique(self.text * self.n_words + self.again, return_counts=True)
-        at = np.searchsorted(self.pair_word, np.arange(self.n_words + 1))
+        at = np.searchsorted(self.pair_word[chosen], np.arange(self.n_words + 1))
         size = np.diff(at)[words % self.n_words] if self.n_words else words
         ends = np.cumsum(size)
         links = np.arange(size.sum()) + np.repeat(at[words % max(self.n_words, 1)] - (ends - size), size)
-        return np.repeat(words // max(self.n_words, 1), size), links, np.repeat(times, size)
+        return np.repeat(words // max(self.n_words, 1), size), chosen[links], np.repeat(times, size)
+
+    def group_names(self, written: list[str]) -> list[str]:
+        """For each word, its groups as text: ids of one tokenizer, a bar, ids of the other, a semicolon.
 
-    def group_names(self) -> list[str]:
-        """For each word, its groups as text: ids of one tokenizer, a bar, ids of the other."""
-        a, b = self.a.ids.tolist(), self.b.ids.tolist()
-        names = [[] for _ in range(self.n_words)]
-        for word, i, j, k, m in zip(self.group_word.tolist(), self.in_a.start[:-1].tolist(), self.in_a.start[1:].tolist(), self.in_b.start[:-1].tolist(), self.in_b.start[1:].tolist(), strict=True):
-            names[word].append(",".join(map(str, a[i:j])) + "|" + ",".join(map(str, b[k:m])))
-        return [";".join(x) for x in names]
+        ``written`` has each id with what follows it (see ``Aligner.written``).
+        """
+        last_a, last_b = _last(self.group_a), _last(self.group_b)
+        codes = np.zeros(len(last_a) + len(last_b), np.int64)
+        codes[np.arange(len(last_a)) + self.in_b.start[self.group_a]] = 2 * self.a.ids + last_a
+        codes[np.arange(len(last_b)) + self.in_a.start[self.group_b + 1]] = 2 * (self.b.ids + self.first_b) + last_b
+        ends = np.cumsum(np.bincount(self.a.word, minlength=self.n_words) + np.bincount(self.b.word, minlength=self.n_words)).tolist()
+        names = [written[c] for c in codes.tolist()]
+        return ["".join(names[i:j]) for i, j in zip([0, *ends[:-1]], ends, strict=True)] if ends else []
 
 
 def _counted_pairs(docs: DataFrame, vocabulary: dict[bytes, int], pieces: bytes) -> DataFrame:
@@ -210,8 +230,8 @@ def _counted_pairs(docs: DataFrame, vocabulary: dict[bytes, int], pieces: bytes)
         for batch in batches:
             for part in aligner.slices(batch.column(0)):
                 different, number = np.unique(part.pairs, return_inverse=True)
-                text, link, _ = part.pairs_of_texts()
-                held = np.unique(text * max(len(different), 1) + number[link])
+                text, link, _ = part.pairs_of_texts(np.arange(len(part.pairs)))
+                held = _different(text * max(len(different), 1) + number[link])
                 counts = np.bincount(held % max(len(different), 1), minlength=len(different))
                 yield pa.RecordBatch.from_arrays([pa.array(different[counts > 0]), pa.array(counts[counts > 0])], ["pair", "n"])
 
@@ -246,17 +266,11 @@ def align(docs: DataFrame, vocabulary: dict[bytes, int], pieces: bytes, key: str
                 common = known[at] >> 1 == part.pairs if len(known) else np.zeros(len(part.pairs), bool)
                 worth = np.where(common, number[at], 0) if len(known) else np.zeros(len(part.pairs), np.int64)
                 best = common & (known[at] & 1 == 1) if len(known) else common
-                names = np.array(part.group_names(), object)
+                names = np.array(part.group_names(aligner.written), object)
                 bounds = np.searchsorted(part.text, np.arange(part.n_texts + 1))
-                hashes = [hashlib.sha256(";".join(names[part.again[a:b]]).encode()).hexdigest() if b > a else "" for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                hashes = [hashlib.sha256("".join(names[part.again[a:b]])[:-1].encode()).hexdigest() if b > a else "" for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
                 sums = [part.per_text(np.bincount(part.pair_word, weights, part.n_words)) for weights in (best, worth)]
-                rare = np.flatnonzero(~common)
-                if len(rare):
-                    of, link, times = part.pairs_of_texts()
-                    left = ~common[link]
-                    of, link, times = of[left], link[left], times[left]
-                else:
-                    of = link = times = rare
+                of, link, times = part.pairs_of_texts(np.flatnonzero(~common))
                 ends = np.searchsorted(of, np.arange(part.n_texts + 1)).astype(np.int32)
                 lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x)) for x in (part.pairs[link], times)]
                 numbers = [part.count(part.a.word), part.count(part.b.word), part.count(part.group_word), part.count(part.pair_word), *sums, part.count(part.shared_word)]

@@ -1,8 +1,9 @@
 """Benchmark questions in training text, even with other numbers, names or units.
 
-Texts are turned into templates: a number, a name (a capitalised word within a
-sentence) or a unit after a number becomes a slot that keeps its type only.
-Windows of template words are hashed and joined.
+Texts are turned into templates: a number, a name (a capitalised word) or a unit
+after a number becomes a slot that keeps its type only.  Windows of template words
+are hashed and joined.  The first word of a sentence has a capital either way, so
+windows with one are hashed twice, with the word as it is and as a name.
 
 Slots must be consistent: where a question repeats a value, the copy must repeat
 its own, and where values differ they must differ.  A slot is therefore written
@@ -51,8 +52,8 @@ def _unit_hashes() -> np.ndarray:
     return np.concatenate([x.hashes() for x in slices(pa.array([" ".join(UNITS)]))])
 
 
-def templates(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its template code, for slots the distance to the same value before (0 if none, -1 for other words), and its own hash."""
+def templates(part: TextSlice, names_open: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its template code (with ``names_open``, capitalised first words of sentences are names), for slots the distance to the same value before (0 if none, -1 for other words), and its own hash."""
     data, starts, ends = part.data, part.starts.copy(), part.ends.copy()
     for _ in range(3):  # marks around a word do not count
         longer = ends - starts > 1
@@ -68,7 +69,7 @@ def templates(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     opens[1:] = _STOP[data[part.ends[:-1] - 1]]
     opens[part.word_at[:-1][part.n_words() > 0]] = True
     opens |= data[np.maximum(part.starts - 1, 0)] == 10
-    name = _CAPITAL[data[starts]] & (_within(_CAPITAL[data], starts, ends) == 1) & (letters > 1) & ~opens
+    name = _CAPITAL[data[starts]] & (_within(_CAPITAL[data], starts, ends) == 1) & (letters > 1) & (~opens | names_open)
     unit = np.isin(values, _unit_hashes())
     unit[1:] &= number[:-1]
     unit[:1] = False
@@ -99,29 +100,41 @@ def template_windows(part: TextSlice, made: tuple[np.ndarray, np.ndarray, np.nda
     return first, total
 
 
+def both_readings(part: TextSlice, made: tuple, named: tuple, size: int, literal: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of ``made`` and those of ``named``, the same words with names at sentence starts, that differ from them."""
+    first, hashes = template_windows(part, made, size, literal)
+    if literal:
+        return first, hashes
+    other, more = template_windows(part, named, size)
+    changed = np.concatenate([[0], np.cumsum(made[0] != named[0])])
+    differs = changed[other + size] > changed[other]
+    return np.concatenate([first, other[differs]]), np.concatenate([hashes, more[differs]])
+
+
 def _item_windows(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
-    """Rows (id, size, literal, hash): what a text must hold to hold the item.
+    """Rows (id, at, size, literal, hash): what a text must hold to hold the item; one hash for each reading of the window ``at`` a word.
 
     An item with too few plain words in every window is one long template, or its
     words as they are if it has too few in all.
     """
-    fields = benchmark.select(F.col(item).alias("id")).schema.add("size", "integer").add("literal", "boolean").add("hash", "long")
+    fields = benchmark.select(F.col(item).alias("id")).schema.add("at", "long").add("size", "integer").add("literal", "boolean").add("hash", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 part = next(slices(batch.column(1).slice(i, 1)))
                 n = int(part.n_words()[0])
-                if n < LEAST_WORDS:
+                if not n:
                     continue
-                made = templates(part)
-                for size, literal in (min(n, window), False), (n, False), (n, True):
-                    hashes = template_windows(part, made, size, literal)[1]
+                made, named = templates(part), templates(part, True)
+                shapes = [(min(n, window), False), (n, False)] if n >= LEAST_WORDS else []
+                for size, literal in (*shapes, (n, True)):
+                    first, hashes = both_readings(part, made, named, size, literal)
                     if len(hashes):
                         break
                 same = np.zeros(len(hashes), np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(same + i)), pa.array(same + np.int32(size)), pa.array(same + literal == 1),
-                                                  pa.array(hashes.view(np.int64))], ["id", "size", "literal", "hash"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(same + i)), pa.array(first), pa.array(same + np.int32(size)), pa.array(same + literal == 1),
+                                                  pa.array(hashes.view(np.int64))], ["id", "at", "size", "literal", "hash"])
 
     return benchmark.select(F.col(item), F.col(text).cast("string").alias("__text")).mapInArrow(run, fields)
 
@@ -135,9 +148,9 @@ def _text_windows(texts: DataFrame, key: str, text: str, shapes: list[tuple[int,
             for part in slices(batch.column(1)):
                 if not len(part.starts):
                     continue
-                of_word, made = part.text_of_word(), templates(part)
+                of_word, made, named = part.text_of_word(), templates(part), templates(part, True)
                 for size, literal in shapes:
-                    first, hashes = template_windows(part, made, size, literal)
+                    first, hashes = both_readings(part, made, named, size, literal)
                     hit = may_hold(wanted, hashes)
                     yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(part.first + of_word[first[hit]])), pa.array(hashes[hit].view(np.int64))], ["id", "hash"])
 
@@ -150,16 +163,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
     One row for each document and item of which at least ``least_share`` of the
     template windows occur in the document.  Items of 5 to 7 words match as a
-    whole, as do those made up mostly of numbers, names and units; shorter ones, and
-    texts that are null or empty, match nothing.
+    whole, as do those made up mostly of numbers, names and units; shorter ones match
+    word for word.  Texts that are null or empty match nothing.
     """
     windows = _item_windows(benchmark, item, item_text, window)
     shapes = sorted((r["size"], r["literal"]) for r in windows.select("size", "literal").distinct().collect())  # one for each length of an item, at most
-    asked = windows.select(F.col("id").alias("__item"), "hash").distinct()
+    asked = windows.select(F.col("id").alias("__item"), "at", "hash").distinct()
     wanted = hash_filter(asked, FILTER_CELLS)
-    total = asked.groupBy("__item").agg(F.count("*").alias("__of"))
+    total = asked.groupBy("__item").agg(F.count_distinct("at").alias("__of"))
     found = _text_windows(docs, key, text, shapes, wanted).distinct().join(asked, "hash")
-    found = found.groupBy("id", "__item").agg(F.count("*").alias("n_windows")).join(total, "__item")
+    found = found.groupBy("id", "__item").agg(F.count_distinct("at").alias("n_windows")).join(total, "__item")
     return found.select(F.col("id").alias(key), F.col("__item").alias(item), "n_windows", (F.col("n_windows") / F.col("__of")).alias("share")).where(F.col("share") >= least_share)
 
 

@@ -74,8 +74,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     rest = F.col("word_chars") - F.col("n_symbols") - F.col("__upper") - F.col("__digits") - F.col("__marks")
     characters = F.array(*[F.greatest(c.cast("double"), F.lit(0.0)) for c in (
         rest, F.col("__upper"), F.col("__digits"), F.col("__marks"), F.col("n_symbols"), F.col("__length") - F.col("word_chars"))])
-    return counted.select(*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", characters.alias("characters"),
-                          F.coalesce(runs, F.array().cast("array<struct<word:int,n:int>>")).alias("common"))
+    # As a stored table: Spark would put these steps into whatever follows, and then repeat them for every word.
+    return written(counted.select(*kept, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", characters.alias("characters"),
+                                  F.coalesce(runs, F.array().cast("array<struct<word:int,n:int>>")).alias("common")), "text-histograms")
 
 
 def base_failed() -> Column:
@@ -133,5 +134,5 @@ def judge(measured: DataFrame, reference: DataFrame, lang: str = "lang", charact
 def document_rules(spark, base_dir: str) -> DataFrame:
     """Counts and the verdict of the quality rules for every document."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "lang", "text")
-    measured = written(measure(docs), "text-histograms")
+    measured = measure(docs)
     return judge(measured, references(measured)).drop("lang")

@@ -99,10 +99,15 @@ def _terms(text: Column) -> Column:
 
 def _words_beside(text: Column, span: Column) -> Column:
     """The four words on each side of a span."""
-    before = F.substring(text, F.greatest(span["start"] - 200, F.lit(0)) + 1, F.least(span["start"], F.lit(200)))
-    left = F.slice(F.reverse(F.split(F.btrim(before), _SPACE)), 1, NEIGHBOURS)
-    right = F.slice(F.split(F.btrim(F.substring(text, span["end"] + 1, F.lit(200))), _SPACE), 1, NEIGHBOURS)
-    return F.array_join(F.concat(left, right), " ")
+    def nearest(side: Column, near: Column, turned: bool) -> Column:
+        words = lambda part: F.filter(F.split(part, _SPACE), lambda w: w != "")
+        # Few characters hold four whole words as a rule; where they don't, the whole side is read.
+        found = F.when((F.size(words(near)) > NEIGHBOURS) | (F.length(near) == F.length(side)), words(near)).otherwise(words(side))
+        return F.slice(F.reverse(found) if turned else found, 1, NEIGHBOURS)
+
+    before, after = F.substring(text, F.lit(1), span["start"]), F.substring(text, span["end"] + 1, F.length(text))
+    left = nearest(before, F.substring(text, F.greatest(span["start"] - 200, F.lit(0)) + 1, F.least(span["start"], F.lit(200))), True)
+    return F.array_join(F.concat(left, nearest(after, F.substring(text, span["end"] + 1, F.lit(200)), False)), " ")
 
 
 def terms_beside(found: DataFrame, text: str = "text", least_contexts: int = LEAST_CONTEXTS, least: float = GENERALISE_FROM) -> DataFrame:
@@ -144,7 +149,7 @@ def add_terms(found: DataFrame, disclosed: DataFrame, key: str = "doc_id", text:
     listed = disclosed.where(F.col("disclosure") >= generalise_from).groupBy(F.col(key).alias("__key")).agg(
         F.array_sort(F.collect_set("term")).alias("__terms"),
         F.collect_set(F.when(F.col("disclosure") >= remove_from, F.col("term"))).alias("__removed"))
-    joined = found.join(listed, F.col(key) == F.col("__key"), "left")
+    joined = found.join(listed, F.col(key).eqNullSafe(F.col("__key")), "left")
     # Terms hold letters and digits only, so they are their own pattern.
     either = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("__terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     placed = _placed(F.regexp_extract_all(text, either, F.lit(0)), F.split(text, either), F.lit(KINDS.index("term")))

@@ -179,6 +179,15 @@ def test_questions_of_little_but_numbers_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (1, 2), (2, 2)}
 
 
+def test_a_name_may_open_a_sentence(spark):
+    # Made-up word problems.
+    question = "Peter buys 12 red apples at the market. Peter gives 5 of them to his sister. How many apples does he have left?"
+    texts = ["so " + question.replace("Peter", "Laura").replace("12", "30").replace("5", "7"), "Peter likes the market and his sister likes red apples more than he does"]
+    benchmark = spark.createDataFrame([(1, question), (2, "Who won?")], "item_id long, text string")
+    found = contamination.find_contamination(docs_of(spark, [*texts, "they asked who won? nobody"]), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 1), (2, 2)}
+
+
 def test_packing_leaves_no_gap_and_decodes(spark, odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     coder = tokenizers.Tokenizer.from_file(VOCABULARY)
@@ -261,6 +270,14 @@ def test_a_term_may_reveal_several_values_at_once(spark):
     assert "Zorblax" not in found[10]
 
 
+def test_long_neighbours_and_null_keys_do_not_hide_a_term(spark):
+    # Made-up names and addresses.
+    long = "x" * 300
+    rows = [(None if i == 0 else i, f"page{i} Zorblax {long} ann@x.example.com end{i}") for i in range(6)]
+    found = privacy.redact(privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string"))).collect()
+    assert len(found) == 6 and not any("Zorblax" in r["text"] for r in found)
+
+
 def test_vocabulary_is_read_as_bytes():
     with open(VOCABULARY, encoding="utf-8") as file:
         size = len(json.load(file)["model"]["vocab"])
