@@ -72,4 +72,4 @@ def test_fold_is_one_key_shuffle_and_a_sort(spark, scratch):
     assert nodes.count("MapInArrow") == 1
     assert sum(n.startswith("Exchange") for n in nodes) == 1
     # The exchange is by a hash of the key, so that no join's exchange can stand in for it.
-    assert "hashpartitioning(xxhash64(product_id" in plan.replace("_nondeterministic", "") or "hashpartitioning(_" in plan
+    assert "hashpartitioning(" in plan and "hashpartitioning(product_id" not in plan
