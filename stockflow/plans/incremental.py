@@ -9,8 +9,9 @@ partitioned by ``step`` (an intake batch number or a stream epoch):
     <state>/alerts/step=<n>, <state>/errors/step=<n>
     <state>/audit/step=<n>           one run audit row per step
     <state>/closing/step=<n>         full stock snapshot after the last step of a run
+    <state>/merged_ledger/upto-<n>   ids of many steps together, in buckets by hash
     <state>/commits/from-<n>         marker rows of a run that began at step n, written last,
-                                     with the schemas of the tables
+                                     with the schemas of the tables and the merged ledgers in use
 
 A run takes up to ``GROUP`` pending steps at once.  It opens the closing stock of the
 last committed step (or the opening inventory) and the ledger of all
@@ -22,11 +23,19 @@ steps' partitions) and the commit markers last.  After a stop, a rerun
 starts again at the first step without a marker; committed steps are never
 redone or counted twice.  The stock after any step is the last snapshot
 before it overlaid with the later ``stock_changes``.
+
+Accepted ids are never forgotten, so the ledger only grows.  A run reads the ids
+of the last few steps whole.  Those of older steps are merged: ``MERGE`` steps
+make a merged ledger, ``MERGE`` of these a larger one, and so on, so an id is
+rewritten once for each such level.  A merged ledger is cut into buckets
+by the hash of the id, about ``BUCKET_IDS`` in each, and a run opens only those
+that its own orders' ids fall into.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import time
 from collections.abc import Callable
@@ -44,9 +53,17 @@ from stockflow.schemas import STOCK_KEY
 STEP = "step"
 # Intake batches fulfilled and committed together; a stop costs this many at most.
 GROUP = 10
+# Steps, or merged ledgers of one level, that are merged into one.
+MERGE = 8
+# Accepted ids in a bucket of a merged ledger, at most, on average.
+BUCKET_IDS = 250_000
+
+
+_MARKS = f"{STEP} long, schemas string, merged string"
 
 
-_MARKS = f"{STEP} long, schemas string"
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
 
 
 def _write_steps(df: DataFrame, path: str) -> None:
@@ -68,6 +85,8 @@ class FulfilmentState:
         self.tables = tables
         self._committed: list[int] | None = None
         self._schemas: dict[str, StructType] = {}
+        # Merged ledgers in use, oldest first: the last step of each, its level and number of buckets.
+        self._merged: list[dict[str, int]] = []
 
     def path(self, table: str) -> str:
         return f"{self.state_dir}/{table}"
@@ -86,6 +105,7 @@ class FulfilmentState:
             self._committed = sorted({r[STEP] for r in marks})
             for r in sorted(marks, key=lambda r: r[STEP]):
                 self._schemas |= {name: StructType.fromJson(s) for name, s in json.loads(r["schemas"]).items()}
+                self._merged = json.loads(r["merged"] or "null") or self._merged
         return list(self._committed)
 
     def table(self, name: str) -> DataFrame:
@@ -93,6 +113,9 @@ class FulfilmentState:
         steps = self.committed_steps()
         if not steps:
             raise ValueError("no committed steps yet")
+        return self._steps(name, steps)
+
+    def _steps(self, name: str, steps: list[int]) -> DataFrame:
         # A table that got no rows yet has no files, maybe no folder, to take a schema from.
         schema = self._schemas[name]
         try:
@@ -130,16 +153,43 @@ class FulfilmentState:
                 "quantity_reserved"),
             "reorder_threshold")
 
-    def _ledger(self) -> DataFrame | None:
-        parts = []
-        if self.opening_ledger is not None:
+    def ledger_for(self, orders: DataFrame) -> DataFrame | None:
+        """Ids accepted in committed steps, or before the first: all those that ``orders`` may repeat."""
+        steps = self.committed_steps()
+        recent = [s for s in steps if not self._merged or s > self._merged[-1]["last"]]
+        parts = [self._steps("ledger", recent).select("order_id")] if recent else []
+        if self.opening_ledger is not None and not self._merged:
             parts.append(self.opening_ledger.select("order_id"))
-        if self.committed_steps():
-            parts.append(self.table("ledger").select("order_id"))
-        ledger = None
-        for part in parts:
-            ledger = part if ledger is None else ledger.unionByName(part)
-        return ledger
+        most = max((m["buckets"] for m in self._merged), default=1)
+        # Numbers of buckets are powers of 2, so the bucket in the finest ledger tells those in all others.
+        wanted = {r[0] for r in orders.select(_bucket(most)).distinct().collect()} if most > 1 else {0}
+        parts += [self._read_merged(m, {w % m["buckets"] for w in wanted}) for m in self._merged]
+        return functools.reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _read_merged(self, merged: dict[str, int], buckets: set[int] | None = None) -> DataFrame:
+        ids = self.spark.read.schema("order_id string, bucket int").parquet(f"{self.path('merged_ledger')}/upto-{merged['last']}")
+        if buckets is not None and len(buckets) < merged["buckets"]:
+            ids = ids.filter(F.col("bucket").isin(sorted(buckets)))
+        return ids.select("order_id")
+
+    def _merge_ledger(self, steps: list[int]) -> list[dict[str, int]]:
+        """Merge the ledger up to the last of ``steps`` if enough of them wait; returns the merged ledgers then in use."""
+        merged = list(self._merged)
+        recent = [s for s in steps if not merged or s > merged[-1]["last"]]
+        if len(recent) < MERGE:
+            return merged
+        parts, level = [self._steps("ledger", recent).select("order_id")], 1
+        if self.opening_ledger is not None and not merged:
+            parts.append(self.opening_ledger.select("order_id"))
+        while len(same := [m for m in merged if m["level"] == level]) >= MERGE - 1:
+            parts += [self._read_merged(m) for m in same]
+            merged = merged[:-len(same)]
+            level += 1
+        ids = functools.reduce(DataFrame.unionByName, parts).filter(F.col("order_id").isNotNull())
+        buckets = 1 << (ids.count() // BUCKET_IDS).bit_length()
+        (ids.withColumn("bucket", _bucket(buckets)).repartition("bucket").write.mode("overwrite")
+         .partitionBy("bucket").parquet(f"{self.path('merged_ledger')}/upto-{recent[-1]}"))
+        return [*merged, {"last": recent[-1], "level": level, "buckets": buckets}]
 
     def run(self, orders: DataFrame, step: Column, *, run_id: Column, run_ts: dt.datetime,
             pending: list[int], error_run_id: str | None = None,
@@ -153,7 +203,7 @@ class FulfilmentState:
         started = time.monotonic()
         feed = orders.withColumn(STEP, step.cast("long")).filter(F.col(STEP).isin(todo))
         opening = self.latest_stock()
-        allocation.process_orders(feed, opening, self._ledger(), work_dir=f"{self.state_dir}/_work/{todo[0]}",
+        allocation.process_orders(feed, opening, self.ledger_for(feed), work_dir=f"{self.state_dir}/_work/{todo[0]}",
                                   output=self.path("outcomes"), partition_by=STEP,
                                   order_cols=(STEP,) if len(todo) > 1 else ())
         outcomes = self.spark.read.parquet(self.path("outcomes")).filter(F.col(STEP).isin(todo))
@@ -173,11 +223,17 @@ class FulfilmentState:
             self.write("audit", step_audit(outcomes, run_id, run_ts, elapsed_ms))
         if before_commit is not None:
             before_commit()
-        # One file names all steps of the pass, so that they commit together or not at all.
+        self.commit(todo)
+
+    def commit(self, todo: list[int]) -> None:
+        """Mark the steps ``todo`` as finished, once all their tables are written."""
+        steps = sorted(set(self.committed_steps()) | set(todo))
+        merged = self._merge_ledger(steps) if "ledger" in self.tables else []
         schemas = json.dumps({name: schema.jsonValue() for name, schema in self._schemas.items()})
-        marks = self.spark.createDataFrame([(s, schemas if s == todo[-1] else "{}") for s in todo], _MARKS).coalesce(1)
-        marks.write.mode("overwrite").parquet(f"{self.path('commits')}/from-{todo[0]}")
-        self._committed = sorted(set(self.committed_steps()) | set(todo))
+        # One file names all steps of the pass, so that they commit together or not at all.
+        marks = self.spark.createDataFrame([(s, schemas, json.dumps(merged)) if s == todo[-1] else (s, "{}", None) for s in todo], _MARKS)
+        marks.coalesce(1).write.mode("overwrite").parquet(f"{self.path('commits')}/from-{todo[0]}")
+        self._committed, self._merged = steps, merged
 
 
 def step_stock_changes(opening: DataFrame, outcomes: DataFrame, run_ts: dt.datetime) -> DataFrame:

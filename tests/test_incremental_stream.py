@@ -186,3 +186,31 @@ def test_resubmitted_feed_matches_serial_model(spark):
     second, _, _ = process(feed, closing, accepted)
     got = {r["seq"]: (r["status"], r["remaining_stock"]) for r in jobs.fulfil_resubmitted_feed(spark, base).collect()}
     assert got == {s: (o["status"], o["remaining_stock"]) for s, o in second.items()}
+
+
+def test_ledger_reads_only_the_buckets_of_the_orders(spark, scratch, monkeypatch):
+    from stockflow.plans import incremental
+
+    monkeypatch.setattr(incremental, "MERGE", 3)
+    monkeypatch.setattr(incremental, "BUCKET_IDS", 20)
+    before = spark.createDataFrame([("old-0",), (None,)], "order_id string")
+    accepted = {"old-0"}
+    for step in range(1, 14):
+        # A new object each time, as after a restart; it knows only what was committed.
+        state = incremental.FulfilmentState(spark, f"{scratch}/state", None, before)
+        ids = [f"{step}-{i}" for i in range(40 if step != 5 else 0)]
+        state.write("ledger", spark.createDataFrame([(i, step) for i in ids], "order_id string, step long"))
+        if step == 8:
+            # A stop before the commit: the step is written again.
+            state._merge_ledger([*state.committed_steps(), step])
+            state = incremental.FulfilmentState(spark, f"{scratch}/state", None, before)
+            state.write("ledger", spark.createDataFrame([(i, step) for i in ids], "order_id string, step long"))
+        state.commit([step])
+        accepted |= set(ids)
+    state = incremental.FulfilmentState(spark, f"{scratch}/state", None, before)
+    everything = spark.createDataFrame([(i,) for i in [*accepted, "new"]], "order_id string")
+    assert sorted(r[0] for r in state.ledger_for(everything).collect()) == sorted(accepted)
+    few = spark.createDataFrame([("old-0",), ("2-7",), ("new",), (None,)], "order_id string")
+    read = {r[0] for r in state.ledger_for(few).collect()}
+    # The last step is read whole, of the others only the buckets of four ids.
+    assert {"old-0", "2-7"} <= read <= accepted and len(read) < len(accepted) / 2
