@@ -1,10 +1,13 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from helpers import sf_dir
 from stockflow.operators import inventory, publish
 from stockflow.plans import jobs
 from stockflow.schemas import ORDER_FEED
+from stockflow.sources import layout, tables
 from stockflow.sources.csv_orders import read_orders_csv
 
 HEADER = "seq,batch_no,order_id,customer_id,product_id,quantity,unit_price,warehouse_id,order_date,received_at,source"
@@ -143,3 +146,22 @@ def test_defaults_fill_omitted_columns_only(spark, scratch):
                                        "warehouse_id string, quantity_available int, reorder_threshold int"),
                                        t).collect()
     assert (init["inventory_id"], init["quantity_reserved"], init["last_updated"]) == ("P_W", 0, t)
+
+
+def test_every_order_key_opens_a_part_of_the_files(spark, scratch):
+    orders = tables.order_master(spark, sf_dir("sf0.01"))
+    layout.write_orders_layout(orders, scratch, files=128)
+    total = spark.read.parquet(f"{scratch}/files").count()
+    assert total > 100 and spark.read.parquet(f"{scratch}/orders").count() == orders.count()
+    share = {}
+    for column in layout.ORDER_KEYS:
+        values = [r[0] for r in orders.select(column).distinct().orderBy(column).collect()]
+        value = F.lit(values[len(values) // 3])
+        files = layout.files_for(spark, scratch, **{column: (value, value)})
+        # No file with such a row is left out.
+        assert {r[0] for r in spark.read.parquet(f"{scratch}/orders").filter(F.col(column) == value)
+                .select("_metadata.file_name").distinct().collect()} <= set(files)
+        share[column] = len(files) / total
+    # 128 files are 7 bits of the curve: three for customers, one for each other column.
+    # A bit halves the files; those across a border of ranges come on top.
+    assert share["customer_id"] <= 0.25 and max(share.values()) <= 0.75, share
