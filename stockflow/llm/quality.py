@@ -120,6 +120,10 @@ def train(measured: DataFrame, labels: DataFrame, key: str = "doc_id", label: st
     Rows whose label is null are left out; a key that is labelled twice counts twice.
     """
     rows = measured.join(labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("__label")), key)
+    n = rows.count()
+    if n > 1.5 * most_rows:
+        # Only the lower end of the hashes is put in order, or each task would send its own ``most_rows``.
+        rows = rows.where(F.xxhash64(key) < F.lit(int(1.25 * most_rows / n * 2 ** 64) - 2 ** 63))
     sample = rows.orderBy(F.xxhash64(key), key, "__label").limit(most_rows).select("__label", *STATISTICS).toPandas()
     return fit(sample[STATISTICS].to_numpy(np.float32), sample["__label"].to_numpy(np.float64))
 
