@@ -100,10 +100,10 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH) -
     """
     # Equal rows may share a number: the same of their windows are repeated.
     marked = docs.drop("kept_text", "n_words", "n_removed").withColumn("__text", F.coalesce(F.col(text).cast("string"), F.lit("")))
-    marked = marked.withColumn("row", F.xxhash64("__text"))
-    places = repeated_windows(marked.select("row", "__text"), length).groupBy("row").agg(F.collect_set("at").alias("__at"))
-    joined = marked.join(places, "row", "left")
-    kept = [c for c in marked.columns if c not in ("row", "__text")]
+    marked = marked.withColumn("__row", F.xxhash64("__text"))
+    places = repeated_windows(marked.select(F.col("__row").alias("row"), "__text"), length).groupBy(F.col("row").alias("__row")).agg(F.collect_set("at").alias("__at"))
+    joined = marked.join(places, "__row", "left")
+    kept = [c for c in marked.columns if c not in ("__row", "__text")]
     schema = marked.select(*kept).schema.add("kept_text", "string").add("n_words", "long").add("n_removed", "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
