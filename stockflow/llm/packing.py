@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.columns import written
-from stockflow.llm.pieces import read_vocabulary
+from stockflow.llm.pieces import read_special, read_vocabulary
 from stockflow.llm.words import range_hashes, slices
 
 CAPACITY = 1024
@@ -39,18 +39,22 @@ class Encoder:
     """Byte-level tokens of whole columns; each different word of a slice is encoded once.
 
     Tokens never reach from a word into the white space after it, so a text's
-    tokens are those of its words, each with the white space before it.
+    tokens are those of its words, each with the white space before it.  A text that
+    spells out a ``special`` token gets its id there, and is encoded whole.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int] | None = None):
         import tiktoken
 
-        self.coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.special = special or {}
+        self.coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """Each text's row in the column and its token ids, in order."""
         column = pc.fill_null(column, "")
         whole = pc.match_substring_regex(column, WIDE_SPACE).to_numpy(zero_copy_only=False)
+        for token in self.special:
+            whole = whole | pc.match_substring(column, token).to_numpy(zero_copy_only=False)
         for part in slices(column, 1 << 22):
             # Words with the space before them; what follows the last word of a text is one more.
             tail = part.text_at[1:]
@@ -69,11 +73,11 @@ class Encoder:
             bounds = np.concatenate([[0], to])[np.concatenate([[0], of_text])]
             for i in range(len(part)):
                 row = part.first + i
-                yield row, np.array(self.coder.encode_ordinary(column[row].as_py()), np.uint32) if whole[row] else ids[bounds[i]:bounds[i + 1]]
+                yield row, np.array(self.coder.encode(column[row].as_py(), allowed_special="all"), np.uint32) if whole[row] else ids[bounds[i]:bounds[i + 1]]
 
 
 def cut(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_id", text: str = "text",
-        capacity: int = CAPACITY, end: int = END) -> DataFrame:
+        capacity: int = CAPACITY, end: int = END, special: dict[str, int] | None = None) -> DataFrame:
     """The pieces of every document: its tokens and ``end``, cut only where longer than ``capacity``.
 
     Of a longer document, the first piece takes what the full ones leave over.
@@ -83,7 +87,7 @@ def cut(docs: DataFrame, vocabulary: dict[bytes, int], key: str = "doc_id", text
     fields = docs.select(F.col(key)).schema.simpleString()[7:-1] + ", piece int, start long, length long, ids_crc32 long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = Encoder(vocabulary, special)
         for batch in batches:
             rows: list[tuple[int, int, int, int, int]] = []
             for row, ids in encoder.encode(batch.column(1)):
@@ -175,7 +179,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     ``vocabulary`` is the tokenizer file, by default ``byte_bpe_50k.json`` in $TOKENIZER_DIR.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(written(cut(docs, read_vocabulary(path)), "token-pieces"))
+    return pack(written(cut(docs, read_vocabulary(path), special=read_special(path)), "token-pieces"))
 
 
 def packed_documents(spark, base_dir: str) -> DataFrame:

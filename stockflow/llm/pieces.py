@@ -22,6 +22,12 @@ from stockflow.llm.columns import with_text_columns
 from stockflow.llm.words import slices
 
 
+def read_special(path: str) -> dict[str, int]:
+    """Special tokens of a tokenizer file, as they are spelled in texts, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {x["content"]: x["id"] for x in json.load(file).get("added_tokens", [])}
+
+
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Pieces of a byte-level tokenizer file, as bytes, with their ids; special tokens are left out.
 

@@ -98,7 +98,10 @@ def test_repeated_passages_equal_a_window_count(spark):
     for key, words in enumerate(split):
         gone = {j for i in range(len(words) - 34) if counts[tuple(words[i:i + 35])] > 1 for j in range(i, i + 35)}
         expected[key] = " ".join(w for i, w in enumerate(words) if i not in gone)
-    assert {r["doc_id"]: r["kept_text"] for r in passages.remove_repeated(docs_of(spark, texts)).collect()} == expected
+    docs = docs_of(spark, texts).withColumn("row", -F.col("doc_id")).withColumn("at", F.lit("x")).withColumn("hash", F.lit(1))
+    found = passages.remove_repeated(docs).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in found} == expected
+    assert all((r["row"], r["at"], r["hash"]) == (-r["doc_id"], "x", 1) for r in found)
 
 
 def test_language_model_prefers_text_like_its_training(spark):
@@ -192,8 +195,8 @@ def test_packing_leaves_no_gap_and_decodes(spark, odd_docs):
     tokenizers = pytest.importorskip("tokenizers")
     coder = tokenizers.Tokenizer.from_file(VOCABULARY)
     known = pieces.read_vocabulary(VOCABULARY)
-    encoder = packing.Encoder(known)
-    texts = [r["text"] for r in odd_docs.collect()] + ["it's  two\n\n lines  here \t"]
+    encoder = packing.Encoder(known, pieces.read_special(VOCABULARY))
+    texts = [r["text"] for r in odd_docs.collect()] + ["it's  two\n\n lines  here \t", "a <|endoftext|> b  <|endoftext|><|endoftext|>\n<|endoftext", "<|endoftext|>"]
     for row, ids in encoder.encode(pa.array(texts, pa.string())):
         assert ids.tolist() == coder.encode(texts[row] or "", add_special_tokens=False).ids
     rows = packing.pack_documents(odd_docs, VOCABULARY).collect()
@@ -238,6 +241,18 @@ def test_trees_learn_an_interaction():
     assert ((quality.fit(x[:3000], y[:3000]).score(x[3000:]) > 0.5) == y[3000:]).mean() > 0.95
 
 
+def test_training_takes_the_smallest_hashes(spark, monkeypatch):
+    measured = spark.range(2000).withColumnRenamed("id", "doc_id").select("doc_id", *[(F.col("doc_id") + i).cast("float").alias(c) for i, c in enumerate(quality.STATISTICS)])
+    labels = measured.select("doc_id", F.when(F.col("doc_id") % 5 > 0, F.col("doc_id") % 2).alias("quality"))
+    sampled = []
+    monkeypatch.setattr(quality, "fit", lambda x, y: sampled.append(x[:, 0]))
+    quality.train(measured, labels, most_rows=300)
+    known = labels.where("quality is not null").orderBy(F.xxhash64("doc_id")).limit(300).collect()
+    assert sorted(sampled[0]) == sorted(r["doc_id"] for r in known)
+    quality.train(measured.limit(0), labels, most_rows=300)
+    assert len(sampled[1]) == 0
+
+
 def test_statistics_of_odd_rows(odd_docs):
     found = quality.measure(odd_docs).toPandas()[quality.STATISTICS]
     assert np.isfinite(found.to_numpy()).all()
