@@ -18,12 +18,9 @@ from stockflow.operators.moves import apply_stock_moves
 from stockflow.schemas import STOCK_MOVES
 
 
-def read_moves_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def read_moves_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet movement files arriving in ``folder`` as a stream."""
     reader = spark.readStream.schema(STOCK_MOVES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

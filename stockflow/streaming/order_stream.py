@@ -29,16 +29,12 @@ from stockflow.plans.incremental import STEP, FulfilmentState
 from stockflow.schemas import ORDER_FEED
 
 
-def read_order_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def read_order_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet order files arriving in ``folder`` as a stream.
 
-    ``file_glob`` restricts the stream to matching file names, for a folder
-    that holds other tables too.
+    For a stored table, which may be a single file, see ``tables.stream_path``.
     """
     reader = spark.readStream.schema(ORDER_FEED)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
