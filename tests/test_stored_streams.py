@@ -36,6 +36,7 @@ EXPECTED = {
     "fulfil_order_stream": ("seq", "status", [(1, "SHIPPED"), (2, "INSUFFICIENT_STOCK"), (3, "DUPLICATE"), (4, "INVALID")]),
     "stream_stock_moves": ("product_id", "quantity_available", [("p", 9)]),
     "stream_error_log": ("order_id", "error_type", [("o1", "DUPLICATE"), ("o2", "STOCK"), ("o4", "VALIDATION")]),
+    "stream_batch_summary": ("batch_no", "total", [(1, 2), (2, 2)]),
 }
 
 
