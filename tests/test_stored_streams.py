@@ -38,6 +38,7 @@ EXPECTED = {
     "stream_error_log": ("order_id", "error_type", [("o1", "DUPLICATE"), ("o2", "STOCK"), ("o4", "VALIDATION")]),
     "stream_batch_summary": ("batch_no", "total", [(1, 2), (2, 2)]),
     "stream_reorder_alerts": ("seq", "remaining_stock", [(1, 3)]),
+    "stream_shipped_revenue_by_day": ("order_date", "shipped_orders", [(NOW.date(), 1)]),
 }
 
 
