@@ -39,6 +39,7 @@ EXPECTED = {
     "stream_batch_summary": ("batch_no", "total", [(1, 2), (2, 2)]),
     "stream_reorder_alerts": ("seq", "remaining_stock", [(1, 3)]),
     "stream_shipped_revenue_by_day": ("order_date", "shipped_orders", [(NOW.date(), 1)]),
+    "stream_validation_quarantine": ("seq", "status", [(4, "INVALID")]),
 }
 
 
