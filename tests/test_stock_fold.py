@@ -53,6 +53,23 @@ def test_no_task_holds_a_whole_hot_key(spark, scratch):
     assert found.where("accepted").agg(F.sum("quantity")).first()[0] == 30_000
 
 
+def test_segments_do_not_wait_for_each_other(spark):
+    hot = spark.range(4_000).select(F.lit("hot").alias("product_id"), F.lit("w").alias("warehouse_id"), (F.col("id") / 100).cast("int").alias("_segment"), F.col("id").alias("seq"),
+                                    F.lit(1).alias("quantity"), F.lit(False).alias("_restock"), F.lit(10**6).alias("_avail0"), F.lit(0).alias("_res0"))
+    before, jobs_run = spark.conf.get("spark.sql.shuffle.partitions"), []
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for partitions in (2, 20):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        spark.sparkContext.setJobGroup(f"segments-{partitions}", "")
+        opening = stock_fold._chain(hot, ("seq",))
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"segments-{partitions}")))
+        assert opening["hot", "w", 39] == (10**6 - 3_900, 0)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert jobs_run[0] == jobs_run[1] > 0
+
+
 @pytest.fixture(scope="module")
 def restocked(spark):
     stock_fold.SEGMENT, before = 300, stock_fold.SEGMENT
