@@ -217,3 +217,13 @@ def test_joined_key_collision_finds_no_record(spark):
     stock records."""
     out, _ = _run(spark, [(1, "X", "C", "A", 1, D("1.00"), "B_C")], [("A_B", "C", 10, 0, 5)])
     assert _statuses(out) == ["NO_INVENTORY_RECORD"]
+
+
+def test_resends_that_stay_refused_need_no_further_fold(spark, monkeypatch):
+    folds, fold = [], allocation.fold_stock
+    monkeypatch.setattr(allocation, "fold_stock", lambda *args: folds.append(args) or fold(*args))
+    orders = [(seq, i, "c", "p", quantity, D("1.00"), "w") for seq, (i, quantity) in enumerate([("a", 10), ("a", 10), ("b", 3), ("b", 3), ("a", 9)])]
+    out, _ = _run(spark, orders, [("p", "w", 5, 0, 1)])
+    assert _statuses(out) == ["INSUFFICIENT_STOCK", "INSUFFICIENT_STOCK", "SHIPPED", "DUPLICATE", "INSUFFICIENT_STOCK"]
+    assert [r["error_message"] for r in out.orderBy("seq").collect()][4] == "Available: 2, Requested: 9"
+    assert len(folds) == 1
