@@ -49,6 +49,7 @@ from stockflow.functions import ntz
 from stockflow.functions import status as S
 from stockflow.operators import allocation, audit
 from stockflow.schemas import STOCK_KEY
+from stockflow.session import replace_partitions
 
 STEP = "step"
 # Intake batches fulfilled and committed together; a stop costs this many at most.
@@ -68,8 +69,7 @@ def _bucket(buckets: int) -> Column:
 
 def _write_steps(df: DataFrame, path: str) -> None:
     """Replace only the step partitions present in ``df``."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(STEP).parquet(path))
+    replace_partitions(df, path, STEP)
 
 
 class FulfilmentState:
@@ -209,7 +209,7 @@ class FulfilmentState:
         outcomes = self.spark.read.parquet(self.path("outcomes")).filter(F.col(STEP).isin(todo))
         self._schemas["outcomes"] = outcomes.schema
         if "ledger" in self.tables:
-            self.write("ledger", allocation.ledger_of(outcomes))
+            self.write("ledger", allocation.ledger_of(outcomes).select("order_id", STEP))
         if "alerts" in self.tables:
             self.write("alerts", allocation.reorder_alerts(outcomes, keep=(STEP,)))
         if "errors" in self.tables:

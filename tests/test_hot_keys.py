@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from stockflow.operators import moves
 from stockflow.plans.incremental import FulfilmentState, run_incremental
 from stockflow.schemas import ORDER_FEED
+from stockflow.session import replace_partitions
 
 SPLITTING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -50,3 +51,23 @@ def test_a_run_resumes_after_a_batch_that_accepts_nothing(spark, scratch):
     again = FulfilmentState(spark, f"{scratch}/state", stock)
     assert again.committed_steps() == [1, 2]
     assert [r["order_id"] for r in again.table("ledger").collect()] == ["o2"]
+
+
+def test_partitions_are_replaced_without_sorting_rows(spark, scratch):
+    # One task gets more partitions than it keeps open.
+    spark.range(48, numPartitions=1).selectExpr("id", "id % 24 AS step").write.partitionBy("step").parquet(f"{scratch}/t")
+    setting = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    replace_partitions(spark.range(100, 140, numPartitions=1).selectExpr("id", "id % 20 AS step"), f"{scratch}/t", "step")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+    rows = sorted(map(tuple, spark.read.parquet(f"{scratch}/t").select("id", "step").collect()))
+    assert rows == sorted([(i, i % 24) for i in range(48) if i % 24 >= 20] + [(i, i % 20) for i in range(100, 140)])
+
+
+def test_the_ledger_of_a_step_holds_ids_only(spark, scratch):
+    now = dt.datetime(2026, 1, 1)
+    feed = spark.createDataFrame([(1, 1, "o1", "c", "p", 1, 1, "w", now, now, "api")],
+                                 "seq long, batch_no int, order_id string, customer_id string, product_id string, quantity int, unit_price int, warehouse_id string, "
+                                 "order_date timestamp_ntz, received_at timestamp_ntz, source string")
+    stock = spark.createDataFrame([("p", "w", 3, 0, 1)], "product_id string, warehouse_id string, quantity_available int, quantity_reserved int, reorder_threshold int")
+    state = run_incremental(spark, feed.select(*[F.col(f.name).cast(f.dataType) for f in ORDER_FEED.fields]), stock, f"{scratch}/state", run_ts=now)
+    assert [r.asDict() for r in state.table("ledger").collect()] == [{"order_id": "o1", "step": 1}]
