@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stockflow.operators import moves
+from stockflow.operators import allocation, moves
 from stockflow.plans.incremental import FulfilmentState, run_incremental
 from stockflow.schemas import ORDER_FEED
 from stockflow.session import replace_partitions
@@ -53,6 +53,23 @@ def test_a_run_resumes_after_a_batch_that_accepts_nothing(spark, scratch):
     assert [r["order_id"] for r in again.table("ledger").collect()] == ["o2"]
 
 
+def test_orders_are_looked_up_without_sorting_them(spark):
+    orders = spark.createDataFrame([("p", "w", 1, "o1", 2), ("p", "w", 2, "o1", 1), ("p", "x", 3, "o2", 1), ("p", "w", 4, "o3", 1)],
+                                   "product_id string, warehouse_id string, seq long, order_id string, quantity int")
+    stock = spark.createDataFrame([("p", "w", 3, 0, 1)], "product_id string, warehouse_id string, quantity_available int, quantity_reserved int, reorder_threshold int")
+    accepted = spark.createDataFrame([("o3",), ("o3",), ("o9",), (None,)], "order_id string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        marked = allocation._annotate(orders, stock, accepted)
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        rows = marked.select("seq", "_repeated", "_in_ledger", "_has_stock", "_eligible").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Sort" not in plan
+    assert sorted(map(tuple, rows)) == [(1, True, False, True, True), (2, True, False, True, True), (3, False, False, False, False), (4, False, True, True, False)]
+
+
 def test_partitions_are_replaced_without_sorting_rows(spark, scratch):
     # One task gets more partitions than it keeps open.
     spark.range(48, numPartitions=1).selectExpr("id", "id % 24 AS step").write.partitionBy("step").parquet(f"{scratch}/t")
