@@ -14,11 +14,12 @@ CONTENT = ["customer_id", "product_id", "warehouse_id", "quantity", "unit_price"
 def changed_resends(outcomes: DataFrame) -> DataFrame:
     """Orders skipped as duplicates whose content differs from the order that shipped.
 
-    An order id is accepted once at most, so each duplicate meets one row.
+    An order id is accepted once at most, so each duplicate meets one row.  The
+    duplicates are hashed, so the many more orders that shipped need no sort.
     """
     shipped = outcomes.filter(F.col("committed")).select("order_id", F.col("seq").alias("accepted_seq"), *[F.col(c).alias(f"_{c}") for c in CONTENT])
     changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_{c}")), F.lit(c)) for c in CONTENT]))
-    return (outcomes.filter(F.col("status") == S.DUPLICATE).join(shipped, "order_id")
+    return (outcomes.filter(F.col("status") == S.DUPLICATE).hint("shuffle_hash").join(shipped, "order_id")
             .select("seq", "order_id", "accepted_seq", changed.alias("changed")).filter(F.size("changed") > 0))
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import sf_dir
-from stockflow.operators import stock_fold, inventory, reports
+from stockflow.operators import followup, stock_fold, inventory, reports
 from stockflow.plans import jobs
 from stockflow.sources import tables
 
@@ -73,3 +73,12 @@ def test_fold_is_one_key_shuffle_and_a_sort(spark, scratch):
     assert sum(n.startswith("Exchange") for n in nodes) == 1
     # The exchange is by a hash of the key, so that no join's exchange can stand in for it.
     assert "hashpartitioning(" in plan and "hashpartitioning(product_id" not in plan
+
+
+OUTCOMES = ("seq long, order_id string, customer_id string, product_id string, warehouse_id string, quantity int, "
+            "unit_price decimal(12,2), status string, committed boolean")
+
+
+def test_resends_are_found_without_sorting_orders(spark):
+    plan = _plan(followup.changed_resends(spark.createDataFrame([], OUTCOMES).repartition(2)))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
