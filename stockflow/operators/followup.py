@@ -45,9 +45,10 @@ def reroute_options(outcomes: DataFrame, closing: DataFrame) -> DataFrame:
     keeps the warehouses that have enough.  Options take no stock.
     """
     refused = F.col("status").isin(S.INSUFFICIENT_STOCK, S.NO_INVENTORY_RECORD)
-    orders = (outcomes.filter(refused | F.col("committed")).groupBy("order_id")
-              .agg(F.max_by(F.when(refused, F.struct("seq", "product_id", "warehouse_id", "quantity")), F.when(refused, F.col("seq"))).alias("last"), F.max("committed").alias("shipped"))
-              .filter(~F.col("shipped")).select("order_id", "last.*"))
+    # Of orders that shipped the id is enough, so only refusals carry more.
+    shipped = outcomes.filter(F.col("committed")).select("order_id")
+    orders = (outcomes.filter(refused).join(shipped, "order_id", "left_anti").groupBy("order_id")
+              .agg(F.max_by(F.struct("seq", "product_id", "warehouse_id", "quantity"), "seq").alias("last")).select("order_id", "last.*"))
     free = closing.filter(F.col("effective_available") > 0).groupBy("product_id").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("effective_available")).alias("less"), F.col("warehouse_id").alias("other")))).alias("free"))
     enough = F.filter("free", lambda w: (-w["less"] >= F.col("quantity")) & (w["other"] != F.col("warehouse_id")))

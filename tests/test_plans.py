@@ -82,3 +82,9 @@ OUTCOMES = ("seq long, order_id string, customer_id string, product_id string, w
 def test_resends_are_found_without_sorting_orders(spark):
     plan = _plan(followup.changed_resends(spark.createDataFrame([], OUTCOMES).repartition(2)))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_only_refused_orders_are_picked_from_for_rerouting(spark):
+    closing = spark.createDataFrame([], "product_id string, warehouse_id string, effective_available int")
+    plan = _plan(followup.reroute_options(spark.createDataFrame([], OUTCOMES).repartition(2), closing))
+    assert "Join type: LeftAnti" in plan and "max_by" in plan[plan.index("Join type: LeftAnti"):]
